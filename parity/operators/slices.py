@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def rank_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Add ``row_no`` (1..N) in ascending order of a unique ``key``.
+def rank_by_order(df: DataFrame, order: list[str], rank_col: str = "row_no",
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``rank_col`` (1..N) in ascending order of ``order`` (NULLs first; rows still
+    tied must be identical, so their relative order does not matter).
 
     Range partitions are numbered in key order, so a row's rank is the number of rows
     in earlier partitions plus its position inside its own partition.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n_parts, F.col(key)).sortWithinPartitions(F.col(key))
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    ordered = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
     ids = ordered.withColumn("_id", F.monotonically_increasing_id())
     ids = ids.withColumn("_pid", F.shiftright(F.col("_id"), _POS_BITS)).withColumn(
         "_pos", F.col("_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
@@ -34,11 +37,16 @@ def rank_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataF
         (F.sum("_cnt").over(Window.orderBy("_pid")) - F.col("_cnt")).alias("_offset"),
     )
     ranked = ids.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn("row_no", F.col("_offset") + F.col("_pos") + 1).drop(
+    return ranked.withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1).drop(
         "_id", "_pid", "_pos", "_offset"
     )
 
 
+def rank_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Add ``row_no`` (1..N) in ascending order of a unique ``key``."""
+    return rank_by_order(df, [key], "row_no", partitions)
+
+
 def assign_slices(df: DataFrame, key: str, n: int) -> DataFrame:
     """Tag each row with ``row_no`` and ``slice_no = ceil(row_no / ceil(N / n))``.
 
