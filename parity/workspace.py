@@ -9,6 +9,7 @@ a local session without that setting gets a fresh private folder, as in tests.
 from __future__ import annotations
 
 import os
+import posixpath
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +18,26 @@ _OUTPUT_SUBDIR = "parity-output"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder of this session, creating a local one if unset."""
+    """The shared folder of this session: ``spark.checkpoint.dir`` when the cluster names
+    one, else the folder given to ``setCheckpointDir``; a local session without either
+    gets a fresh private folder. The folder is stable across sessions, so streaming
+    checkpoints and landed tables under it let a restarted job resume."""
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if not sc.getCheckpointDir():
             sc.setCheckpointDir(base)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs need a folder shared by all executors"
-            )
-        base = tempfile.mkdtemp(prefix="parity-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+        return base.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        # setCheckpointDir adds one folder per context below the folder it was given.
+        return posixpath.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; jobs need a folder shared by all executors"
+        )
+    base = tempfile.mkdtemp(prefix="parity-")
+    sc.setCheckpointDir(base)
     return base
 
 
@@ -44,3 +50,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return the re-read frame."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI or plain path as a path for Python file functions.
+
+    Small state files (such as a poller's mark) are written with Python, so their
+    folder must be mounted on the machine that runs the Spark driver."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"{path!r} is not a mounted path; small state files need a mounted folder")
+    return path
