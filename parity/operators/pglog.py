@@ -177,53 +177,121 @@ DEDUPE_GAP_MICROS = 100_000
 STATE_TTL_MICROS = 1_000_000
 
 
-def dedupe_transition(
-    rows: pd.DataFrame, state: tuple[str, int] | None, gap: int = DEDUPE_GAP_MICROS, ttl: int = STATE_TTL_MICROS
-) -> tuple[list[bool], tuple[str, int] | None]:
-    """Decide which rows of one key to emit, in order; ``state`` is the last emitted
-    (ps, ts in microseconds). Shared by the batch and streaming forms."""
+def dedupe_step(state: tuple[str, int] | None, ps: str, ts: int, gap: int = DEDUPE_GAP_MICROS,
+                ttl: int = STATE_TTL_MICROS) -> tuple[bool, tuple[str, int] | None]:
+    """One row of the de-duplication rules; ``state`` is the last emitted (ps, ts in µs).
+
+    The first matching rule applies: no (fresh) state, emit; stored BIND, drop; incoming
+    BIND, emit; same ps under ``gap`` after the stored time, drop; else emit. Emitting
+    replaces the state; a state older than ``ttl`` counts as none."""
+    if state is not None and ts - state[1] > ttl:
+        state = None
+    if state is None:
+        emit = True
+    elif state[0] == "BIND":
+        emit = False
+    elif ps == "BIND":
+        emit = True
+    elif ps == state[0] and ts - state[1] < gap:
+        emit = False
+    else:
+        emit = True
+    return emit, ((ps, ts) if emit else state)
+
+
+def dedupe_transition(rows: pd.DataFrame, state: tuple[str, int] | None) -> tuple[list[bool], tuple[str, int] | None]:
+    """Apply :func:`dedupe_step` to one key's rows in order."""
     out = []
     for ps, ts in zip(rows["ps"], rows["ts_us"]):
-        ts = int(ts)
-        if state is not None and ts - state[1] > ttl:
-            state = None
-        if state is None:
-            emit = True
-        elif state[0] == "BIND":
-            emit = False
-        elif ps == "BIND":
-            emit = True
-        elif ps == state[0] and ts - state[1] < gap:
-            emit = False
-        else:
-            emit = True
-        if emit:
-            state = (ps, ts)
+        emit, state = dedupe_step(state, ps, int(ts))
         out.append(emit)
     return out, state
 
 
-_DEDUPE_OUT = "file_name string, line_no bigint, ps string, ts timestamp_ntz"
+KEY_COLUMNS = [f"_k{i}" for i in range(len(DEDUPE_KEY))]
+
+
+def dedupe_sorted(batches, carry: list[str]):
+    """De-duplicate rows sorted by key, then time (``mapInPandas`` over a partition).
+
+    Rows with ``_is_state`` true are stored states from an earlier run: they set the
+    key's state and are not emitted. Yields emitted rows (``_kind`` 'emit') and, per
+    key, its final state (``_kind`` 'state'), so a stream can carry state forward."""
+    last_key = None
+    state = None
+    pending_state = None
+    for pdf in batches:
+        keys = list(zip(*[pdf[k] for k in KEY_COLUMNS]))
+        emit_mask = []
+        state_rows = []
+        for i, (key, ps, ts, is_state) in enumerate(zip(keys, pdf["ps"], pdf["ts_us"], pdf["_is_state"])):
+            if key != last_key:
+                if pending_state is not None:
+                    state_rows.append(pending_state)
+                last_key, state, pending_state = key, None, None
+            if is_state:
+                state = (ps, int(ts))
+                emit_mask.append(False)
+            else:
+                emit, state = dedupe_step(state, ps, int(ts))
+                emit_mask.append(emit)
+            if state is not None:
+                pending_state = (i, key, state, pdf)
+        emitted = pdf[emit_mask].assign(_kind="emit")
+        states = _state_frame(state_rows, carry)
+        yield pd.concat([emitted, states], ignore_index=True)[KEY_COLUMNS + ["ps", "ts_us", "_is_state", "_kind"] + carry]
+    if pending_state is not None:
+        yield _state_frame([pending_state], carry)[KEY_COLUMNS + ["ps", "ts_us", "_is_state", "_kind"] + carry]
+
+
+def _state_frame(entries, carry: list[str]) -> pd.DataFrame:
+    rows = []
+    for _, key, (ps, ts), _pdf in entries:
+        row = dict(zip(KEY_COLUMNS, key))
+        row.update({"ps": ps, "ts_us": ts, "_is_state": True, "_kind": "state"})
+        row.update({c: None for c in carry})
+        rows.append(row)
+    return pd.DataFrame(rows, columns=KEY_COLUMNS + ["ps", "ts_us", "_is_state", "_kind"] + carry)
+
+
+def keyed_statements(stmts: DataFrame) -> DataFrame:
+    """Statements with the de-duplication key columns and the time in microseconds."""
+    key_parts = {
+        "session_id": F.coalesce(F.col("session_id"), F.lit("\u0000")),
+        "pid": F.coalesce(F.col("pid").cast("string"), F.lit("\u0000")),
+        "sql_hash": F.md5("sql"),
+        "vxid": F.coalesce(F.col("vxid"), F.lit("\u0000")),
+    }
+    return stmts.select(
+        "*",
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts_utc")).alias("ts_us"),
+        F.lit(False).alias("_is_state"),
+        *[key_parts[c].alias(k) for c, k in zip(DEDUPE_KEY, KEY_COLUMNS)],
+    )
 
 
-def _dedupe_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["ts_us", "file_name", "line_no"], kind="mergesort")
-    emit, _ = dedupe_transition(pdf, None)
-    kept = pdf[emit]
-    return kept[["file_name", "line_no", "ps", "ts"]]
+def run_dedupe(keyed: DataFrame, carry: list[str], schema_ddl: str) -> DataFrame:
+    """Partition by key, sort by key and time, and run :func:`dedupe_sorted` per partition."""
+    cols = KEY_COLUMNS + ["ps", "ts_us", "_is_state"] + carry
+    ordered = keyed.select(*cols).repartition(*KEY_COLUMNS).sortWithinPartitions(
+        *KEY_COLUMNS, F.col("_is_state").desc(), "ts_us", *[c for c in ("file_name", "line_no") if c in carry]
+    )
+    out = (
+        ", ".join(f"{k} string" for k in KEY_COLUMNS)
+        + ", ps string, ts_us bigint, _is_state boolean, _kind string, "
+        + schema_ddl
+    )
+    return ordered.mapInPandas(lambda it: dedupe_sorted(it, carry), out)
 
 
 def dedupe_statements(stmts: DataFrame) -> DataFrame:
     """Drop repeats of one statement: per (session_id, pid, md5(sql), vxid), in time
-    order, with the rules of :func:`dedupe_transition`. A key is one statement of one
-    transaction, so groups stay small."""
-    keyed = stmts.select(
-        "file_name", "line_no", "ps", F.col("ts_utc").alias("ts"),
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts_utc")).alias("ts_us"),
-        *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")).alias(f"_k{i}") if c != "sql_hash" else F.md5("sql").alias(f"_k{i}")
-          for i, c in enumerate(DEDUPE_KEY)],
-    )
-    return keyed.groupBy(*[f"_k{i}" for i in range(len(DEDUPE_KEY))]).applyInPandas(_dedupe_group, _DEDUPE_OUT)
+    order (ties by file and line), with the rules of :func:`dedupe_step`. Each key is
+    handled in one sorted pass inside its partition, with no per-key call."""
+    carry = ["file_name", "line_no", "ts"]
+    keyed = keyed_statements(stmts.withColumn("ts", F.col("ts_utc")))
+    out = run_dedupe(keyed, carry, "file_name string, line_no bigint, ts timestamp_ntz")
+    return out.where(F.col("_kind") == "emit").select("file_name", "line_no", "ps", "ts")
 
 
 def strict_statements(parsed: DataFrame) -> DataFrame:

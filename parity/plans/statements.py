@@ -66,18 +66,13 @@ def dedupe_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def pg_statements(parsed: DataFrame) -> DataFrame:
     """Strict profile: JDBC statements, de-duplicated, without ``pg_`` text, starting with
     a verb, with parameters bound."""
-    stmts = pglog.strict_statements(parsed)
-    kept = pglog.dedupe_statements(stmts).select("file_name", "line_no")
-    emitted = stmts.join(kept, ["file_name", "line_no"], "left_semi")
-    up = F.upper("sql")
-    verb = F.lit(False)
-    for v in pglog.STATEMENT_PS[1:]:
-        verb = verb | up.startswith(v)
-    good = emitted.where(~F.lower("sql").contains("pg_") & verb)
-    return good.select(
-        "file_name", "line_no", F.col("ts_utc").alias("ts"), F.lower("remote_host").alias("host"),
-        "user_name", "session_id", "ps", pglog.bind_pg(F.col("sql"), F.col("detail")).alias("sql_text"),
+    from parity.streaming.logs import dedupe_with_carried_state, emitted_statements
+
+    stmts = pglog.strict_statements(parsed).select(
+        "*", F.col("ts_utc").alias("ts"), F.lower("remote_host").alias("host")
     )
+    deduped = dedupe_with_carried_state(stmts, None)
+    return emitted_statements(deduped.where(F.col("_kind") == "emit"))
 
 
 def pg_sql_monitor_batch(spark: SparkSession, data_dir: str) -> DataFrame:

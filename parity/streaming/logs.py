@@ -2,20 +2,18 @@
 emit each application statement once with the stateful de-duplication rules.
 
 The de-duplication keeps, per (session, process, statement hash, transaction), the
-last emitted (ps, time) in Spark's state store with an event-time timeout, and uses
-the same transition function as the batch form. Results agree with the batch form
-as long as one key's lines do not arrive out of time order across micro-batches.
+last emitted (ps, time) and carries it from one micro-batch to the next in a small
+state table, using the same sorted pass and rules as the batch form. Results agree
+with the batch form as long as one key's lines do not arrive out of time order
+across micro-batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parity.operators import pglog
 from parity.streaming.landing import read_landed, run_to_end
@@ -61,72 +59,94 @@ def landed_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "bad", BAD_LINE_SCHEMA)
 
 
-STATEMENT_COLUMNS = ["file_name", "line_no", "ts", "ts_us", "host", "user_name", "session_id", "ps", "sql", "detail"]
-_STATEMENT_SCHEMA = (
-    "file_name string, line_no bigint, ts timestamp_ntz, ts_us bigint, host string, user_name string, "
-    "session_id string, ps string, sql string, detail string"
+MONITOR_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()), T.StructField("host", T.StringType()),
+        T.StructField("user_name", T.StringType()), T.StructField("session_id", T.StringType()),
+        T.StructField("ps", T.StringType()), T.StructField("sql_text", T.StringType()),
+    ]
 )
-_STATE_SCHEMA = "ps string, ts_us bigint"
-
-
-def _dedupe_with_state(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts_us", "file_name", "line_no"], kind="mergesort")
-    current = (state.get[0], int(state.get[1])) if state.exists else None
-    emit, current = pglog.dedupe_transition(pdf, current)
-    if current is not None:
-        state.update(current)
-        state.setTimeoutTimestamp(int(current[1] // 1000) + pglog.STATE_TTL_MICROS // 1000)
-    yield pdf[emit][STATEMENT_COLUMNS]
-
-
-def statement_stream(lines: DataFrame, watermark: str = "10 seconds") -> DataFrame:
-    """Streaming strict profile: JDBC statements, de-duplicated with state, without
-    ``pg_`` text, starting with a verb, parameters bound."""
-    parsed = pglog.parse_log_lines(lines)
-    stmts = pglog.strict_statements(parsed).select(
-        "file_name", "line_no", F.col("ts_utc").alias("ts"),
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts_utc")).alias("ts_us"),
-        F.lower("remote_host").alias("host"), "user_name", "session_id", "ps", "sql", "detail",
-        *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")).alias(f"_k{i}") for i, c in
-          enumerate(["session_id", "pid", "vxid"])],
-        F.md5("sql").alias("_k3"),
-    )
-    # Event times for the watermark and timeout are instants; the cast's zone is uniform.
-    timed = stmts.withColumn("_event_time", F.col("ts").cast("timestamp")).withWatermark("_event_time", watermark)
-    emitted = timed.groupBy("_k0", "_k1", "_k2", "_k3").applyInPandasWithState(
-        _dedupe_with_state, _STATEMENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+_CARRY = ["file_name", "line_no", "ts", "host", "user_name", "session_id", "sql", "detail"]
+_CARRY_DDL = (
+    "file_name string, line_no bigint, ts timestamp_ntz, host string, user_name string, "
+    "session_id string, sql string, detail string"
+)
+_STATE_SCHEMA = T.StructType(
+    [T.StructField(k, T.StringType()) for k in pglog.KEY_COLUMNS]
+    + [T.StructField("ps", T.StringType()), T.StructField("ts_us", T.LongType())]
+)
+
+
+def emitted_statements(deduped: DataFrame) -> DataFrame:
+    """Strict-profile output of de-duplicated rows: no ``pg_`` text, a leading verb,
+    parameters bound."""
     up = F.upper("sql")
     verb = F.lit(False)
     for v in pglog.STATEMENT_PS[1:]:
         verb = verb | up.startswith(v)
-    good = emitted.where(~F.lower("sql").contains("pg_") & verb)
+    good = deduped.where(~F.lower("sql").contains("pg_") & verb)
     return good.select(
         "file_name", "line_no", "ts", "host", "user_name", "session_id", "ps",
         pglog.bind_pg(F.col("sql"), F.col("detail")).alias("sql_text"),
     )
 
 
-MONITOR_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-        T.StructField("ts", T.TimestampNTZType()), T.StructField("host", T.StringType()),
-        T.StructField("user_name", T.StringType()), T.StructField("session_id", T.StringType()),
-        T.StructField("ps", T.StringType()), T.StructField("sql_text", T.StringType()),
-    ]
-)
+def dedupe_with_carried_state(stmts: DataFrame, prior_state: DataFrame | None) -> DataFrame:
+    """De-duplicate one micro-batch of keyed statements, starting from the states the
+    previous batch left; returns emitted rows and new states (``_kind``)."""
+    keyed = pglog.keyed_statements(stmts).select(
+        *pglog.KEY_COLUMNS, "ps", "ts_us", "_is_state", *_CARRY
+    )
+    if prior_state is not None:
+        carried = prior_state.select(
+            *pglog.KEY_COLUMNS, "ps", "ts_us", F.lit(True).alias("_is_state"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in keyed.schema.fields if f.name in _CARRY],
+        )
+        keyed = keyed.unionByName(carried)
+    return pglog.run_dedupe(keyed, _CARRY, _CARRY_DDL)
 
 
 def run_statement_monitor(lines: DataFrame, root: str, checkpoint: str) -> None:
-    """Land emitted statements, their deliveries per host viewer, and bad lines."""
-
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        routed = pglog.route_by_host(batch.select("host", "ts", "sql_text", "file_name", "line_no"))
-        return {"statements": batch, "deliveries": routed}
-
-    run_to_end(statement_stream(lines), outputs, root, checkpoint)
+    """Stream of log lines to emitted statements and their deliveries per host viewer.
+
+    Each micro-batch is de-duplicated in one sorted pass, seeded with the per-key states
+    of the previous batch (kept only while they can still matter: within the state's
+    time-to-live of the newest time seen). Outputs and states are written per batch id,
+    so a replayed batch rewrites the same folders."""
+    spark = lines.sparkSession
+
+    def prior(batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return None
+        try:
+            return spark.read.schema(_STATE_SCHEMA).parquet(f"{root}/state/batch={batch_id - 1}")
+        except AnalysisException:
+            return None
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        stmts = pglog.strict_statements(pglog.parse_log_lines(batch)).select(
+            "*", F.col("ts_utc").alias("ts"), F.lower("remote_host").alias("host")
+        )
+        result = dedupe_with_carried_state(stmts, prior(batch_id)).persist()
+        try:
+            emitted = emitted_statements(result.where(F.col("_kind") == "emit"))
+            emitted.write.mode("overwrite").parquet(f"{root}/statements/batch={batch_id}")
+            pglog.route_by_host(emitted.select("host", "ts", "sql_text", "file_name", "line_no")).write.mode(
+                "overwrite"
+            ).parquet(f"{root}/deliveries/batch={batch_id}")
+            states = result.where(F.col("_kind") == "state").select(*_STATE_SCHEMA.names)
+            newest = states.agg(F.max("ts_us")).collect()[0][0]
+            if newest is not None:
+                states = states.where(F.col("ts_us") >= F.lit(newest - pglog.STATE_TTL_MICROS))
+            states.write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
+        finally:
+            result.unpersist()
+
+    query = (
+        lines.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
