@@ -150,7 +150,14 @@ def approx_slice_bounds(df: DataFrame, column: str, n: int, rel_error: float = 0
         raise ValueError("n must be at least 1")
     spark = df.sparkSession
     probs = [k / n for k in range(1, n)]
-    raw = df.approxQuantile(column, probs, rel_error) if probs else []
+    # Spark's quantile sketches work on doubles, which cannot hold 19-digit keys
+    # exactly; quantiles of the distance from the minimum are exact for spans < 2**53.
+    accuracy = max(1, int(round(1 / rel_error)))
+    low = df.agg(F.min(column)).first()[0]
+    raw = []
+    if probs and low is not None:
+        offsets = df.select((F.col(column) - F.lit(low)).alias("_d"))
+        raw = [low + int(q) for q in offsets.agg(F.percentile_approx("_d", probs, accuracy)).first()[0]]
     cuts: list[int] = []
     for q in raw:
         v = int(q)
