@@ -58,18 +58,23 @@ def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.changed_fields(_decoded(spark, data_dir))
 
 
+def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under a fresh folder of the job and read it back: later steps
+    that read it several times then scan Parquet instead of decoding JSON again."""
+    path = output_path(spark, job, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def compare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oracle against PostgreSQL capture of the stock table, paired per row key and ordinal."""
-    decoded = _decoded(spark, data_dir)
+    stock_tables = ["SHOP.STOCK_ITEM", "shop.stock_item"]
+    decoded = _written(
+        spark, _decoded(spark, data_dir).where(F.col("source_table").isin(*stock_tables)), "compare_changes"
+    )
     left = decoded.where(F.col("source_table") == "SHOP.STOCK_ITEM")
     right = decoded.where(F.col("source_table") == "shop.stock_item")
-    run = output_path(spark, "compare_changes", uuid.uuid4().hex)
-
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{run}/{name}")
-        return spark.read.parquet(f"{run}/{name}")
-
-    return cdc.compare_changes(left, right, key_field="ID", materialize=materialize)
+    return cdc.compare_changes(left, right, key_field="ID")
 
 
 def subscribers_of(with_actor: DataFrame, extra: list[str]) -> DataFrame:
@@ -81,7 +86,7 @@ def subscribers_of(with_actor: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    with_actor = cdc.attribute_actor(_decoded(spark, data_dir))
+    with_actor = _written(spark, cdc.attribute_actor(_decoded(spark, data_dir)), "route_changes")
     return cdc.route_changes(with_actor, subscribers_of(with_actor, STAND_IN_VIEWERS))
 
 

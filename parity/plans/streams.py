@@ -47,7 +47,9 @@ def cdc_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     to subscribers and dead letters of the landed records."""
     records = _landed_changes(spark, data_dir, "timeline", ALL_TOPICS)
     home = _home(spark, data_dir, "timeline")
-    decoded = cdc.decoded_records(records)
+    # Decoded once; the times, deliveries and timeline all read the written records.
+    cdc.decoded_records(records).write.mode("overwrite").parquet(f"{home}/decoded")
+    decoded = spark.read.parquet(f"{home}/decoded")
     cdc.decode_cdc_times(decoded).write.mode("overwrite").parquet(f"{home}/times")
     with_actor = cdc.attribute_actor(decoded)
     cdc.route_changes(with_actor, subscribers_of(with_actor, STAND_IN_VIEWERS)).write.mode("overwrite").parquet(
