@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parity.operators import schema
 from parity.tables import read_table
-from parity.workspace import output_path
+from parity.workspace import job_path
 
 
 def _columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def schema_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """All findings; also writes them and the per-table verdicts as tables."""
     cols = _columns(spark, data_dir)
-    base = output_path(spark, "schema")
+    base = job_path(spark, data_dir, "schema")
     found = schema.compare_schemas(cols, _keys(spark, data_dir))
     found.write.mode("overwrite").parquet(f"{base}/findings")
     written = spark.read.parquet(f"{base}/findings")

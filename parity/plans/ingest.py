@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parity.operators import csvlines, pages
 from parity.sinks.csv import write_csv
 from parity.tables import read_table
-from parity.workspace import output_path
+from parity.workspace import job_path
 
 ORDER_KEY = "order_id"
 KEEP_LATEST = ["file_name", "line_no"]
@@ -40,7 +40,7 @@ def ingest_trade_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows, one per order (the latest line wins); bad lines and the JSON lines of
     the kept rows are written as tables."""
     lines = _lines(spark, data_dir)
-    base = output_path(spark, "ingest_trade_csv")
+    base = job_path(spark, data_dir, "ingest_trade_csv")
     csvlines.bad_width_lines(lines).write.mode("overwrite").parquet(f"{base}/dead_letters")
     kept = csvlines.dedupe_by_key(csvlines.read_typed_csv(lines), ORDER_KEY, KEEP_LATEST).drop("n")
     kept.write.mode("overwrite").parquet(f"{base}/orders")
@@ -61,7 +61,7 @@ def read_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_book_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page flattened into book rows, also written as headerless CSV files."""
     books = pages.read_pages(_responses(spark, data_dir))
-    base = output_path(spark, "ingest_book_api")
+    base = job_path(spark, data_dir, "ingest_book_api")
     books.write.mode("overwrite").parquet(f"{base}/books")
     written = spark.read.parquet(f"{base}/books")
     write_csv(written, f"{base}/csv")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parity.operators import translate
 from parity.tables import read_table
-from parity.workspace import output_path
+from parity.workspace import job_path
 
 _DIGIT = re.compile(r"[0-9]")
 
@@ -53,7 +53,7 @@ def enrich_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new cache, also written as a table; provider answers are stored once first."""
-    base = output_path(spark, "update_cache")
+    base = job_path(spark, data_dir, "update_cache")
 
     def keep_answers(answers: DataFrame) -> DataFrame:
         answers.write.mode("overwrite").parquet(f"{base}/answers")

@@ -17,7 +17,7 @@ from parity.operators import copy as copy_ops
 from parity.operators import diff, slices
 from parity.sinks import csv as csv_sink
 from parity.tables import read_table
-from parity.workspace import output_path
+from parity.workspace import output_path, job_path
 
 KEY = "jan_code"
 
@@ -98,7 +98,7 @@ def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ],
     )
-    base = output_path(spark, "reconcile", "stock_src__stock_dst")
+    base = job_path(spark, data_dir, "reconcile", "stock_src__stock_dst")
     # The graded keys with findings are few; writing them once cuts the lineage and
     # fills the observed counts in the same pass.
     observed.where(F.col("status").isNotNull()).write.mode("overwrite").parquet(f"{base}/graded")
@@ -198,7 +198,7 @@ def append_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_tables(spark: SparkSession, data_dir: str, expect_database: str = "target") -> DataFrame:
     """Copy stock_src to stock_item with lower-case names and repaired ``name_raw``."""
-    store = copy_ops.TableStore("target", output_path(spark, "copy", "target"))
+    store = copy_ops.TableStore("target", job_path(spark, data_dir, "copy", "target"))
 
     def prepare(df: DataFrame) -> DataFrame:
         return copy_ops.fold_columns(df, "lower").withColumn("name_raw", repair_text(F.col("name_raw")))
@@ -218,11 +218,11 @@ def copy_tables(spark: SparkSession, data_dir: str, expect_database: str = "targ
 def write_copy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bulk-load CSV files of stock_src and return each row's line."""
     src = read_table(spark, data_dir, "stock_src")
-    csv_sink.write_copy_csv(src, output_path(spark, "copy_csv", "stock_src"))
+    csv_sink.write_copy_csv(src, job_path(spark, data_dir, "copy_csv", "stock_src"))
     return src.select(KEY, csv_sink.copy_line(src).alias("line"))
 
 
 def export_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the FOOD rows of stock_dst as all-text CSV with a lower-case header."""
     dst = read_table(spark, data_dir, "stock_dst").where(F.col("category") == "FOOD")
-    return csv_sink.export_result_csv(dst, output_path(spark, "export", "stock_dst_food"))
+    return csv_sink.export_result_csv(dst, job_path(spark, data_dir, "export", "stock_dst_food"))

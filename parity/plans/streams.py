@@ -5,8 +5,6 @@ folder, so running a job again resumes where it stopped instead of repeating."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from parity.streaming import logs as log_streams
 from parity.streaming.audit import AuditPoller
 from parity.streaming.sources import CHANGE_RECORD_SCHEMA, parquet_stream
 from parity.tables import read_table
-from parity.workspace import output_path
+from parity.workspace import job_path
 
 CHANGE_TOPICS = r"ora\..*|pg\.shop\..*"
 ALL_TOPICS = r".*"
@@ -26,8 +24,7 @@ ORACLE_STOCK_TOPIC = r"ora\.SHOP\.STOCK_ITEM"
 
 
 def _home(spark: SparkSession, data_dir: str, job: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, "streams", tag, job)
+    return job_path(spark, data_dir, "streams", job)
 
 
 def _landed_changes(spark: SparkSession, data_dir: str, job: str, pattern: str) -> DataFrame:

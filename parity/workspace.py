@@ -8,6 +8,7 @@ a local session without that setting gets a fresh private folder, as in tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 import tempfile
@@ -64,3 +65,14 @@ def local_path(path: str) -> str:
     if "://" in path:
         raise ValueError(f"{path!r} is not a mounted path; small state files need a mounted folder")
     return path
+
+
+def data_tag(data_dir: str) -> str:
+    """A short stable name for a data folder, so jobs over different folders keep their
+    outputs apart and a rerun over the same folder replaces its own outputs."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output folder of a job over ``data_dir`` under the shared folder."""
+    return output_path(spark, data_tag(data_dir), *parts)
