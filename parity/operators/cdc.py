@@ -48,10 +48,6 @@ def distinct_records(events: DataFrame) -> DataFrame:
     )
 
 
-def _is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
-
-
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """Add ``_env`` (the envelope as a variant, NULL when the record is not decodable).
 

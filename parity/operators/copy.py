@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from parity.functions.encoding import repair_text
 
 REASON_TOO_LONG = "too_long"
 REASON_BAD_FORMAT = "bad_format"
@@ -81,16 +80,6 @@ def violations(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*items))
 
 
-def split_rejects(df: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejects with key columns, column_name and reason)."""
-    checked = df.withColumn("_violations", violations(rules))
-    accepted = checked.where(F.size("_violations") == 0).drop("_violations")
-    rejects = checked.where(F.size("_violations") > 0).select(
-        *[F.col(k) for k in key], F.inline("_violations")
-    )
-    return accepted, rejects
-
-
 @dataclass
 class TableStore:
     """A target database of Parquet tables under one folder, with a database name."""
@@ -200,14 +189,6 @@ def copy_tables(
     )
 
 
-def repair_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace binary legacy-text columns by their repaired text."""
-    out = df
-    for c in columns:
-        out = out.withColumn(c, repair_text(F.col(c)))
-    return out
-
-
 def reconcile_counts(
     pairs: Sequence[tuple[str, DataFrame, str, DataFrame]], where: str | None = None
 ) -> DataFrame:

@@ -199,15 +199,6 @@ def dedupe_step(state: tuple[str, int] | None, ps: str, ts: int, gap: int = DEDU
     return emit, ((ps, ts) if emit else state)
 
 
-def dedupe_transition(rows: pd.DataFrame, state: tuple[str, int] | None) -> tuple[list[bool], tuple[str, int] | None]:
-    """Apply :func:`dedupe_step` to one key's rows in order."""
-    out = []
-    for ps, ts in zip(rows["ps"], rows["ts_us"]):
-        emit, state = dedupe_step(state, ps, int(ts))
-        out.append(emit)
-    return out, state
-
-
 KEY_COLUMNS = [f"_k{i}" for i in range(len(DEDUPE_KEY))]
 
 

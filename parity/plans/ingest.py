@@ -4,7 +4,6 @@ responses of a paged book API (``api_pages``)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parity.operators import csvlines, pages
 from parity.sinks.csv import write_csv

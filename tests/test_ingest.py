@@ -2,7 +2,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from parity.operators import csvlines, pages
 from parity.plans import ingest
