@@ -224,7 +224,7 @@ def _display(x: Column) -> Column:
 
 def _typed_text(x: Column) -> Column:
     """JSON text of a value, NULL for absent or JSON null (so that they compare equal)."""
-    return F.when(x.isNull() | (F.schema_of_variant(x) == "VOID"), F.lit(None)).otherwise(F.to_json(x))
+    return F.when(x.isNull() | F.is_variant_null(x), F.lit(None)).otherwise(F.to_json(x))
 
 
 def changed_fields(decoded: DataFrame) -> DataFrame:
@@ -290,10 +290,10 @@ def _with_scale(mag_text: Column, scale: Column, negative: Column) -> Column:
 
 
 def _decimal_parts(x: Column) -> tuple[Column, Column, Column]:
-    is_obj = F.schema_of_variant(x).startswith("OBJECT")
+    """(is a variable-scale decimal, scale, base64 value); only objects have these paths."""
     scale = F.try_variant_get(x, "$.scale", "int")
     value = F.try_variant_get(x, "$.value", "string")
-    return is_obj & scale.isNotNull() & value.isNotNull(), scale, value
+    return scale.isNotNull() & value.isNotNull(), scale, value
 
 
 def plain_value_text(x: Column) -> Column:

@@ -40,3 +40,41 @@ def test_balanced_predicates_are_disjoint(spark):
     preds = jdbc.balanced_predicates(keys, "k", 4)
     counts = [keys.where(p).count() for p in preds]
     assert counts == [7, 7, 7, 4]
+
+
+def test_catalog_from_schema(spark):
+    df = spark.createDataFrame([], "id bigint not null, price decimal(12,2), name string")
+    from parity.sources.catalog import catalog_from_schema
+
+    rows = [tuple(r) for r in catalog_from_schema(spark, df, "spark", "s", "t").collect()]
+    assert rows[0][3:] == ("id", 1, "bigint", None, None, None, False)
+    assert rows[1][5:9] == ("decimal", None, 12, 2)
+
+
+def test_generated_rows_repeat(spark):
+    from parity.sources.synthetic import generate_rows
+
+    a = generate_rows(spark, 1000, seed=7, partitions=4)
+    b = generate_rows(spark, 1000, seed=7, partitions=3)
+    assert a.exceptAll(b).count() == 0
+    from pyspark.sql import functions as F
+
+    assert a.agg(F.max("value")).first()[0] <= 255
+    assert a.select("id").distinct().count() == 1000
+
+
+def test_text_lines_and_latest_file(spark, scratch):
+    import os
+    import time
+
+    from parity.sources.files import latest_file, read_text_lines
+
+    # Made-up CSV lines for the test.
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write("h1,h2\r\n1,2\r\n\n3,4\n")
+    time.sleep(0.05)
+    with open(os.path.join(scratch, "b.csv"), "w") as f:
+        f.write("x")
+    got = sorted(tuple(r) for r in read_text_lines(spark, scratch, "*.csv").collect())
+    assert got == [("a.csv", 1, "h1,h2\r"), ("a.csv", 2, "1,2\r"), ("a.csv", 3, ""), ("a.csv", 4, "3,4"), ("b.csv", 1, "x")]
+    assert latest_file(spark, scratch, "*.csv").endswith("b.csv")

@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parity.operators import cdc
@@ -11,7 +12,7 @@ from parity.plans import statements
 
 def _split(spark, df, folder, parts, order):
     """Write ``df`` as ``parts`` files in ``order``, one file per call of the returned function."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(*order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
 
     def write(i):
         ranked.where(F.col("_part") == i + 1).drop("_part").coalesce(1).write.mode("append").parquet(folder)
@@ -50,3 +51,28 @@ def test_statement_monitor_stream_equals_batch(spark, sf001, scratch):
     # Files are cut by name, so a key's lines may reach a later batch after newer lines;
     # the rows that differ are only those crossing a cut.
     assert abs(streamed.count() - batch.count()) <= 0.02 * batch.count()
+
+
+def test_json_log_files_stream_once(spark, scratch):
+    import json as js
+
+    from parity.operators.pglog import LOG_FIELDS
+    from parity.streaming.landing import run_to_end
+    from parity.streaming.sources import json_log_stream
+
+    logs = os.path.join(scratch, "logs")
+    os.makedirs(logs)
+    # Made-up log lines for the test, one of them truncated.
+    line = {"timestamp": "2026-03-05 10:11:12.345 +07", "ps": "SELECT", "message": "SELECT 1", "pid": 7}
+    with open(os.path.join(logs, "postgresql-2026-03-05_10-n0.json.json"), "w") as f:
+        f.write(js.dumps(line) + "\n" + '{"timestamp": "2026' + "\n")
+    with open(os.path.join(logs, "other.log"), "w") as f:
+        f.write(js.dumps(line) + "\n")
+    root, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    for _ in range(2):
+        stream = json_log_stream(spark, logs, LOG_FIELDS)
+        run_to_end(stream, lambda b: {"lines": b.drop("_metadata") if "_metadata" in b.columns else b}, root, cp)
+    got = spark.read.parquet(f"{root}/lines")
+    assert got.count() == 2
+    assert got.where(F.col("_corrupt_record").isNotNull()).count() == 1
+    assert {r["file_name"] for r in got.collect()} == {"postgresql-2026-03-05_10-n0.json.json"}
