@@ -22,10 +22,13 @@ from parity.workspace import job_path
 CHANGE_TOPICS = r"ora\..*|pg\.shop\..*"
 ALL_TOPICS = r".*"
 ORACLE_STOCK_TOPIC = r"ora\.SHOP\.STOCK_ITEM"
+# Layout version of checkpoints and landed tables: a change that a stored checkpoint
+# cannot resume from gets a new version, so it starts fresh instead of failing.
+STREAM_LAYOUT = "v1"
 
 
 def _home(spark: SparkSession, data_dir: str, job: str) -> str:
-    return job_path(spark, data_dir, "streams", job)
+    return job_path(spark, data_dir, "streams", STREAM_LAYOUT, job)
 
 
 def _landed_changes(spark: SparkSession, data_dir: str, job: str, pattern: str) -> DataFrame:
