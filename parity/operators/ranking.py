@@ -1,7 +1,7 @@
 """Ranking inside groups without sending a hot group to one task.
 
-``top_k_per_group`` keeps the best k rows of each group in two rounds: first per
-(group, salt) and then per group over at most ``salt * k`` survivors, which is exact.
+``top_k_per_group`` keeps the best k rows of each group, cutting every map partition
+to its own top k per group before the shuffle.
 ``rank_in_group`` numbers rows of each group in order; rows are cut into ordered
 buckets so a group that holds a third of the table is still numbered by many tasks.
 """
@@ -20,21 +20,25 @@ def top_k_per_group(
     order: Sequence[Column],
     k: int,
     rank_col: str = "rank",
-    salt: int = 16,
+    salt: int = 64,
     salt_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows ranked 1..k in each group by ``order`` (the ordering must break all ties).
-    ``salt_cols`` (default: all columns) spread a group's rows over ``salt`` parts."""
-    cols = list(salt_cols) if salt_cols else df.columns
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(salt)))
-    w_salt = Window.partitionBy(*group, "_salt").orderBy(*order)
-    local = salted.withColumn("_r", F.row_number().over(w_salt)).where(F.col("_r") <= k)
+
+    For k up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark keeps only the
+    top k of each group in every map partition before the shuffle, so a hot group sends
+    at most k rows per partition. Larger k first ranks within (group, salt) parts, with
+    ``salt_cols`` (default: all columns) spreading a group over ``salt`` parts."""
+    spark = df.sparkSession
+    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     w = Window.partitionBy(*group).orderBy(*order)
-    return (
-        local.drop("_r", "_salt")
-        .withColumn(rank_col, F.row_number().over(w).cast("int"))
-        .where(F.col(rank_col) <= k)
-    )
+    source = df
+    if k > threshold:
+        cols = list(salt_cols) if salt_cols else df.columns
+        salted = df.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(salt)))
+        w_salt = Window.partitionBy(*group, "_salt").orderBy(*order)
+        source = salted.withColumn("_r", F.row_number().over(w_salt)).where(F.col("_r") <= k).drop("_r", "_salt")
+    return source.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
 def rank_in_group(

@@ -87,7 +87,6 @@ def pg_sql_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application statements emitted once by the stateful stream, with deliveries per
     host viewer and bad lines landed beside them."""
     home = _home(spark, data_dir, "pg_monitor")
-    log_streams.land_log_lines(_log_stream(spark, data_dir), f"{home}/lines", f"{home}/lines_checkpoint")
     log_streams.run_statement_monitor(_log_stream(spark, data_dir), f"{home}/out", f"{home}/checkpoint")
     return read_landed(spark, f"{home}/out", "statements", log_streams.MONITOR_SCHEMA)
 

@@ -108,7 +108,8 @@ def dedupe_with_carried_state(stmts: DataFrame, prior_state: DataFrame | None) -
 
 
 def run_statement_monitor(lines: DataFrame, root: str, checkpoint: str) -> None:
-    """Stream of log lines to emitted statements and their deliveries per host viewer.
+    """Stream of log lines to emitted statements, their deliveries per host viewer, and
+    the bad lines (for dead letters).
 
     Each micro-batch is de-duplicated in one sorted pass, seeded with the per-key states
     of the previous batch (kept only while they can still matter: within the state's
@@ -125,6 +126,9 @@ def run_statement_monitor(lines: DataFrame, root: str, checkpoint: str) -> None:
             return None
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        pglog.bad_log_lines(batch).select(
+            "file_name", "line_no", "line", F.lit("bad_json").alias("reason")
+        ).write.mode("overwrite").parquet(f"{root}/bad/batch={batch_id}")
         stmts = pglog.strict_statements(pglog.parse_log_lines(batch)).select(
             "*", F.col("ts_utc").alias("ts"), F.lower("remote_host").alias("host")
         )
