@@ -26,6 +26,7 @@ def test_times_and_labels(spark):
                                                 "sale_date": "1749040065379123", "qty": 5},
            "source": {"connector": "oracle", "schema": "S", "table": "T"}, "ts_ms": 1}
     wrapped = {"schema": {}, "payload": dict(env, op="x")}
+    # Made up for the test: a wrapped envelope, a numeric op, truncated JSON and a tombstone.
     decoded = cdc.decoded_records(_events(spark, [json.dumps(env), json.dumps(wrapped), '{"op": 1}', "{bad", None]))
     assert decoded.count() == 2
     times = {r["field"]: r["value_text"] for r in cdc.decode_cdc_times(decoded, offset_hours=0).collect()}

@@ -57,6 +57,7 @@ def test_page_rows_numbering(spark):
 
 
 def test_repair_encoding(spark):
+    # Made up for the test: two Shift-JIS characters, valid UTF-8, NULL and a cut-off byte pair.
     raw = [bytes([0x82, 0xA0]), bytes([0x87, 0x40]), "ok ü".encode(), None, b"a\x81"]
     df = spark.createDataFrame([(b,) for b in raw], "b binary")
     got = [r[0] for r in df.select(repair_text(F.col("b"))).collect()]

@@ -14,6 +14,7 @@ def _lines(spark, lines):
 
 
 def test_typed_csv(spark):
+    # Made-up sales lines for the test, with deliberately broken numbers and a short line.
     lines = _lines(spark, [
         HEADER + "\r",
         'Asia,"Korea, South",Snacks,Online,H,3/5/2026,7,3/6/2026,"1,234",N/A,12.5x,-,,+3.25\r',

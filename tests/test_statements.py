@@ -12,6 +12,7 @@ AUDIT_COLS = "event_time timestamp_ntz, scn bigint, userhost string, username st
 
 
 def test_extract_statements(spark):
+    # Made-up log messages for the test.
     msgs = ["duration: 0.412 ms  execute S_3: SELECT 1", "  bind <unnamed>: uPDATE t SET a = $1 ",
             "parse S_10: select x", "statement: DELETE FROM t", "duration: 1.0 ms  execute S_1:  INSERT INTO t"]
     df = spark.createDataFrame([(m,) for m in msgs], "m string")
@@ -76,6 +77,7 @@ def test_statement_jobs_agree(spark, sf001):
 
 
 def test_bind_oracle(spark):
+    # Made-up audited statements and bind lists for the test.
     rows = [("a=:x OR b=:x OR c=:y", " #1(1):7 #2(0):"),
             ("d=:1 AND e=':x' AND f=:z", " #1(31):04-JUN-25 07.27.45.379000000 PM"),
             ("g=:n", " #1(6):it's # #2(1):x"),
