@@ -1,4 +1,6 @@
+import base64
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -79,3 +81,84 @@ def test_compare_changes_statuses(spark, sf001):
     got = changes.compare_changes(spark, sf001)
     assert {r["status"] for r in got.collect()} <= {"field_mismatch", "only_oracle", "only_postgresql"}
     assert got.where(F.col("status") == "field_mismatch").where(F.col("field").isNull()).count() == 0
+
+
+def _decimal(text):
+    if text is None:
+        return None
+    obj = json.loads(text)
+    unscaled = int.from_bytes(base64.b64decode(obj["value"]), "big", signed=True)
+    return Decimal(unscaled).scaleb(-obj["scale"])
+
+
+def test_replication_equals_sequential_replay(spark, sf001):
+    import datetime as dt
+
+    from parity.plans import streams
+
+    decoded = changes.decode_changes(spark, sf001).where(F.col("topic") == "ora.SHOP.STOCK_ITEM").collect()
+    table = {}
+    for r in sorted(decoded, key=lambda r: (r["kafka_offset"], r["kafka_partition"])):
+        image = r["after"] if r["op"] in ("c", "r", "u") else r["before"]
+        if r["op"] not in ("c", "r", "u", "d") or image is None:
+            continue
+        key = int(_decimal(image.get("ID")))
+        if r["op"] == "d":
+            table.pop(key, None)
+            continue
+        micros = image.get("UPDATED_DATETIME")
+        updated = None if micros in (None, "0") else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(micros))
+        price = _decimal(image.get("PRICE"))
+        table[key] = (key, image.get("JAN_CODE"), image.get("ITEM_NAME"),
+                      None if price is None else price.quantize(Decimal("0.01")),
+                      None if image.get("QTY") is None else int(image["QTY"]), updated,
+                      image.get("UPDATE_USER_ID"), image.get("NOTE"))
+    got = {r["item_id"]: tuple(r) for r in streams.cdc_replicate(spark, sf001).collect()}
+    assert got == table
+
+
+def _plain(text):
+    if text is None:
+        return None
+    if text.startswith("{"):
+        obj = json.loads(text)
+        if isinstance(obj, dict) and "scale" in obj and "value" in obj:
+            d = _decimal(text)
+            return f"{d:.{obj['scale']}f}"
+    return text
+
+
+def test_compare_changes_equals_pairwise_check(spark, sf001):
+    decoded = changes.decode_changes(spark, sf001).collect()
+
+    def side(table):
+        recs = [r for r in decoded if r["source_table"] == table]
+        by_key = {}
+        for r in recs:
+            img = {k.lower(): v for k, v in (r["after"] or r["before"] or {}).items()}
+            key = int(Decimal(_plain(img["id"])))
+            by_key.setdefault(key, []).append(r)
+        out = {}
+        for key, rs in by_key.items():
+            for i, r in enumerate(sorted(rs, key=lambda r: (r["kafka_offset"], r["kafka_partition"], r["topic"])), 1):
+                b = {k.lower(): _plain(v) for k, v in (r["before"] or {}).items()}
+                a = {k.lower(): _plain(v) for k, v in (r["after"] or {}).items()}
+                out[(key, i)] = (r["op"], b, a)
+        return out
+
+    left, right = side("SHOP.STOCK_ITEM"), side("shop.stock_item")
+    want = set()
+    for k in left.keys() | right.keys():
+        if k not in right:
+            want.add((k[0], k[1], None, "only_oracle"))
+        elif k not in left:
+            want.add((k[0], k[1], None, "only_postgresql"))
+        else:
+            (lop, lb, la), (rop, rb, ra) = left[k], right[k]
+            if lop != rop:
+                want.add((k[0], k[1], "op", "field_mismatch"))
+            for f in set(lb) | set(la) | set(rb) | set(ra):
+                if lb.get(f) != rb.get(f) or la.get(f) != ra.get(f):
+                    want.add((k[0], k[1], f, "field_mismatch"))
+    got = {tuple(r) for r in changes.compare_changes(spark, sf001).collect()}
+    assert got == want
