@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.operators import cdc
+from parity.operators import cdc, diff
+from parity.streaming.changes import replicated_rows
 from parity.tables import read_table
 from parity.workspace import output_path
 
@@ -94,3 +95,25 @@ def latest_events(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
     order = [F.col(c).desc_nulls_last() for c in ("ts_ms", "kafka_offset", "topic", "kafka_partition")]
     top = cdc.latest_events(_decoded(spark, data_dir), ["connector", "source_table"], order, n)
     return top.select("connector", "source_table", "rank", *cdc.COORDS)
+
+
+def replicas(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stock table rebuilt by key from the Oracle capture and from the PostgreSQL capture."""
+    decoded = _written(
+        spark,
+        _decoded(spark, data_dir).where(F.col("source_table").isin("SHOP.STOCK_ITEM", "shop.stock_item")),
+        "replica_drift",
+    )
+
+    def rebuilt(table: str) -> DataFrame:
+        rows = replicated_rows(decoded.where(F.col("source_table") == table))
+        return cdc.apply_changes(None, rows, "key", "kafka_offset").select("row.*")
+
+    return rebuilt("SHOP.STOCK_ITEM"), rebuilt("shop.stock_item")
+
+
+def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed diff of the two rebuilt replicas: item_ids whose final state differs between
+    what the Oracle connector and the PostgreSQL connector delivered."""
+    oracle_side, postgres_side = replicas(spark, data_dir)
+    return diff.diff_tables(oracle_side, postgres_side, ["item_id"])

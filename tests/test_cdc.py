@@ -162,3 +162,17 @@ def test_compare_changes_equals_pairwise_check(spark, sf001):
                     want.add((k[0], k[1], f, "field_mismatch"))
     got = {tuple(r) for r in changes.compare_changes(spark, sf001).collect()}
     assert got == want
+
+
+def test_replica_drift(spark, sf001):
+    oracle_side, postgres_side = changes.replicas(spark, sf001)
+    from parity.operators import diff
+
+    assert diff.diff_tables(oracle_side, oracle_side, ["item_id"]).count() == 0
+    drift = changes.replica_drift(spark, sf001)
+    assert drift.columns == ["item_id", "status", "diff_fields", "n_source", "n_target"]
+    keys = {r["item_id"] for r in oracle_side.select("item_id").collect()} | {
+        r["item_id"] for r in postgres_side.select("item_id").collect()}
+    found = drift.collect()
+    assert {r["item_id"] for r in found} <= keys
+    assert all(r["status"] != "duplicate_key" for r in found)
