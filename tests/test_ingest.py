@@ -72,3 +72,38 @@ def test_pages_pick_latest_success(spark):
     assert offsets == [(0, "x"), (1, "y"), (2, "Z"), (3, "w")]
     with pytest.raises(pages.MissingPageError):
         pages.read_pages(_responses(spark, rows[2:3]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_typed_csv_equals_python_csv_module(spark, data_root, folder):
+    import csv
+    import re
+
+    data_dir = f"{data_root}/{folder}"
+    plain = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    header = HEADER.split(",")
+    want, bad = {}, set()
+    for r in spark.read.parquet(f"{data_dir}/trade_csv.parquet").collect():
+        text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if text.strip() == "":
+            continue
+        fields = next(csv.reader([text]))
+        if fields == header:
+            continue
+        if len(fields) != 14:
+            bad.add((r["file_name"], r["line_no"]))
+            continue
+        typed = []
+        for name, v in zip(csvlines.COLUMNS, fields):
+            if name in csvlines.BIGINT_COLUMNS:
+                typed.append(int(float(v)) if plain.match(v) else 0)
+            elif name in csvlines.DOUBLE_COLUMNS:
+                typed.append(float(v) if plain.match(v) else 0.0)
+            else:
+                typed.append(v)
+        want[(r["file_name"], r["line_no"])] = tuple(typed)
+    got = {(r["file_name"], r["line_no"]): tuple(r[c] for c in csvlines.COLUMNS)
+           for r in ingest.read_typed_csv(spark, data_dir).collect()}
+    assert got == want
+    lines = spark.read.parquet(f"{data_dir}/trade_csv.parquet")
+    assert {(r["file_name"], r["line_no"]) for r in csvlines.bad_width_lines(lines).collect()} == bad
