@@ -128,3 +128,72 @@ def test_polling_delivers_every_row_once(spark, scratch):
     expected = audit.distinct_audit_rows(audit.filter_audit_rows(spark.read.parquet(src), ["SHOP"]))
     assert got.count() == expected.count() == 16
     assert got.exceptAll(expected).count() == 0
+
+
+def _py_bind(sql, detail):
+    import re
+
+    if detail is None or detail == "":
+        return sql
+    values = {}
+    for n, v in re.findall(r"\$([0-9]+) = (NULL|'(?:[^']|'')*')", detail):
+        values.setdefault(n, v)
+    out, i = [], 0
+    while i < len(sql):
+        ch = sql[i]
+        if ch == "'":
+            j = i + 1
+            while j < len(sql):
+                if sql[j] == "'" and j + 1 < len(sql) and sql[j + 1] == "'":
+                    j += 2
+                elif sql[j] == "'":
+                    break
+                else:
+                    j += 1
+            if j < len(sql):
+                out.append(sql[i:j + 1])
+                i = j + 1
+                continue
+            out.append(ch)
+            i += 1
+            continue
+        m = re.match(r"\$([0-9]+)", sql[i:])
+        if m:
+            out.append(values.get(m.group(1), "NULL"))
+            i += len(m.group(0))
+            continue
+        out.append(ch)
+        i += 1
+    return "".join(out)
+
+
+def test_bind_and_dedupe_equal_python_replays(spark, sf001):
+    import datetime as dt
+
+    parsed = pglog.parse_log_lines(spark.read.parquet(f"{sf001}/pg_log_lines.parquet"))
+    stmts = pglog.extract_statements(parsed).collect()
+    bound = {(r["file_name"], r["line_no"]): r["bound_sql"] for r in statements.bind_pg_parameters(spark, sf001).collect()}
+    assert bound == {(r["file_name"], r["line_no"]): _py_bind(r["sql"], r["detail"]) for r in stmts}
+
+    import hashlib
+
+    timed = {(r["file_name"], r["line_no"]): (r["ts_utc"], r["ok"]) for r in statements.parse_log_times(spark, sf001).collect()}
+    groups = {}
+    for r in stmts:
+        ts, ok = timed[(r["file_name"], r["line_no"])]
+        if r["application_name"] != "PostgreSQL JDBC Driver" or not ok:
+            continue
+        key = (r["session_id"], r["pid"], hashlib.md5(r["sql"].encode()).hexdigest(), r["vxid"])
+        groups.setdefault(key, []).append((ts, r["file_name"], r["line_no"], r["ps"]))
+    want = set()
+    for rows in groups.values():
+        state = None
+        for ts, f, n, ps in sorted(rows):
+            us = (ts - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+            if state is not None and us - state[1] > 1_000_000:
+                state = None
+            if state is None or (state[0] != "BIND" and (ps == "BIND" or not (ps == state[0] and us - state[1] < 100_000))):
+                state = (ps, us)
+                want.add((f, n))
+    got = {(r["file_name"], r["line_no"]) for r in statements.dedupe_statements(spark, sf001).collect()}
+    assert got == want
