@@ -197,3 +197,49 @@ def test_bind_and_dedupe_equal_python_replays(spark, sf001):
                 want.add((f, n))
     got = {(r["file_name"], r["line_no"]) for r in statements.dedupe_statements(spark, sf001).collect()}
     assert got == want
+
+
+def _py_oracle_bind(sql, binds):
+    import re
+
+    if binds is None:
+        return sql
+    data, values, pos = binds.encode(), {}, 0
+    for m in re.finditer(rb"#([0-9]+)\(([0-9]+)\):", data):
+        if m.start() < pos:
+            continue
+        k, n = int(m.group(1)), int(m.group(2))
+        values.setdefault(k, data[m.end():m.end() + n].decode("utf-8", "replace"))
+        pos = m.end() + n
+    months = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+
+    def literal(v):
+        if v == "":
+            return "NULL"
+        m = re.match(r"^(\d{2})-([A-Za-z]{3})-(\d{2}) (\d{2})\.(\d{2})\.(\d{2})\.(\d{1,9}) (AM|PM)$", v)
+        if m and m.group(2).upper() in months:
+            hour = int(m.group(4)) % 12 + (12 if m.group(8).upper() == "PM" else 0)
+            frac = m.group(7).rstrip("0")
+            text = f"20{m.group(3)}-{months.index(m.group(2).upper()) + 1:02d}-{m.group(1)} {hour:02d}:{m.group(5)}:{m.group(6)}"
+            return "'" + text + ("." + frac if frac else "") + "'"
+        return "'" + v + "'"
+
+    tokens = re.findall(r"('(?:[^']|'')*'|:[A-Za-z][A-Za-z0-9_]*|:[0-9]+|[^':]+|:|')", sql)
+    names = []
+    for t in tokens:
+        if re.match(r"^:[A-Za-z0-9]", t) and t not in names:
+            names.append(t)
+    out = []
+    for t in tokens:
+        if re.match(r"^:[A-Za-z0-9]", t) and values.get(names.index(t) + 1) is not None:
+            out.append(literal(values[names.index(t) + 1]))
+        else:
+            out.append(t)
+    return "".join(out)
+
+
+def test_oracle_binds_equal_python_replay(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/audit_trail.parquet").where("sql_text is not null").collect()
+    want = sorted((r["scn"], _py_oracle_bind(r["sql_text"], r["sql_bind"])) for r in rows)
+    got = sorted((r["scn"], r["bound_sql"]) for r in statements.bind_oracle_parameters(spark, sf001).collect())
+    assert got == want
