@@ -116,6 +116,36 @@ def enrich_distinct(values: DataFrame, col: str, provider: Callable[[str], str |
     return distinct.mapInPandas(call, "value string, answer string, ok boolean")
 
 
+def translate_column(
+    cells: DataFrame,
+    cache: DataFrame,
+    provider: Callable[[str], str | None],
+    answers_sink: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Translate Vietnamese cells: a usable cache entry first, else the provider's answer
+    (called once per distinct missed text), else the cell's own text. ``source`` says
+    which one was used: ``cache``, ``service`` or ``original``."""
+    viet = filter_language(cells).withColumn("key", trim_ws(F.col("cell_text")))
+    entries = best_cache_entries(cache).where(F.col("usable")).select("key", "cleaned")
+    looked_up = viet.join(_maybe_broadcast(entries), "key", "left")
+    answers = enrich_distinct(looked_up.where(F.col("cleaned").isNull()), "key", provider)
+    if answers_sink is not None:
+        answers = answers_sink(answers)
+    joined = looked_up.join(answers.withColumnRenamed("value", "key"), "key", "left")
+    from_service = F.col("cleaned").isNull() & F.coalesce(F.col("ok"), F.lit(False))
+    return joined.select(
+        *TRANSLATION_CELL_KEY, "cell_text",
+        F.when(F.col("cleaned").isNotNull(), F.col("cleaned"))
+        .when(from_service, F.col("answer"))
+        .otherwise(F.col("cell_text"))
+        .alias("translated"),
+        F.when(F.col("cleaned").isNotNull(), F.lit("cache"))
+        .when(from_service, F.lit("service"))
+        .otherwise(F.lit("original"))
+        .alias("source"),
+    )
+
+
 def update_cache(
     cells: DataFrame,
     cache: DataFrame,

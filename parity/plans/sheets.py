@@ -64,3 +64,17 @@ def update_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     new_cache.write.mode("overwrite").parquet(f"{base}/cache")
     return spark.read.parquet(f"{base}/cache")
+
+
+def translate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vietnamese cells translated through the cache, then the stand-in service once per
+    distinct miss (answers stored before use), keeping the original where both fail."""
+    base = job_path(spark, data_dir, "translate_cells")
+
+    def keep_answers(answers: DataFrame) -> DataFrame:
+        answers.write.mode("overwrite").parquet(f"{base}/answers")
+        return spark.read.parquet(f"{base}/answers")
+
+    return translate.translate_column(
+        _cells(spark, data_dir), _cache(spark, data_dir), stand_in_translator, answers_sink=keep_answers
+    )

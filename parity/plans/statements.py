@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import audit, pglog
+from parity.operators.feeds import merge_feeds
 from parity.operators.slices import rank_by_order
 from parity.streaming.logs import dedupe_with_carried_state, emitted_statements
 from parity.tables import read_table
@@ -93,7 +94,7 @@ def oracle_statement_events(audit_rows: DataFrame, zone_hours: int = AUDIT_ZONE_
 
 def statement_events(spark: SparkSession, data_dir: str) -> DataFrame:
     pg = pglog.statement_events_pg(_parsed(spark, data_dir))
-    return pg.unionByName(oracle_statement_events(_audit(spark, data_dir)))
+    return merge_feeds({"postgresql": pg, "oracle": oracle_statement_events(_audit(spark, data_dir))})
 
 
 def route_statements(spark: SparkSession, data_dir: str) -> DataFrame:

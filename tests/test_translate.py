@@ -50,3 +50,25 @@ def test_translate_from_cache_job(spark, sf001):
     out = sheets.translate_from_cache(spark, sf001)
     assert out.count() == sheets.filter_language(spark, sf001).count()
     assert out.where(~F.col("hit") & (F.col("translated") != F.col("cell_text"))).count() == 0
+
+
+def test_translate_column_prefers_cache_then_service(spark):
+    # Made-up Vietnamese cells for the test.
+    cells = _cells(spark, ["bốn", "một", "một", "số 3", "hello"])
+    cache = spark.createDataFrame([("bốn", "四", 4)], "source_text string, translation string, uses int")
+    calls = []
+
+    def provider(text):
+        calls.append(text)
+        return sheets.stand_in_translator(text)
+
+    got = {r["row_idx"]: (r["translated"], r["source"]) for r in translate.translate_column(cells, cache, provider).collect()}
+    assert got == {0: ("四", "cache"), 1: ("[ja] một", "service"), 2: ("[ja] một", "service"), 3: ("số 3", "original")}
+
+
+def test_translate_cells_job(spark, sf001):
+    out = sheets.translate_cells(spark, sf001)
+    hits = {(r["file_name"], r["sheet_name"], r["row_idx"], r["col_idx"]) for r in
+            sheets.translate_from_cache(spark, sf001).where("hit").collect()}
+    cached = {(r["file_name"], r["sheet_name"], r["row_idx"], r["col_idx"]) for r in out.where("source = 'cache'").collect()}
+    assert hits == cached
