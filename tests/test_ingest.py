@@ -107,3 +107,18 @@ def test_typed_csv_equals_python_csv_module(spark, data_root, folder):
     assert got == want
     lines = spark.read.parquet(f"{data_dir}/trade_csv.parquet")
     assert {(r["file_name"], r["line_no"]) for r in csvlines.bad_width_lines(lines).collect()} == bad
+
+
+def test_dedupe_and_ingest_equal_python(spark, sf001):
+    rows = ingest.read_typed_csv(spark, sf001).collect()
+    best, counts = {}, {}
+    for r in rows:
+        k = r["order_id"]
+        counts[k] = counts.get(k, 0) + 1
+        if k not in best or (r["file_name"], r["line_no"]) > (best[k]["file_name"], best[k]["line_no"]):
+            best[k] = r
+    got = {r["order_id"]: (r["file_name"], r["line_no"], r["n"]) for r in ingest.dedupe_by_key(spark, sf001).collect()}
+    assert got == {k: (b["file_name"], b["line_no"], counts[k]) for k, b in best.items()}
+    kept = {r["order_id"]: tuple(r) for r in ingest.ingest_trade_csv(spark, sf001).collect()}
+    cols = ["order_id", "file_name", "line_no"] + [c for c in csvlines.COLUMNS if c != "order_id"]
+    assert kept == {k: tuple(b[c] for c in cols) for k, b in best.items()}
