@@ -176,3 +176,39 @@ def test_replica_drift(spark, sf001):
     found = drift.collect()
     assert {r["item_id"] for r in found} <= keys
     assert all(r["status"] != "duplicate_key" for r in found)
+
+
+def test_decimals_equal_python(spark, sf001):
+    want = set()
+    for r in changes.decode_changes(spark, sf001).where(F.col("topic") == "ora.SHOP.STOCK_ITEM").collect():
+        for image in ("before", "after"):
+            for field, text in (r[image] or {}).items():
+                if text and text.startswith("{"):
+                    obj = json.loads(text)
+                    if isinstance(obj, dict) and "scale" in obj and "value" in obj:
+                        want.add((r["kafka_partition"], r["kafka_offset"], image, field,
+                                  _decimal(text).quantize(Decimal("0.01"))))
+    got = {(r["kafka_partition"], r["kafka_offset"], r["image"], r["field"], r["value"])
+           for r in changes.decode_cdc_decimals(spark, sf001).collect()}
+    assert got == want
+
+
+def test_timeline_equals_python(spark, sf001):
+    from parity.plans import streams
+
+    events = {(r["topic"], r["kafka_partition"], r["kafka_offset"]): r["kafka_ts"]
+              for r in spark.read.parquet(f"{sf001}/change_events.parquet").collect()}
+    labels = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "SNAPSHOT"}
+    actors = {(r["topic"], r["kafka_partition"], r["kafka_offset"]): r["actor"]
+              for r in changes.attribute_actor(spark, sf001).collect()}
+    per = {}
+    for r in changes.decode_changes(spark, sf001).collect():
+        coords = (r["topic"], r["kafka_partition"], r["kafka_offset"])
+        per.setdefault(r["connector"], []).append((events[coords], r["kafka_offset"], r["topic"], r["kafka_partition"], r))
+    want = set()
+    for connector, rows in per.items():
+        for rank, (_, _, _, _, r) in enumerate(sorted(rows, key=lambda x: x[:4], reverse=True)[:100], 1):
+            coords = (r["topic"], r["kafka_partition"], r["kafka_offset"])
+            want.add((connector, rank, *coords, labels.get(r["op"], "UNKNOWN"), r["source_table"], actors[coords]))
+    got = {tuple(r) for r in streams.cdc_timeline(spark, sf001).collect()}
+    assert got == want
