@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parity.operators import cdc, diff
 from parity.streaming.changes import replicated_rows
 from parity.tables import read_table
-from parity.workspace import output_path
+from parity.workspace import job_path
 
 ORACLE_STOCK_TOPIC = "ora.SHOP.STOCK_ITEM"
 STAND_IN_VIEWERS = ["viewer_a", "viewer_b"]
@@ -59,10 +59,11 @@ def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.changed_fields(_decoded(spark, data_dir))
 
 
-def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once under a fresh folder of the job and read it back: later steps
-    that read it several times then scan Parquet instead of decoding JSON again."""
-    path = output_path(spark, job, uuid.uuid4().hex)
+def _written(spark: SparkSession, df: DataFrame, data_dir: str, job: str) -> DataFrame:
+    """Write ``df`` once under a fresh folder of this run and read it back: later steps that
+    read it several times then scan Parquet instead of decoding JSON again. A folder per
+    run keeps DataFrames returned by earlier runs readable."""
+    path = job_path(spark, data_dir, job, uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -71,7 +72,7 @@ def compare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oracle against PostgreSQL capture of the stock table, paired per row key and ordinal."""
     stock_tables = ["SHOP.STOCK_ITEM", "shop.stock_item"]
     decoded = _written(
-        spark, _decoded(spark, data_dir).where(F.col("source_table").isin(*stock_tables)), "compare_changes"
+        spark, _decoded(spark, data_dir).where(F.col("source_table").isin(*stock_tables)), data_dir, "compare_changes"
     )
     left = decoded.where(F.col("source_table") == "SHOP.STOCK_ITEM")
     right = decoded.where(F.col("source_table") == "shop.stock_item")
@@ -87,7 +88,7 @@ def subscribers_of(with_actor: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    with_actor = _written(spark, cdc.attribute_actor(_decoded(spark, data_dir)), "route_changes")
+    with_actor = _written(spark, cdc.attribute_actor(_decoded(spark, data_dir)), data_dir, "route_changes")
     return cdc.route_changes(with_actor, subscribers_of(with_actor, STAND_IN_VIEWERS))
 
 
@@ -102,6 +103,7 @@ def replicas(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     decoded = _written(
         spark,
         _decoded(spark, data_dir).where(F.col("source_table").isin("SHOP.STOCK_ITEM", "shop.stock_item")),
+        data_dir,
         "replica_drift",
     )
 
