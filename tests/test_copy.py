@@ -146,3 +146,27 @@ def test_reconcile_counts_filter(spark, sf001):
     assert r["source_count"] == src.where("is_active = true").count()
     blank = stock.reconcile_counts(spark, sf001, where=" ").first()
     assert blank["source_count"] == src.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_repair_encoding_equals_python(spark, data_root, folder):
+    def repaired(raw):
+        if raw is None:
+            return None
+        try:
+            return bytes(raw).decode("utf-8")
+        except UnicodeDecodeError:
+            return bytes(raw).decode("cp932", errors="replace")
+
+    data_dir = f"{data_root}/{folder}"
+    src = spark.read.parquet(f"{data_dir}/stock_src.parquet").select("jan_code", "name_raw").collect()
+    got = {r["jan_code"]: r["name_text"] for r in stock.repair_encoding(spark, data_dir).collect()}
+    assert got == {r["jan_code"]: repaired(r["name_raw"]) for r in src}
+
+
+def test_cap_rows_keeps_distinct_source_rows(spark, sf001):
+    capped = stock.cap_rows(spark, sf001, cap=500)
+    src = spark.read.parquet(f"{sf001}/stock_src.parquet")
+    assert capped.count() == 500 == capped.select("jan_code").distinct().count()
+    assert capped.exceptAll(src).count() == 0
+    assert stock.cap_rows(spark, sf001).count() == src.count()
