@@ -170,3 +170,19 @@ def test_cap_rows_keeps_distinct_source_rows(spark, sf001):
     assert capped.count() == 500 == capped.select("jan_code").distinct().count()
     assert capped.exceptAll(src).count() == 0
     assert stock.cap_rows(spark, sf001).count() == src.count()
+
+
+def test_rejects_equal_python_rules(spark, sf001):
+    import re
+
+    want = set()
+    for r in spark.read.parquet(f"{sf001}/stock_src.parquet").collect():
+        if r["jan_code"] is None or not re.fullmatch(r"[0-9]{13}", r["jan_code"]):
+            want.add((r["jan_code"], "jan_code", "bad_format"))
+        for col, n in (("item_name", 200), ("maker", 40), ("note", 4000)):
+            if r[col] is not None and len(r[col]) > n:
+                want.add((r["jan_code"], col, "too_long"))
+        if r["price"] is not None and abs(r["price"]) >= 10**10:
+            want.add((r["jan_code"], "price", "too_long"))
+    got = {tuple(r) for r in stock.append_with_rejects(spark, sf001).collect()}
+    assert got == want

@@ -7,10 +7,10 @@ import math
 import duckdb
 import pytest
 
-from parity.plans import catalog, changes, ingest, quality, sheets, statements, stock
+from parity.plans import catalog, changes, ingest, quality, sheets, statements, stock, streams
 from parity.plans.oracles import reference_sql
 
-MODULES = [stock, catalog, changes, statements, ingest, sheets, quality]
+MODULES = [stock, catalog, changes, statements, ingest, sheets, quality, streams]
 TABLES = ["stock_src", "stock_dst", "db_columns", "db_key_columns", "change_events", "pg_log_lines",
           "audit_trail", "trade_csv", "api_pages", "sheet_cells", "translation_cache"]
 
