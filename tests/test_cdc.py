@@ -212,3 +212,15 @@ def test_timeline_equals_python(spark, sf001):
             want.add((connector, rank, *coords, labels.get(r["op"], "UNKNOWN"), r["source_table"], actors[coords]))
     got = {tuple(r) for r in streams.cdc_timeline(spark, sf001).collect()}
     assert got == want
+
+
+def test_routes_equal_python(spark, sf001):
+    actors = {(r["topic"], r["kafka_partition"], r["kafka_offset"]): r["actor"]
+              for r in changes.attribute_actor(spark, sf001).collect()}
+    subscribers = {a for a in actors.values() if a is not None} | {"viewer_a", "viewer_b"}
+    want = set()
+    for coords, actor in actors.items():
+        for s in ([actor] if actor is not None else subscribers):
+            want.add((*coords, s))
+    got = [tuple(r) for r in changes.route_changes(spark, sf001).collect()]
+    assert len(got) == len(want) and set(got) == want

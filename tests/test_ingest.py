@@ -38,7 +38,7 @@ def test_dedupe_keeps_latest_line(spark):
 
 
 def test_json_rows_read_back(spark, sf001):
-    out = ingest.rows_to_json(spark, sf001).limit(50).collect()
+    out = ingest.rows_to_json(spark, sf001).collect()
     typed = {(r["file_name"], r["line_no"]): r for r in ingest.read_typed_csv(spark, sf001).collect()}
     for r in out:
         parsed = json.loads(r["json"])

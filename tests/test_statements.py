@@ -243,3 +243,57 @@ def test_oracle_binds_equal_python_replay(spark, sf001):
     want = sorted((r["scn"], _py_oracle_bind(r["sql_text"], r["sql_bind"])) for r in rows)
     got = sorted((r["scn"], r["bound_sql"]) for r in statements.bind_oracle_parameters(spark, sf001).collect())
     assert got == want
+
+
+def test_audit_monitor_equals_python(spark, sf001):
+    from parity.plans import streams
+
+    rows = spark.read.parquet(f"{sf001}/audit_trail.parquet").collect()
+    kept = {}
+    for r in rows:
+        text = (r["sql_text"] or "").lower()
+        if r["action_name"] in ("SELECT", "INSERT", "UPDATE", "DELETE") and r["owner"] == "SHOP" \
+                and "v$" not in text and "dba_" not in text:
+            ts = r["event_time"].replace(microsecond=0)
+            kept[(ts, r["userhost"], r["username"], r["action_name"], r["sql_text"], r["sql_bind"], r["scn"])] = r
+
+    def order(k):
+        ts, host, user, action, sql, binds, scn = k
+        return (scn, ts, *[(v is not None, v or "") for v in (host, user, action, sql, binds)])
+
+    want = [(i, k[0], k[6], k[1], k[2], k[3], _py_oracle_bind(k[4], k[5]))
+            for i, k in enumerate(sorted(kept, key=order), 1)]
+    got = sorted(tuple(r) for r in streams.audit_sql_monitor(spark, sf001).collect())
+    assert got == want
+
+
+def test_pg_monitor_equals_python(spark, sf001):
+    import datetime as dt
+    import hashlib
+
+    parsed = pglog.parse_log_lines(spark.read.parquet(f"{sf001}/pg_log_lines.parquet"))
+    stmts = pglog.extract_statements(parsed).collect()
+    timed = {(r["file_name"], r["line_no"]): (r["ts_utc"], r["ok"]) for r in statements.parse_log_times(spark, sf001).collect()}
+    groups = {}
+    for r in stmts:
+        ts, ok = timed[(r["file_name"], r["line_no"])]
+        if r["application_name"] != "PostgreSQL JDBC Driver" or not ok:
+            continue
+        key = (r["session_id"], r["pid"], hashlib.md5(r["sql"].encode()).hexdigest(), r["vxid"])
+        groups.setdefault(key, []).append((ts, r["file_name"], r["line_no"], r))
+    want = set()
+    for rows in groups.values():
+        state = None
+        for ts, f, n, r in sorted(rows, key=lambda x: x[:3]):
+            ps = r["ps"]
+            us = (ts - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+            if state is not None and us - state[1] > 1_000_000:
+                state = None
+            if state is None or (state[0] != "BIND" and (ps == "BIND" or not (ps == state[0] and us - state[1] < 100_000))):
+                state = (ps, us)
+                sql = r["sql"]
+                if "pg_" not in sql.lower() and sql.upper().startswith(("SELECT", "INSERT", "UPDATE", "DELETE", "TRUNCATE")):
+                    host = None if r["remote_host"] is None else r["remote_host"].lower()
+                    want.add((f, n, ts, host, r["user_name"], r["session_id"], ps, _py_bind(sql, r["detail"])))
+    got = {tuple(r) for r in statements.pg_sql_monitor_batch(spark, sf001).collect()}
+    assert got == want

@@ -76,3 +76,11 @@ def test_json_log_files_stream_once(spark, scratch):
     assert got.count() == 2
     assert got.where(F.col("_corrupt_record").isNotNull()).count() == 1
     assert {r["file_name"] for r in got.collect()} == {"postgresql-2026-03-05_10-n0.json.json"}
+
+
+def test_registered_monitor_stream_equals_batch(spark, sf001):
+    from parity.plans import streams
+
+    streamed = {tuple(r) for r in streams.pg_sql_monitor(spark, sf001).collect()}
+    batch = {tuple(r) for r in statements.pg_sql_monitor_batch(spark, sf001).collect()}
+    assert streamed == batch
