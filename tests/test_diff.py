@@ -185,3 +185,15 @@ def test_missing_rows_are_source_rows_without_target_key(spark, sf001):
     expected = {r["jan_code"] for r in stock.diff_tables(spark, sf001).collect()
                 if r["status"] == "missing_in_target"}
     assert missing == expected
+
+
+def test_select_compared_job_matches_schema(spark, sf001):
+    import pyarrow.parquet as pq
+
+    src = pq.read_schema(f"{sf001}/stock_src.parquet").names
+    dst = {n.lower() for n in pq.read_schema(f"{sf001}/stock_dst.parquet").names}
+    ignored = {"note", "attrs"}
+    others = [c for c in src if c != "jan_code" and c.lower() not in ignored and c.lower() in dst]
+    want = [(1, "jan_code", True)] + [(i, c, False) for i, c in enumerate(others, start=2)]
+    got = [tuple(r) for r in stock.select_compared(spark, sf001).orderBy("position").collect()]
+    assert got == want
