@@ -24,7 +24,7 @@ ALL_TOPICS = r".*"
 ORACLE_STOCK_TOPIC = r"ora\.SHOP\.STOCK_ITEM"
 # Layout version of checkpoints and landed tables: a change that a stored checkpoint
 # cannot resume from gets a new version, so it starts fresh instead of failing.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
 def _home(spark: SparkSession, data_dir: str, job: str) -> str:

@@ -4,26 +4,23 @@ An audit table is read through a plain (JDBC or Parquet) source, so it is polled
 each poll reads rows with ``scn >= mark`` (the filter reaches the source), keeps
 the audited DML, removes repeats, drops rows already delivered at the mark's SCN,
 and writes the new rows to a folder named by the poll's starting mark. The mark is
-stored after the write. A poll replayed after a crash starts from the same mark
+appended to a small mark table after the write; all state lives in Spark tables, so
+the folder may be on any file system Spark reads. A poll replayed after a crash starts from the same mark
 and replaces its own folder, so rows are neither lost nor delivered twice, and
 late rows of an already seen second are still picked up.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import audit
-from parity.workspace import local_path
-
-MARK_FILE = "mark.json"
 
 
 @dataclass
@@ -34,33 +31,31 @@ class AuditPoller:
     root: str
     interval_seconds: float = 5.0
 
-    @property
-    def _mark_path(self) -> str:
-        return os.path.join(local_path(self.root), MARK_FILE)
-
     def load_mark(self) -> int | None:
-        if not os.path.exists(self._mark_path):
+        """The stored high-water mark: the greatest SCN appended to the mark table."""
+        try:
+            top = self.spark.read.parquet(f"{self.root}/marks").agg(F.max("scn")).first()[0]
+        except AnalysisException:
             return None
-        with open(self._mark_path) as f:
-            return json.load(f)["scn"]
+        return None if top is None else int(top)
 
     def _store_mark(self, scn: int) -> None:
-        os.makedirs(os.path.dirname(self._mark_path), exist_ok=True)
-        tmp = self._mark_path + ".tmp"
-        with open(tmp, "w") as f:
-            json.dump({"scn": scn}, f)
-        os.replace(tmp, self._mark_path)
+        # Marks are appended, never replaced, so a crash cannot lose the stored one.
+        self.spark.createDataFrame([(scn,)], "scn bigint").write.mode("append").parquet(f"{self.root}/marks")
+
+    @staticmethod
+    def _poll_name(mark: int | None) -> str:
+        return "start" if mark is None else f"p{mark}"
 
     def delivered(self, exclude: str | None = None) -> DataFrame | None:
-        """Rows delivered by earlier polls (all folders but ``exclude``)."""
-        path = os.path.join(self.root, "rows")
-        local = local_path(path)
-        if not os.path.isdir(local):
-            return None
-        folders = [os.path.join(path, n) for n in sorted(os.listdir(local)) if n.startswith("poll=") and n != exclude]
-        if not folders:
+        """Rows delivered by earlier polls (all poll folders but ``exclude``)."""
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/rows")
+        except AnalysisException:
             return None
-        return self.spark.read.parquet(*folders)
+        if exclude is not None:
+            rows = rows.where(F.col("poll") != F.lit(exclude))
+        return rows.drop("poll")
 
     def poll(self) -> int:
         """One poll; returns the number of new rows delivered."""
@@ -69,18 +64,17 @@ class AuditPoller:
         if mark is not None:
             src = src.where(F.col("scn") >= F.lit(mark))
         rows = audit.distinct_audit_rows(audit.filter_audit_rows(src, self.owners))
-        name = f"poll={mark if mark is not None else 'start'}"
+        name = self._poll_name(mark)
         seen = self.delivered(exclude=name)
         if mark is not None and seen is not None:
             at_mark = seen.where(F.col("scn") == F.lit(mark))
             cond = [rows[c].eqNullSafe(at_mark[c]) for c in audit.DISTINCT_FIELDS]
             rows = rows.join(at_mark, cond, "left_anti")
-        folder = os.path.join(self.root, "rows", name)
+        folder = f"{self.root}/rows/poll={name}"
         rows.write.mode("overwrite").parquet(folder)
-        written = self.spark.read.parquet(folder)
-        stats = written.agg(F.count(F.lit(1)).alias("n"), F.max("scn").alias("top")).collect()[0]
+        stats = self.spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("n"), F.max("scn").alias("top")).first()
         if stats["n"]:
-            self._store_mark(max(int(stats["top"]), mark if mark is not None else int(stats["top"])))
+            self._store_mark(int(stats["top"]) if mark is None else max(int(stats["top"]), mark))
         return int(stats["n"])
 
     def run(self, max_polls: int | None = None, stop_when_idle: bool = True) -> None:

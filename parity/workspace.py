@@ -47,20 +47,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), _OUTPUT_SUBDIR, *parts)
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI or plain path as a path for Python file functions.
-
-    Small state files (such as a poller's mark) are written with Python, so their
-    folder must be mounted on the machine that runs the Spark driver."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        raise ValueError(f"{path!r} is not a mounted path; small state files need a mounted folder")
-    return path
-
-
 def data_tag(data_dir: str) -> str:
     """A short stable name for a data folder, so jobs over different folders keep their
     outputs apart and a rerun over the same folder replaces its own outputs."""
