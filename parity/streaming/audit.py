@@ -41,7 +41,8 @@ class AuditPoller:
 
     def _store_mark(self, scn: int) -> None:
         # Marks are appended, never replaced, so a crash cannot lose the stored one.
-        self.spark.createDataFrame([(scn,)], "scn bigint").write.mode("append").parquet(f"{self.root}/marks")
+        mark = self.spark.range(1).select(F.lit(scn).cast("bigint").alias("scn"))
+        mark.write.mode("append").parquet(f"{self.root}/marks")
 
     @staticmethod
     def _poll_name(mark: int | None) -> str:
