@@ -9,6 +9,7 @@ whole text at once.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -22,10 +23,12 @@ from pyspark.sql import SparkSession
 #: White space (any kind) before a space: there a space may belong to the white space before it.
 _SPACES = "[\\s\\x0b\\x1c-\\x1f\u0085   -     　] "
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
+#: A word of plain letters, which no tokenizer cuts further before it merges characters.
+_PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Pieces remembered by one Python worker; only speed depends on it.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 900_000
 #: Bytes of text encoded in one go.
-_CHUNK_BYTES = 24 << 20
+_CHUNK_BYTES = 16 << 20
 
 _encoders: dict[str, "TextEncoder"] = {}
 
@@ -38,6 +41,12 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Words of plain letters skip normalizing and splitting, which cost as much as merging.
+        spec = json.loads(tokenizer_json)
+        bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self._plain = Tokenizer.from_str(json.dumps({**spec, "normalizer": None, "pre_tokenizer": bytes_only}))
+        ids = {t: self._tokenizer.encode(t, add_special_tokens=False).ids for t in ("A", "a", " a")}
+        self._lowers, self._drops_space = ids["A"] == ids["a"], ids[" a"] == ids["a"]
         self._known: dict[str, bytes] = {}
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
@@ -86,13 +95,13 @@ class TextEncoder:
 
     def _ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         known = self._known
-        found = [known.get(p) for p in pieces]
+        found = list(map(known.get, pieces))
         missing = [k for k, ids in enumerate(found) if ids is None]
         # A stop or comma after a letter and all from a line break on are encoded on their
         # own, so that a word is encoded once whatever follows it.
-        parts = {k: _parts(pieces[k]) for k in missing}
-        self._learn([p for p in dict.fromkeys(p for ps in parts.values() for p in ps) if p not in known])
-        for k, ps in parts.items():
+        parts = [_parts(pieces[k]) for k in missing]
+        self._learn([p for p in dict.fromkeys(p for ps in parts for p in ps) if p not in known])
+        for k, ps in zip(missing, parts):
             found[k] = known[ps[0]] if len(ps) == 1 else b"".join([known[p] for p in ps])
         if len(known) > _REMEMBERED:
             known.clear()
@@ -101,9 +110,17 @@ class TextEncoder:
         return np.frombuffer(b"".join(found), "<u4"), starts
 
     def _learn(self, pieces: list[str]) -> None:
+        plain = [p for p in pieces if _PLAIN.fullmatch(p)]
+        words = [p.lower() for p in plain] if self._lowers else plain
+        words = [p.lstrip(" ") for p in words] if self._drops_space else words
+        self._run(self._plain, list(dict.fromkeys(w for w in words if w not in self._known)))
+        self._known.update(zip(plain, map(self._known.__getitem__, words)))
+        self._run(self._tokenizer, [p for p in pieces if p not in self._known])
+
+    def _run(self, tokenizer, pieces: list[str]) -> None:
         for a in range(0, len(pieces), 50_000):
             part = pieces[a : a + 50_000]
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             data = np.array(encoding.ids, "<u4").tobytes()
             ends = np.cumsum(4 * np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part))).tolist()
             self._known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
@@ -145,10 +162,11 @@ def worker_encoder(shipped: Broadcast) -> TextEncoder:
     return _encoders[key]
 
 
-def in_chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about 24 MB of text each; a longer text has a slice of its own."""
+def in_chunks(batch: pa.RecordBatch, column: str, size: int = _CHUNK_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``size`` bytes of text and at most about ``rows`` rows
+    each; a longer text is never cut."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    groups = np.cumsum(sizes) // _CHUNK_BYTES
+    groups = np.maximum(np.cumsum(sizes) // size * len(sizes), 0) + np.arange(len(sizes)) // rows
     cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:

@@ -41,6 +41,7 @@ def line_bitmaps(
     )
     # A hash that a third of all documents hold spans many ranges, as the document is part of the order.
     order = ["hash", "hash2", "doc_id", "position"]
+    lines = saved(lines, "line-hashes")  # the ranges are drawn from a sample, a second reading
     lines = saved(lines.repartitionByRange(*order).sortWithinPartitions(*order), "line-order")
     keeper = F.min("doc_id") if keep == "first" else F.max("doc_id")
     shared = lines.groupBy("hash", "hash2").agg(keeper.alias("keeper"), F.count_distinct("doc_id").alias("n")).where(F.col("n") >= min_docs)

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parity.llm.language import fit_languages, predict_languages
 from parity.llm.lines import drop_shared_lines
 from parity.llm.mixing import mix_sources
 from parity.llm.packing import pack_documents
+from parity.llm.shingles import similar_documents
 from parity.llm.token_files import read_token_files, token_folder, write_token_files
 from parity.tables import read_table
 
@@ -45,3 +47,17 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     mixed = mix_sources(docs, weights=[5, 2, 1], budget=1.5, most=2)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_languages(docs.where(~held_out))
+    predicted = predict_languages(docs.select("doc_id", "text"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    return similar_documents(read_table(spark, data_dir, "documents"), words=3, percent=90)
