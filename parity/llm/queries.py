@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from parity.llm.language import fit_languages, predict_languages
 from parity.llm.lines import drop_shared_lines
 from parity.llm.mixing import mix_sources
+from parity.llm.near_vectors import near_vectors, valid_vector
 from parity.llm.packing import pack_documents
+from parity.llm.saved import saved
 from parity.llm.shingles import similar_documents
 from parity.llm.token_files import read_token_files, token_folder, write_token_files
+from parity.llm.top_k import top_k
 from parity.tables import read_table
 
 
@@ -61,3 +64,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return similar_documents(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of 0.98 or more."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest score, all in integers."""
+    rows = read_table(spark, data_dir, "embeddings").where(valid_vector("embedding") | F.forall("embedding", lambda x: x == 0))
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = saved(rows.select("vec_id", whole.alias("vector")), "whole-vectors")
+    return top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)

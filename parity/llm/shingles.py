@@ -154,7 +154,7 @@ def _grid(n: int) -> int:
     return (n // _SMALL).bit_length() - 1
 
 
-def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The runs of rows with the same first column, which the rows are sorted by."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -174,7 +174,7 @@ def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links between documents with an equal fragment whose other fragments may overlap enough."""
     forest = Forest()
-    for table in _by_key(batches):
+    for table in by_key(batches):
         node, n = table["node"].to_numpy(), table["n"].to_numpy()
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").reshape(-1, _PARTS).astype(np.int32)
 
@@ -199,7 +199,7 @@ def _linked(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iter
                 mine = pa.array([a == b for a, b in zip(keys, chunk["key"].to_pylist())])  # not a namesake's text
                 yield pa.RecordBatch.from_arrays([chunk["root"], chunk["node"], pa.array(sets, pa.large_binary())], names=["root", "node", "set"]).filter(mine)
 
-    for table in _by_key(read(batches)):
+    for table in by_key(read(batches)):
         node, first = np.unique(table["node"].to_numpy(), return_index=True)
         sets = table["set"].take(pa.array(first)).to_pylist()
         group = linked_sets([np.frombuffer(x, np.uint64) for x in sets], percent)
