@@ -26,7 +26,7 @@ _BOUNDARY = re.compile(r"(?<=\S)(?= )")
 #: A word of plain letters, which no tokenizer cuts further before it merges characters.
 _PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Pieces remembered by one Python worker; only speed depends on it.
-_REMEMBERED = 900_000
+_REMEMBERED = 1_200_000
 #: Bytes of text encoded in one go.
 _CHUNK_BYTES = 16 << 20
 
@@ -99,23 +99,31 @@ class TextEncoder:
         missing = [k for k, ids in enumerate(found) if ids is None]
         # A stop or comma after a letter and all from a line break on are encoded on their
         # own, so that a word is encoded once whatever follows it.
-        parts = [_parts(pieces[k]) for k in missing]
-        self._learn([p for p in dict.fromkeys(p for ps in parts for p in ps) if p not in known])
-        for k, ps in zip(missing, parts):
-            found[k] = known[ps[0]] if len(ps) == 1 else b"".join([known[p] for p in ps])
+        plain, parts = [], {}
+        for k in missing:
+            if _PLAIN.fullmatch(pieces[k]):
+                plain.append(pieces[k])
+            else:
+                parts[k] = _parts(pieces[k])
+        self._learn(plain, {p for ps in parts.values() for p in ps if p not in known})
+        for k in missing:
+            found[k] = b"".join([known[p] for p in parts[k]]) if k in parts else known[pieces[k]]
         if len(known) > _REMEMBERED:
             known.clear()
         starts = np.zeros(len(found) + 1, np.int64)
         np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4, out=starts[1:])
         return np.frombuffer(b"".join(found), "<u4"), starts
 
-    def _learn(self, pieces: list[str]) -> None:
-        plain = [p for p in pieces if _PLAIN.fullmatch(p)]
+    def _learn(self, plain: list[str], others: set[str]) -> None:
+        """Remember pieces that are new: words of plain letters, and others (which may be such)."""
+        more = set(filter(_PLAIN.fullmatch, others))
+        plain = plain + list(more.difference(plain))
         words = [p.lower() for p in plain] if self._lowers else plain
         words = [p.lstrip(" ") for p in words] if self._drops_space else words
-        self._run(self._plain, list(dict.fromkeys(w for w in words if w not in self._known)))
-        self._known.update(zip(plain, map(self._known.__getitem__, words)))
-        self._run(self._tokenizer, [p for p in pieces if p not in self._known])
+        self._run(self._plain, list({w for w in words if w not in self._known}))
+        if words is not plain:
+            self._known.update(zip(plain, map(self._known.__getitem__, words)))
+        self._run(self._tokenizer, list(others - more))
 
     def _run(self, tokenizer, pieces: list[str]) -> None:
         for a in range(0, len(pieces), 50_000):
