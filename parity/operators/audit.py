@@ -103,7 +103,7 @@ def bind_literal(value: Column) -> Column:
     return let(value, body)
 
 
-_ORA_TOKENS = r"('(?:[^']|'')*'|:[A-Za-z][A-Za-z0-9_]*|:[0-9]+|[^':]+|:|')"
+_ORA_TOKENS = r"('[^']*+(?:''[^']*+)*+'|:[A-Za-z][A-Za-z0-9_]*|:[0-9]+|[^':]+|:|')"
 
 
 def bind_oracle(sql: Column, binds: Column) -> Column:

@@ -70,7 +70,6 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     op = F.try_variant_get(env, "$.op", "variant")
     good = (
         v.isNotNull()
-        & F.ltrim(F.col("msg_value")).startswith("{")
         & op.isNotNull()
         & (F.schema_of_variant(op) == "STRING")
     )
@@ -324,7 +323,7 @@ def _row_key(decoded: DataFrame, key_field: str) -> Column:
     def key_of(image: str) -> Column:
         return plain_value_text(_field_ignoring_case(F.col(image), key_field))
 
-    return F.coalesce(key_of("after_v"), key_of("before_v")).cast("decimal(38,0)").cast("bigint")
+    return F.coalesce(key_of("after_v"), key_of("before_v")).try_cast("decimal(38,0)").try_cast("bigint")
 
 
 def compare_changes(
@@ -389,22 +388,19 @@ def compare_changes(
     return pairs.select("row_key", "ordinal", F.inline(rows))
 
 
-MAX_BROADCAST_SUBSCRIBERS = 100_000
+# Subscribers in one list; records without an actor meet whole lists, not single names.
+_SUBSCRIBERS_PER_LIST = 10_000
 
 
 def route_changes(with_actor: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Deliver each record to the subscriber named as its actor, or to every subscriber
-    when it has none. ``subscribers`` has one column ``subscriber``; its size is checked
-    before it is shipped to every task as a literal list."""
+    when it has none. ``subscribers`` has one column ``subscriber``, of any length."""
     names = subscribers.where(F.col("subscriber").isNotNull()).distinct()
-    n = names.count()
-    if n > MAX_BROADCAST_SUBSCRIBERS:
-        raise ValueError(f"{n} subscribers are too many to fan out actorless records to each")
-    everyone = F.array(*[F.lit(r["subscriber"]) for r in names.collect()]).cast("array<string>")
-    targets = F.when(F.col("actor").isNull(), everyone).otherwise(
-        F.filter(F.array(F.col("actor")), lambda a: F.array_contains(everyone, a))
-    )
-    return with_actor.select(*COORDS, F.explode(targets).alias("subscriber"))
+    n_lists = names.count() // _SUBSCRIBERS_PER_LIST + 1
+    named = with_actor.join(names, F.col("actor") == F.col("subscriber")).select(*COORDS, "subscriber")
+    lists = names.groupBy(F.pmod(F.hash("subscriber"), F.lit(n_lists)).alias("_list")).agg(F.collect_list("subscriber").alias("_names"))
+    unnamed = with_actor.where(F.col("actor").isNull()).select(*COORDS, F.explode(F.sequence(F.lit(0), F.lit(n_lists - 1))).alias("_list"))
+    return named.unionByName(unnamed.join(lists, "_list").select(*COORDS, F.explode("_names").alias("subscriber")))
 
 
 def latest_events(decoded: DataFrame, by: Sequence[str], order: Sequence[Column], n: int = 100) -> DataFrame:

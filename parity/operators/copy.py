@@ -57,7 +57,7 @@ def max_length(column: str, n: int) -> Rule:
 
 def matches(column: str, pattern: str) -> Rule:
     c = F.col(column)
-    return Rule(column, REASON_BAD_FORMAT, c.isNotNull() & c.rlike(pattern))
+    return Rule(column, REASON_BAD_FORMAT, c.isNotNull() & c.rlike(f"\\A(?:{pattern})\\z"))
 
 
 def max_integer_digits(column: str, n: int) -> Rule:

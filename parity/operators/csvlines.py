@@ -26,7 +26,8 @@ COLUMNS = [
 BIGINT_COLUMNS = {"order_id", "unit_sold"}
 DOUBLE_COLUMNS = {"unit_price", "unit_cost", "total_revenue", "total_cost", "total_profit"}
 
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A field with the comma before it; the first field gets one for this.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 _PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
@@ -38,13 +39,13 @@ def split_fields(line: Column) -> Column:
         inner = F.substring(f, F.lit(2), F.length(f) - 2)
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)
 
 
 def _number(text: Column, kind: str) -> Column:
     plain = text.rlike(_PLAIN_NUMBER)
     if kind == "bigint":
-        value = F.coalesce(text.try_cast("decimal(38,10)").cast("bigint"), F.lit(0).cast("bigint"))
+        value = F.coalesce(text.try_cast("decimal(38,10)").try_cast("bigint"), F.lit(0).cast("bigint"))
         return F.when(plain, value).otherwise(F.lit(0).cast("bigint"))
     return F.when(plain, text.try_cast("double")).otherwise(F.lit(0.0))
 

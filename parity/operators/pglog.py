@@ -43,7 +43,7 @@ ERROR_SEVERITIES = ["ERROR", "FATAL", "PANIC"]
 
 
 def is_json_object(line: Column) -> Column:
-    return F.try_parse_json(line).isNotNull() & F.ltrim(line).startswith("{")
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT"), F.lit(False))
 
 
 def log_files(lines: DataFrame, pattern: str = LOG_FILE_PATTERN) -> DataFrame:
@@ -121,9 +121,9 @@ def filter_basic(parsed: DataFrame) -> DataFrame:
 
 
 # Detail items: $n = NULL or $n = 'text' where '' stands for a quote.
-_DETAIL_ITEM = r"\$([0-9]+) = (NULL|'(?:[^']|'')*')"
+_DETAIL_ITEM = r"\$([0-9]+) = (NULL|'[^']*+(?:''[^']*+)*+')"
 # SQL tokens: quoted literals, $n placeholders, and everything else.
-_PG_TOKENS = r"('(?:[^']|'')*'|\$[0-9]+|[^'$]+|\$|')"
+_PG_TOKENS = r"('[^']*+(?:''[^']*+)*+'|\$[0-9]+|[^'$]+|\$|')"
 
 
 def bind_pg(sql: Column, detail: Column) -> Column:

@@ -52,7 +52,7 @@ def distinct_columns(columns: DataFrame) -> DataFrame:
 
 
 def distinct_key_columns(keys: DataFrame) -> DataFrame:
-    return keys.dropDuplicates(["db_side", "table_name", "constraint_name", "position"])
+    return keys.dropDuplicates(["db_side", "table_name", "constraint_type", "constraint_name", "position"])
 
 
 def map_types(columns: DataFrame) -> DataFrame:

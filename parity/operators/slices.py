@@ -111,7 +111,7 @@ def key_range_profile(df: DataFrame, column: str, n: int) -> DataFrame:
     lo, hi = int(stats["lo"]), int(stats["hi"])
     w = max(1, (hi - lo + 1) // n)
     bucket = F.when(c.isNull(), F.lit(None)).otherwise(
-        F.least(F.lit(n).cast("bigint"), F.floor((c - F.lit(lo)) / F.lit(w)).cast("bigint") + 1)
+        F.least(F.lit(n).cast("bigint"), F.call_function("div", c - F.lit(lo), F.lit(w)) + 1)
     )
     counts = df.groupBy(bucket.cast("int").alias("range_no")).agg(F.count(F.lit(1)).alias("rows"))
     bounded = ranges.join(counts, "range_no", "left").select(

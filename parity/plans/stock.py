@@ -147,11 +147,6 @@ def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.select(KEY, repair_text(F.col("name_raw")).alias("name_text"))
 
 
-def cap_rows(spark: SparkSession, data_dir: str, cap: int = 500_000) -> DataFrame:
-    """At most ``cap`` rows of the table, in no set order (the limit is the feature)."""
-    return read_table(spark, data_dir, "stock_src").limit(cap)
-
-
 def scan_balanced(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return slices.balanced_slices(read_table(spark, data_dir, "stock_src"), KEY, n)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parity.operators import cdc, pglog
 from parity.plans.changes import STAND_IN_VIEWERS, subscribers_of
@@ -16,7 +17,7 @@ from parity.streaming import logs as log_streams
 from parity.streaming.audit import AuditPoller
 from parity.streaming.landing import read_landed
 from parity.streaming.sources import CHANGE_RECORD_SCHEMA, parquet_stream
-from parity.tables import read_table
+from parity.tables import is_folder, read_table, table_path
 from parity.workspace import job_path
 
 CHANGE_TOPICS = r"ora\..*|pg\.shop\..*"
@@ -24,16 +25,24 @@ ALL_TOPICS = r".*"
 ORACLE_STOCK_TOPIC = r"ora\.SHOP\.STOCK_ITEM"
 # Layout version of checkpoints and landed tables: a change that a stored checkpoint
 # cannot resume from gets a new version, so it starts fresh instead of failing.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
 
 
 def _home(spark: SparkSession, data_dir: str, job: str) -> str:
     return job_path(spark, data_dir, "streams", STREAM_LAYOUT, job)
 
 
+def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A table as a stream, whether it is one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return parquet_stream(spark, path, schema)
+    return parquet_stream(spark, data_dir, schema, f"{name}.parquet")
+
+
 def _landed_changes(spark: SparkSession, data_dir: str, job: str, pattern: str) -> DataFrame:
     home = _home(spark, data_dir, job)
-    stream = parquet_stream(spark, data_dir, CHANGE_RECORD_SCHEMA, "change_events.parquet")
+    stream = _table_stream(spark, data_dir, "change_events", CHANGE_RECORD_SCHEMA)
     change_streams.land_change_records(stream, pattern, f"{home}/landed", f"{home}/checkpoint")
     return change_streams.landed_records(spark, f"{home}/landed")
 
@@ -73,7 +82,7 @@ def cdc_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, data_dir, log_streams.LOG_LINE_SCHEMA, "pg_log_lines.parquet")
+    return _table_stream(spark, data_dir, "pg_log_lines", log_streams.LOG_LINE_SCHEMA)
 
 
 def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:

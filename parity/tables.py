@@ -6,11 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parity.shipping import ship_package
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; filters and projections push into the scan."""
+    """Read ``<data_dir>/<name>.parquet``; filters and projections push into the scan.
+    Jobs start here, so this also makes their Python functions known to the workers."""
+    ship_package(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system that Spark reads, is a folder."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()

@@ -164,14 +164,6 @@ def test_repair_encoding_equals_python(spark, data_root, folder):
     assert got == {r["jan_code"]: repaired(r["name_raw"]) for r in src}
 
 
-def test_cap_rows_keeps_distinct_source_rows(spark, sf001):
-    capped = stock.cap_rows(spark, sf001, cap=500)
-    src = spark.read.parquet(f"{sf001}/stock_src.parquet")
-    assert capped.count() == 500 == capped.select("jan_code").distinct().count()
-    assert capped.exceptAll(src).count() == 0
-    assert stock.cap_rows(spark, sf001).count() == src.count()
-
-
 def test_rejects_equal_python_rules(spark, sf001):
     import re
 
