@@ -57,12 +57,14 @@ class TextEncoder:
         if not len(texts):
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
         pieces = pc.split_pattern(texts, " ")
-        odd = np.flatnonzero(pc.match_substring_regex(texts, _SPACES).to_numpy(zero_copy_only=False))
+        # A tokenizer that drops white space can be cut at any space.
+        odd = [] if self._drops_space else np.flatnonzero(pc.match_substring_regex(texts, _SPACES).to_numpy(zero_copy_only=False))
         bounds = np.asarray(pieces.offsets).astype(np.int64)
-        words = pieces.flatten().dictionary_encode()
+        flat = pieces.flatten()
+        words = flat.dictionary_encode()
         codes = np.asarray(words.indices).copy()
         # The first piece of a text has no space before it; all others have one.
-        first = pieces.flatten().take(pa.array(bounds[:-1])).dictionary_encode()
+        first = flat.take(pa.array(bounds[:-1])).dictionary_encode()
         table = [" " + w for w in words.dictionary.to_pylist()]
         codes[bounds[:-1]] = np.asarray(first.indices) + len(table)
         table += first.dictionary.to_pylist()
