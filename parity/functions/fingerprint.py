@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from parity.functions.text import shortest_float_text, timestamp_text, trim_ws
 
-RFC3339_SECONDS = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 NULL_KEY_PART = "\\N"
 
 
@@ -26,7 +25,8 @@ def fingerprint_text(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         text = trim_ws(c)
     elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        text = timestamp_text(c, data_type, RFC3339_SECONDS)
+        seconds = F.substring_index(timestamp_text(c, data_type), ".", 1)
+        text = F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), F.lit("Z"))
     elif isinstance(data_type, T.BinaryType):
         text = F.lower(F.hex(c))
     elif isinstance(data_type, (T.FloatType, T.DoubleType)):

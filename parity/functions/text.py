@@ -13,8 +13,6 @@ from pyspark.sql import types as T
 # Unicode white space at either end of a string, tabs and ideographic space included.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-MICROS_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def trim_ws(c: Column) -> Column:
     """Trim all Unicode white space at both ends (Spark's ``trim`` only drops spaces)."""
@@ -32,7 +30,7 @@ def micros_to_utc_ntz(micros: Column) -> Column:
 
 def ntz_to_micros(c: Column) -> Column:
     """Microseconds since the epoch of a zone-less time read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), c)
+    return F.unix_micros(F.concat(c.cast("string"), F.lit("+00:00")).cast("timestamp"))
 
 
 def utc_wall_clock(c: Column, data_type: T.DataType) -> Column:
@@ -45,9 +43,19 @@ def utc_wall_clock(c: Column, data_type: T.DataType) -> Column:
     return c
 
 
-def timestamp_text(c: Column, data_type: T.DataType, pattern: str) -> Column:
-    """Print a time column with ``pattern``; instants print in UTC."""
-    return F.date_format(utc_wall_clock(c, data_type), pattern)
+def timestamp_text(c: Column, data_type: T.DataType) -> Column:
+    """A time as ``yyyy-MM-dd HH:mm:ss.ffffff``; instants print in UTC.
+
+    ``date_format`` would read a zone-less time in the session's zone, which may skip that
+    hour; the cast to text does not."""
+    text = utc_wall_clock(c, data_type).cast("string")
+    fraction = F.rpad(F.regexp_extract(text, r"\.([0-9]+)$", 1), 6, "0")
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)
+
+
+def cut_to_second(c: Column) -> Column:
+    """A zone-less time without its fraction of a second."""
+    return F.substring_index(c.cast("string"), ".", 1).cast("timestamp_ntz")
 
 
 def shortest_float_text(c: Column) -> Column:
@@ -94,7 +102,7 @@ def value_text(c: Column, data_type: T.DataType, *, trim_strings: bool = False)
     if isinstance(data_type, T.StringType):
         return trim_ws(c) if trim_strings else c
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return timestamp_text(c, data_type, MICROS_PATTERN)
+        return timestamp_text(c, data_type)
     if isinstance(data_type, T.BinaryType):
         return F.lower(F.hex(c))
     if isinstance(data_type, (T.FloatType, T.DoubleType)):

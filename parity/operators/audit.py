@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.exprs import let
+from parity.functions.text import cut_to_second
 
 DML_ACTIONS = ["SELECT", "INSERT", "UPDATE", "DELETE"]
 DISTINCT_FIELDS = ["ts", "userhost", "username", "action_name", "sql_text", "sql_bind", "scn"]
@@ -36,7 +37,7 @@ def filter_audit_rows(audit: DataFrame, owners: Sequence[str]) -> DataFrame:
 def distinct_audit_rows(audit: DataFrame) -> DataFrame:
     """One row per distinct (time cut to the second, host, user, action, text, binds, scn)."""
     return audit.select(
-        F.date_trunc("second", F.col("event_time")).cast("timestamp_ntz").alias("ts"),
+        cut_to_second(F.col("event_time").cast("timestamp_ntz")).alias("ts"),
         "scn", "userhost", "username", "action_name", "sql_text", "sql_bind",
     ).dropDuplicates(DISTINCT_FIELDS)
 

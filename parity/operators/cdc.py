@@ -14,9 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parity.functions.exprs import let
-from parity.functions.text import micros_to_utc_ntz
+from parity.functions.text import micros_to_utc_ntz, timestamp_text
 from parity.operators.ranking import rank_in_group, top_k_per_group
 
 COORDS = ["topic", "kafka_partition", "kafka_offset"]
@@ -79,7 +80,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
 
 
 def decoded_records(events: DataFrame) -> DataFrame:
-    """Decodable records with op, connector, source_table, ts_ms and typed images
+    """Decodable records with op, connector, source_table, ts_ms, source_ts_ms and typed images
     ``before_v`` / ``after_v`` (``map<string, variant>``)."""
     parsed = parse_envelopes(distinct_records(events)).where(F.col("_env").isNotNull())
     env = F.col("_env")
@@ -92,6 +93,7 @@ def decoded_records(events: DataFrame) -> DataFrame:
             F.try_variant_get(env, "$.source.table", "string"),
         ).alias("source_table"),
         F.try_variant_get(env, "$.ts_ms", "bigint").alias("ts_ms"),
+        F.try_variant_get(env, "$.source.ts_ms", "bigint").alias("source_ts_ms"),
         F.try_variant_get(env, "$.before", _IMAGE_TYPE).alias("before_v"),
         F.try_variant_get(env, "$.after", _IMAGE_TYPE).alias("after_v"),
     )
@@ -158,11 +160,7 @@ def _time_name(k: Column) -> Column:
 def micros_local_text(micros: Column, offset_hours: int) -> Column:
     """Epoch microseconds as ``yyyy-MM-dd HH:mm:ss.SSS.uuu`` at a fixed UTC offset."""
     local = micros_to_utc_ntz(micros + F.lit(offset_hours * 3_600_000_000))
-    return F.concat(
-        F.date_format(local, "yyyy-MM-dd HH:mm:ss.SSS"),
-        F.lit("."),
-        F.lpad(F.pmod(micros, F.lit(1000)).cast("string"), 3, "0"),
-    )
+    return F.regexp_replace(timestamp_text(local, T.TimestampNTZType()), "([0-9]{3})$", ".$1")
 
 
 def decode_cdc_times(decoded: DataFrame, offset_hours: int = 7) -> DataFrame:
@@ -319,6 +317,11 @@ def decode_cdc_decimals(decoded: DataFrame, result_type: str = "decimal(38,2)")
     )
 
 
+def image_key(image: Column, key_field: str) -> Column:
+    """The integer key in an image, NULL where it has none."""
+    return plain_value_text(_field_ignoring_case(image, key_field)).try_cast("decimal(38,0)").try_cast("bigint")
+
+
 def _row_key(decoded: DataFrame, key_field: str) -> Column:
     def key_of(image: str) -> Column:
         return plain_value_text(_field_ignoring_case(F.col(image), key_field))
@@ -421,8 +424,9 @@ def apply_changes(
 
     ``changes`` has ``key``, ``order``, ``op`` and ``row`` (the after image as columns of a
     struct). Per key the change with the greatest ``order`` wins: upserts write ``row``,
-    deletes remove the key, other ops are skipped. The snapshot keeps the applied
-    ``order`` per key (``_applied``) so a replayed change, at or before it, is ignored.
+    deletes mark the key ``_deleted``, other ops are skipped. The snapshot keeps the applied
+    ``order`` of every key, deleted ones included (``_applied``), so a replayed change, at
+    or before it, is ignored and revives nothing. :func:`live_rows` gives the table itself.
     """
     relevant = changes.where(F.col("op").isin(*upsert_ops, *delete_ops))
     last = relevant.groupBy(key).agg(F.max_by(F.struct(order, "op", "row"), F.col(order)).alias("_last"))
@@ -437,5 +441,11 @@ def apply_changes(
         joined = last.join(target.select(key, F.col("_applied").alias("_old")), key, "left")
         newer = joined.where(F.col("_old").isNull() | (F.col("_applied") > F.col("_old"))).drop("_old")
         kept = t.join(newer.select(key), key, "left_anti")
-    upserts = newer.where(F.col("_op").isin(*upsert_ops)).select(key, "_applied", "row")
-    return upserts if kept is None else kept.unionByName(upserts)
+    deleted = F.col("_op").isin(*delete_ops)
+    applied = newer.select(key, "_applied", deleted.alias("_deleted"), F.when(~deleted, F.col("row")).alias("row"))
+    return applied if kept is None else kept.unionByName(applied)
+
+
+def live_rows(snapshot: DataFrame) -> DataFrame:
+    """The rows of a snapshot of :func:`apply_changes`, without its deleted keys."""
+    return snapshot.where(~F.col("_deleted")).select("row.*")

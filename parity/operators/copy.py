@@ -8,6 +8,7 @@ target or in the rejects table, whatever the batch size.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -15,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
 
 REASON_TOO_LONG = "too_long"
 REASON_BAD_FORMAT = "bad_format"
@@ -181,6 +183,7 @@ def copy_tables(
             results.append((m.source_table, m.target_table, counts["source_rows"],
                             counts["copied_rows"], counts["rejected_rows"], status))
         except Exception:  # a failed table is reported and the next one is copied
+            log.exception("copying %s to %s failed", m.source_table, m.target_table)
             results.append((m.source_table, m.target_table, None, None, None, "failed"))
     return spark.createDataFrame(
         results,

@@ -93,13 +93,27 @@ class KeyedPairs:
     dst_types: dict[str, T.DataType]
 
 
+_LONGEST_PLAIN = 64
+
+
+def _digest_of_long(c: Column, data_type: T.DataType) -> Column:
+    """A trimmed text or a binary that is equal to another exactly when the originals are, with
+    long values as SHA-256 digests (which are longer than any value left as it is)."""
+    value = trim_ws(c) if isinstance(data_type, T.StringType) else c
+    digest = F.concat(F.lit("sha256:"), F.sha2(value.cast("binary"), 256)).cast(data_type)
+    return F.when(F.length(value) > _LONGEST_PLAIN, digest).otherwise(value)
+
+
 def pair_by_key(
     src: DataFrame,
     dst: DataFrame,
     keys: Sequence[str],
     compare: Sequence[str] | None = None,
     ignore: Sequence[str] = (),
+    keep_values: bool = True,
 ) -> KeyedPairs:
+    """Both sides grouped by key. Without ``keep_values``, long texts and binaries are
+    replaced by digests, which is enough to tell whether they are equal."""
     chosen = select_compared(src, dst, keys, compare, ignore)
     key_names = [c.name for c in chosen if c.is_key]
     cols = [c.name for c in chosen if not c.is_key]
@@ -113,17 +127,24 @@ def pair_by_key(
 
     src_row_type = row_type(src, src_names)
     dst_row_type = row_type(dst, dst_names)
+
+    def value(name: str, c: str) -> Column:
+        types = {type(src_row_type[c].dataType), type(dst_row_type[c].dataType)}
+        if keep_values or types not in ({T.StringType}, {T.BinaryType}):
+            return F.col(f"`{name}`")
+        return _digest_of_long(F.col(f"`{name}`"), src_row_type[c].dataType)
+
     s_side = src.select(
         *[key_column(src, k).alias(k) for k in key_names],
         F.lit(True).alias("_is_source"),
-        F.struct(*[F.col(f"`{src_names[c]}`").alias(c) for c in cols]).alias("s"),
+        F.struct(*[value(src_names[c], c).alias(c) for c in cols]).alias("s"),
         F.lit(None).cast(dst_row_type).alias("t"),
     )
     t_side = dst.select(
         *[key_column(dst, k).alias(k) for k in key_names],
         F.lit(False).alias("_is_source"),
         F.lit(None).cast(src_row_type).alias("s"),
-        F.struct(*[F.col(f"`{dst_names[c]}`").alias(c) for c in cols]).alias("t"),
+        F.struct(*[value(dst_names[c], c).alias(c) for c in cols]).alias("t"),
     )
     grouped = (
         s_side.unionByName(t_side)
@@ -194,7 +215,7 @@ def diff_tables(
     itself gives no rows. ``where`` is one predicate applied to both sides."""
     if where and where.strip():
         src, dst = src.where(where), dst.where(where)
-    p = pair_by_key(src, dst, keys, compare, ignore)
+    p = pair_by_key(src, dst, keys, compare, ignore, keep_values=False)
     return findings(p).select(*p.keys, "status", "diff_fields", "n_source", "n_target")
 
 
@@ -239,7 +260,7 @@ def flag_unequal(
     ignore: Sequence[str] = (),
 ) -> DataFrame:
     """Equality of every compared column, for keys present exactly once on each side."""
-    p = pair_by_key(src, dst, keys, compare, ignore)
+    p = pair_by_key(src, dst, keys, compare, ignore, keep_values=False)
     flags = F.array(
         *[F.struct(F.lit(c).alias("column_name"), eq.alias("equal")) for c, eq in _equal_exprs(p)]
     )
@@ -255,7 +276,7 @@ def diff_summary(
     ignore: Sequence[str] = (),
 ) -> DataFrame:
     """One row: source rows, keys with any finding, and whether the tables are identical."""
-    p = pair_by_key(src, dst, keys, compare, ignore)
+    p = pair_by_key(src, dst, keys, compare, ignore, keep_values=False)
     single = (F.col("n_source") == 1) & (F.col("n_target") == 1)
     fields = F.when(single, _diff_fields(p)).otherwise(F.array().cast("array<string>"))
     flagged = p.frame.select("n_source", _status(p, fields).isNotNull().alias("found"))

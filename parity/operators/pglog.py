@@ -9,11 +9,11 @@ repeats of one statement are dropped by a small per-key state machine.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.text import trim_ws
+from parity.functions.text import ntz_to_micros, trim_ws
 
 LOG_FILE_PATTERN = r"^postgresql-.*\.json\.json$"
 
@@ -93,6 +93,31 @@ def extract_statements(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("ps").isin(*STATEMENT_PS)).withColumn("sql", extract_sql(F.col("message")))
 
 
+# Milliseconds of an executed statement's log entry.
+_EXECUTED_MS = r"(?is)^\s*duration: ([0-9]+\.[0-9]+) ms\s+execute\s+(?:<unnamed>|S_[0-9]+):\s"
+
+
+def statement_times(parsed: DataFrame) -> DataFrame:
+    """Calls, client hosts and execution times in ms of each logged SQL text.
+
+    The 95th percentile is an entry's own time: the smallest that covers 95 % of the
+    entries. It is read from running counts over distinct times, so a text that fills the
+    log is reduced before the shuffle and sorted with spilling."""
+    timed = extract_statements(parsed).select(
+        "sql", F.lower("remote_host").alias("host"), F.regexp_extract("message", _EXECUTED_MS, 1).try_cast("double").alias("ms")
+    ).where(F.col("ms").isNotNull())
+    totals = timed.groupBy("sql").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_distinct("host").alias("hosts"),
+        F.sum("ms").alias("total_ms"), F.avg("ms").alias("mean_ms"), F.max("ms").alias("max_ms"),
+    )
+    per_time = timed.groupBy("sql", "ms").agg(F.count(F.lit(1)).alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("sql").orderBy("ms"))
+    covering = per_time.withColumn("so_far", so_far).join(totals, "sql").where(F.col("so_far") * 100 >= F.col("calls") * 95)
+    return covering.groupBy("sql", "calls", "hosts", "total_ms", "mean_ms", "max_ms").agg(F.min("ms").alias("p95_ms")).select(
+        "sql", "calls", "hosts", "total_ms", "mean_ms", "p95_ms", "max_ms"
+    )
+
+
 def basic_sql(message: Column) -> Column:
     """Message after its first ``': '`` (else after ``'・ '``), trimmed."""
     colon = F.locate(": ", message)
@@ -153,9 +178,7 @@ _LOG_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9
 def log_time_utc(text: Column) -> Column:
     """Zoned log time text to a zone-less UTC time; NULL when the text has another form."""
     ok = text.rlike(_LOG_TIME)
-    base = F.try_to_timestamp(F.regexp_extract(text, _LOG_TIME, 1), F.lit("yyyy-MM-dd HH:mm:ss")).cast(
-        "timestamp_ntz"
-    )
+    base = F.regexp_extract(text, _LOG_TIME, 1).try_cast("timestamp_ntz")
     frac = F.rpad(F.regexp_extract(text, _LOG_TIME, 2), 6, "0")
     frac_micros = F.when(frac == "000000", F.lit(0)).otherwise(frac.cast("bigint"))
     sign = F.when(F.regexp_extract(text, _LOG_TIME, 3) == "-", F.lit(-1)).otherwise(F.lit(1))
@@ -237,10 +260,10 @@ def dedupe_sorted(batches, carry: list[str]):
 
 def _state_frame(entries, carry: list[str]) -> pd.DataFrame:
     rows = []
-    for _, key, (ps, ts), _pdf in entries:
+    for i, key, (ps, ts), pdf in entries:
         row = dict(zip(KEY_COLUMNS, key))
         row.update({"ps": ps, "ts_us": ts, "_is_state": True, "_kind": "state"})
-        row.update({c: None for c in carry})
+        row.update({c: pdf["file_name"].iloc[i] if c == "file_name" else None for c in carry})
         rows.append(row)
     return pd.DataFrame(rows, columns=KEY_COLUMNS + ["ps", "ts_us", "_is_state", "_kind"] + carry)
 
@@ -255,7 +278,7 @@ def keyed_statements(stmts: DataFrame) -> DataFrame:
     }
     return stmts.select(
         "*",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts_utc")).alias("ts_us"),
+        ntz_to_micros(F.col("ts_utc")).alias("ts_us"),
         F.lit(False).alias("_is_state"),
         *[key_parts[c].alias(k) for c, k in zip(DEDUPE_KEY, KEY_COLUMNS)],
     )

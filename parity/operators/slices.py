@@ -8,9 +8,13 @@ disjoint and cover the table, and the work spreads over all partitions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parity.workspace import written
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -20,7 +24,9 @@ def rank_by_order(df: DataFrame, order: list[str], rank_col: str = "row_no",
     tied must be identical, so their relative order does not matter).
 
     Range partitions are numbered in key order, so a row's rank is the number of rows
-    in earlier partitions plus its position inside its own partition.
+    in earlier partitions plus its position inside its own partition. Both come from one
+    written result: range bounds are sampled, so a second reading could cut elsewhere.
+    Select the columns you need first, as all of ``df`` is written.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -30,6 +36,7 @@ def rank_by_order(df: DataFrame, order: list[str], rank_col: str = "row_no",
     ids = ids.withColumn("_pid", F.shiftright(F.col("_id"), _POS_BITS)).withColumn(
         "_pos", F.col("_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )
+    ids = written(ids, "ranks")
     counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition: a running sum over a few hundred rows is cheap.
     offsets = counts.select(
@@ -63,7 +70,7 @@ def assign_slices(df: DataFrame, key: str, n: int) -> DataFrame:
 def balanced_slices(df: DataFrame, key: str, n: int) -> DataFrame:
     """One row per non-empty slice of ``ceil(N/n)`` rows in key order: first and last key
     and row count. The bounds serve as disjoint, exhaustive reader predicates."""
-    sliced = assign_slices(df, key, n)
+    sliced = assign_slices(df.select(key), key, n)
     return (
         sliced.groupBy("slice_no")
         .agg(
@@ -75,15 +82,30 @@ def balanced_slices(df: DataFrame, key: str, n: int) -> DataFrame:
     )
 
 
-def slice_predicates(bounds: list[tuple[object, object]], key: str) -> list[str]:
-    """SQL predicates for ``spark.read.jdbc(predicates=...)`` from (first, last) bounds."""
+def slice_predicates(bounds: list[tuple[object, object]], key: str, backslash_escapes: bool = False) -> list[str]:
+    """SQL conditions for reading a table slice by slice (``spark.read.jdbc(predicates=...)``),
+    from the (first, last) key of each slice. They exclude one another and accept every key,
+    also those between slices or added later. Set ``backslash_escapes`` for Spark's own SQL,
+    where a backslash in a text literal is doubled."""
 
     def lit(v: object) -> str:
-        if isinstance(v, str):
-            return "'" + v.replace("'", "''") + "'"
-        return str(v)
-
-    return [f"{key} >= {lit(lo)} AND {key} <= {lit(hi)}" for lo, hi in bounds]
+        if not isinstance(v, str):
+            return str(v)
+        text = v.replace("\\", "\\\\") if backslash_escapes else v
+        return "'" + text.replace("'", "''") + "'"
+
+    if not bounds:
+        return []
+    cuts = [lit(first) for first, _ in bounds[1:]]
+    lower = [""] + [f"{key} >= {cut}" for cut in cuts]
+    upper = [f"{key} < {cut}" for cut in cuts] + [""]
+    return [" AND ".join(filter(None, pair)) or f"{key} IS NOT NULL" for pair in zip(lower, upper)]
+
+
+def read_slices(table: DataFrame, predicates: list[str]) -> DataFrame:
+    """The table read once per condition, each row with the ``slice_no`` of its read."""
+    reads = [table.where(p).withColumn("slice_no", F.lit(i)) for i, p in enumerate(predicates, 1)]
+    return reduce(DataFrame.unionByName, reads)
 
 
 def key_range_profile(df: DataFrame, column: str, n: int) -> DataFrame:

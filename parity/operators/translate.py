@@ -26,11 +26,13 @@ VIETNAMESE_LETTERS = (
     "ùúủũụ" "ừứửữự"
     "ỳýỷỹỵ"
 )
-# The same letters in decomposed form: a vowel, optional other marks, then a tone mark;
-# or a, e, o, u with the breve, circumflex or horn they take.
+# The same letters in decomposed form: a vowel directly followed by a tone mark, or by the
+# breve, circumflex or horn it takes. Some other alphabets put a further mark on õ and ũ,
+# which then are one composed letter that is not in the list.
 _DECOMPOSED = (
-    "[aeiouy]\\p{Mn}*[\\x{0300}\\x{0301}\\x{0303}\\x{0309}\\x{0323}]"
-    "|a\\p{Mn}*\\x{0306}|[aeo]\\p{Mn}*\\x{0302}|[ou]\\p{Mn}*\\x{031B}"
+    "[aeiouy][\\x{0300}\\x{0301}\\x{0309}\\x{0323}]|[aeiy]\\x{0303}"
+    "|o\\x{0303}(?![\\x{0301}\\x{0304}\\x{0308}])|u\\x{0303}(?!\\x{0301})"
+    "|a\\x{0306}|[aeo]\\x{0302}|[ou]\\x{031B}"
 )
 VIETNAMESE_PATTERN = f"[{VIETNAMESE_LETTERS}]|{_DECOMPOSED}"
 
@@ -73,23 +75,11 @@ def best_cache_entries(cache: DataFrame) -> DataFrame:
     return out.withColumn("usable", (F.col("cleaned") != "") & (F.col("cleaned") != F.col("key")))
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted without collecting rows)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if small_enough(df, MAX_BROADCAST_ROWS) else df
-
-
 def translate_from_cache(cells: DataFrame, cache: DataFrame) -> DataFrame:
     """Vietnamese cells with their cached translation (``hit``) or their own text."""
     viet = filter_language(cells).withColumn("key", trim_ws(F.col("cell_text")))
     entries = best_cache_entries(cache).where(F.col("usable")).select("key", "cleaned")
-    joined = viet.join(_maybe_broadcast(entries), "key", "left")
+    joined = viet.join(entries, "key", "left")
     hit = F.col("cleaned").isNotNull()
     return joined.select(
         *TRANSLATION_CELL_KEY, "cell_text",
@@ -101,9 +91,14 @@ def translate_from_cache(cells: DataFrame, cache: DataFrame) -> DataFrame:
 def enrich_distinct(values: DataFrame, col: str, provider: Callable[[str], str | None]) -> DataFrame:
     """Call ``provider`` once per distinct value of ``col`` (in parallel, on executors).
 
-    An empty or unchanged answer is a failure: ``ok`` is false and ``answer`` NULL.
+    An empty or unchanged answer is a failure: ``ok`` is false and ``answer`` NULL. The
+    result is lazy: write it before using it more than once, or the calls are repeated.
     """
     distinct = values.select(F.col(col).alias("value")).where(F.col("value").isNotNull()).distinct()
+    # A set number of tasks: distinct values are small, and adaptive execution would merge
+    # them into one task that waits for one answer after the other.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = distinct.repartition(tasks, "value")
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -127,7 +122,7 @@ def translate_column(
     which one was used: ``cache``, ``service`` or ``original``."""
     viet = filter_language(cells).withColumn("key", trim_ws(F.col("cell_text")))
     entries = best_cache_entries(cache).where(F.col("usable")).select("key", "cleaned")
-    looked_up = viet.join(_maybe_broadcast(entries), "key", "left")
+    looked_up = viet.join(entries, "key", "left")
     answers = enrich_distinct(looked_up.where(F.col("cleaned").isNull()), "key", provider)
     if answers_sink is not None:
         answers = answers_sink(answers)

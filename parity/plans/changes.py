@@ -12,8 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parity.functions.text import micros_to_utc_ntz
 from parity.operators import cdc, diff
-from parity.streaming.changes import replicated_rows
+from parity.operators.history import row_versions
+from parity.streaming.changes import replicated_rows, stock_row
 from parity.tables import read_table
 from parity.workspace import job_path
 
@@ -109,7 +111,7 @@ def replicas(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
     def rebuilt(table: str) -> DataFrame:
         rows = replicated_rows(decoded.where(F.col("source_table") == table))
-        return cdc.apply_changes(None, rows, "key", "kafka_offset").select("row.*")
+        return cdc.live_rows(cdc.apply_changes(None, rows, "key", "kafka_offset"))
 
     return rebuilt("SHOP.STOCK_ITEM"), rebuilt("shop.stock_item")
 
@@ -119,3 +121,30 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     what the Oracle connector and the PostgreSQL connector delivered."""
     oracle_side, postgres_side = replicas(spark, data_dir)
     return diff.diff_tables(oracle_side, postgres_side, ["item_id"])
+
+
+def item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each stock item with its validity and who made and ended it, by the
+    time of the change in the source database, so late delivery alters nothing. Records that
+    don't decode or lack an item or a time are written as dead letters."""
+    events = _events(spark, data_dir).where(F.col("topic") == ORACLE_STOCK_TOPIC)
+    image = F.when(F.col("op") == "d", F.col("before_v")).otherwise(F.col("after_v"))
+    changes = cdc.decoded_records(events).where(F.col("op").isin("c", "r", "u", "d")).select(
+        *cdc.COORDS, "op", cdc.label(F.col("op")).alias("operation"),
+        cdc.image_key(image, "ID").alias("item_id"),
+        micros_to_utc_ntz(F.col("source_ts_ms") * 1000).alias("at"),
+        cdc.actor(F.col("before_v"), F.col("after_v")).alias("actor"),
+        stock_row().alias("row"),
+    )
+    changes = _written(spark, changes, data_dir, "item_history")
+    placed = F.col("item_id").isNotNull() & F.col("at").isNotNull()
+    dead = cdc.undecodable_records(events).select(*cdc.COORDS, F.lit("undecodable").alias("reason")).unionByName(
+        changes.where(~placed).select(*cdc.COORDS, F.lit("no item or time").alias("reason"))
+    )
+    dead.write.mode("overwrite").parquet(job_path(spark, data_dir, "item_history_dead_letters"))
+    kept = changes.where(placed).select(
+        "item_id", "at", "kafka_offset", "kafka_partition", "op", "operation", "actor", "row.item_name", "row.price", "row.qty"
+    )
+    return row_versions(kept, "item_id", "at", ["kafka_offset", "kafka_partition"]).select(
+        "item_id", "version", "valid_from", "valid_to", "deleted", "deleted_by", "operation", "actor", "item_name", "price", "qty"
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parity.operators import translate
 from parity.tables import read_table
-from parity.workspace import job_path
+from parity.workspace import job_path, written
 
 _DIGIT = re.compile(r"[0-9]")
 
@@ -46,9 +46,10 @@ def translate_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stand-in service's answer to each distinct Vietnamese text, stored once."""
     viet = translate.filter_language(_cells(spark, data_dir))
     values = viet.select(translate.trim_ws(F.col("cell_text")).alias("value"))
-    return translate.enrich_distinct(values, "value", stand_in_translator)
+    return written(translate.enrich_distinct(values, "value", stand_in_translator), "answers")
 
 
 def update_cache(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,11 @@ def extract_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return pglog.extract_statements(_parsed(spark, data_dir)).select("file_name", "line_no", "sql")
 
 
+def statement_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which SQL texts cost the database most time."""
+    return pglog.statement_times(_parsed(spark, data_dir))
+
+
 def bind_pg_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     stmts = pglog.extract_statements(_parsed(spark, data_dir))
     return stmts.select("file_name", "line_no", pglog.bind_pg(F.col("sql"), F.col("detail")).alias("bound_sql"))
@@ -112,7 +117,7 @@ def distinct_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = audit.filter_audit_rows(_audit(spark, data_dir), AUDIT_OWNERS)
-    ranked = rank_by_order(rows, AUDIT_ORDER, "seq")
+    ranked = rank_by_order(rows.select(*AUDIT_ORDER), AUDIT_ORDER, "seq")
     return ranked.select("seq", "scn", "event_time", "sql_text")
 
 

@@ -19,7 +19,7 @@ from parity.operators import diff, slices
 from parity.operators.paging import page_rows as page_op
 from parity.sinks import csv as csv_sink
 from parity.tables import read_table
-from parity.workspace import output_path, job_path
+from parity.workspace import job_path, output_path, written
 
 KEY = "jan_code"
 
@@ -151,6 +151,22 @@ def scan_balanced(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return slices.balanced_slices(read_table(spark, data_dir, "stock_src"), KEY, n)
 
 
+def slice_reads(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Read stock_src through the conditions of its balanced slices; return each condition with
+    the rows it read. Fails if the reads together are not the table."""
+    src = read_table(spark, data_dir, "stock_src")
+    bounds = [(r["first_key"], r["last_key"]) for r in slices.balanced_slices(src, KEY, n).collect()]
+    predicates = slices.slice_predicates(bounds, KEY, backslash_escapes=True)
+    found = spark.createDataFrame(list(enumerate(predicates, 1)), "slice_no int, predicate string")
+    if not predicates:
+        return found.withColumn("rows", F.lit(0).cast("bigint"))
+    reads = written(slices.read_slices(src, predicates), "slice_reads")
+    if not diff.diff_results(src, reads.drop("slice_no")).isEmpty():
+        raise ValueError("the slices of stock_src do not add up to the table")
+    counts = reads.groupBy("slice_no").agg(F.count(F.lit(1)).alias("rows"))
+    return found.join(counts, "slice_no", "left").select("slice_no", "predicate", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
 def assign_slices(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     ranked = slices.assign_slices(read_table(spark, data_dir, "stock_src").select(KEY), KEY, n)
     return ranked.select(KEY, "row_no", "slice_no")

@@ -25,7 +25,7 @@ ALL_TOPICS = r".*"
 ORACLE_STOCK_TOPIC = r"ora\.SHOP\.STOCK_ITEM"
 # Layout version of checkpoints and landed tables: a change that a stored checkpoint
 # cannot resume from gets a new version, so it starts fresh instead of failing.
-STREAM_LAYOUT = "v4"
+STREAM_LAYOUT = "v5"
 
 
 def _home(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -78,7 +78,7 @@ def cdc_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = change_streams.replicated_rows(cdc.decoded_records(records))
     snapshot = cdc.apply_changes(None, changes, "key", "kafka_offset")
     snapshot.write.mode("overwrite").parquet(f"{home}/stock_item")
-    return spark.read.parquet(f"{home}/stock_item").select("row.*")
+    return cdc.live_rows(spark.read.parquet(f"{home}/stock_item"))
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:

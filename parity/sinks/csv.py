@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.text import MICROS_PATTERN, shortest_float_text, timestamp_text
+from parity.functions.text import shortest_float_text, timestamp_text
 
 COPY_NULL = "\\N"
 
@@ -27,7 +27,7 @@ _WRITE_OPTIONS = {
 def copy_field_text(c: Column, data_type: T.DataType) -> Column:
     """Text of one field of a bulk-load file; NULL stays NULL (written as ``\\N``)."""
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return timestamp_text(c, data_type, MICROS_PATTERN)
+        return timestamp_text(c, data_type)
     if isinstance(data_type, T.BinaryType):
         return F.concat(F.lit("\\x"), F.lower(F.hex(c)))
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
@@ -71,7 +71,7 @@ def write_copy_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def trimmed_time_text(c: Column, data_type: T.DataType) -> Column:
     """``yyyy-MM-dd HH:mm:ss.ffffff`` with trailing zero digits (and a bare dot) dropped."""
-    full = timestamp_text(c, data_type, MICROS_PATTERN)
+    full = timestamp_text(c, data_type)
     return F.regexp_replace(F.regexp_replace(full, "0+$", ""), r"\.$", "")
 
 

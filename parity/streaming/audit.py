@@ -3,11 +3,12 @@
 An audit table is read through a plain (JDBC or Parquet) source, so it is polled:
 each poll reads rows with ``scn >= mark`` (the filter reaches the source), keeps
 the audited DML, removes repeats, drops rows already delivered at the mark's SCN,
-and writes the new rows to a folder named by the poll's starting mark. The mark is
-appended to a small mark table after the write; all state lives in Spark tables, so
-the folder may be on any file system Spark reads. A poll replayed after a crash starts from the same mark
-and replaces its own folder, so rows are neither lost nor delivered twice, and
-late rows of an already seen second are still picked up.
+and writes the new rows to a folder with the poll's number. The mark is appended to a
+small mark table after the write, one row for each poll that delivered something, so
+their count numbers the next poll. All state lives in Spark tables, so the folder may be
+on any file system Spark reads. A poll replayed after a crash has the same number and
+replaces its own folder, so rows are neither lost nor delivered twice, and late rows of
+an already seen second are still picked up.
 """
 
 from __future__ import annotations
@@ -31,23 +32,21 @@ class AuditPoller:
     root: str
     interval_seconds: float = 5.0
 
-    def load_mark(self) -> int | None:
-        """The stored high-water mark: the greatest SCN appended to the mark table."""
+    def load_mark(self) -> tuple[int | None, int]:
+        """The stored high-water mark (the greatest SCN in the mark table) and the number of
+        polls that have delivered rows."""
         try:
-            top = self.spark.read.parquet(f"{self.root}/marks").agg(F.max("scn")).first()[0]
+            marks = self.spark.read.parquet(f"{self.root}/marks")
         except AnalysisException:
-            return None
-        return None if top is None else int(top)
+            return None, 0
+        top, polls = marks.agg(F.max("scn"), F.count(F.lit(1))).first()
+        return top, polls
 
-    def _store_mark(self, scn: int) -> None:
+    def _store_mark(self, scn: int | None) -> None:
         # Marks are appended, never replaced, so a crash cannot lose the stored one.
         mark = self.spark.range(1).select(F.lit(scn).cast("bigint").alias("scn"))
         mark.write.mode("append").parquet(f"{self.root}/marks")
 
-    @staticmethod
-    def _poll_name(mark: int | None) -> str:
-        return "start" if mark is None else f"p{mark}"
-
     def delivered(self, exclude: str | None = None) -> DataFrame | None:
         """Rows delivered by earlier polls (all poll folders but ``exclude``)."""
         try:
@@ -60,22 +59,22 @@ class AuditPoller:
 
     def poll(self) -> int:
         """One poll; returns the number of new rows delivered."""
-        mark = self.load_mark()
+        mark, polls = self.load_mark()
         src = self.read_source()
         if mark is not None:
             src = src.where(F.col("scn") >= F.lit(mark))
         rows = audit.distinct_audit_rows(audit.filter_audit_rows(src, self.owners))
-        name = self._poll_name(mark)
+        name = f"p{polls}"
         seen = self.delivered(exclude=name)
-        if mark is not None and seen is not None:
-            at_mark = seen.where(F.col("scn") == F.lit(mark))
+        if seen is not None:
+            at_mark = seen if mark is None else seen.where(F.col("scn") == F.lit(mark))
             cond = [rows[c].eqNullSafe(at_mark[c]) for c in audit.DISTINCT_FIELDS]
             rows = rows.join(at_mark, cond, "left_anti")
         folder = f"{self.root}/rows/poll={name}"
         rows.write.mode("overwrite").parquet(folder)
         stats = self.spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("n"), F.max("scn").alias("top")).first()
         if stats["n"]:
-            self._store_mark(int(stats["top"]) if mark is None else max(int(stats["top"]), mark))
+            self._store_mark(stats["top"])
         return int(stats["n"])
 
     def run(self, max_polls: int | None = None, stop_when_idle: bool = True) -> None:

@@ -74,7 +74,7 @@ _CARRY_DDL = (
 )
 _STATE_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in pglog.KEY_COLUMNS]
-    + [T.StructField("ps", T.StringType()), T.StructField("ts_us", T.LongType())]
+    + [T.StructField("ps", T.StringType()), T.StructField("ts_us", T.LongType()), T.StructField("file_name", T.StringType())]
 )
 
 
@@ -101,20 +101,28 @@ def dedupe_with_carried_state(stmts: DataFrame, prior_state: DataFrame | None) -
     if prior_state is not None:
         carried = prior_state.select(
             *pglog.KEY_COLUMNS, "ps", "ts_us", F.lit(True).alias("_is_state"),
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in keyed.schema.fields if f.name in _CARRY],
+            "file_name",
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in keyed.schema.fields if f.name in _CARRY[1:]],
         )
         keyed = keyed.unionByName(carried)
     return pglog.run_dedupe(keyed, _CARRY, _CARRY_DDL)
 
 
+def live_states(states: DataFrame) -> DataFrame:
+    """States that a later line can still meet: those within the time-to-live of the newest
+    state of their own log file. Files are read at their own pace, so one that is ahead says
+    nothing about the others."""
+    newest = states.groupBy("file_name").agg(F.max("ts_us").alias("_newest"))
+    return states.join(newest, "file_name").where(F.col("ts_us") >= F.col("_newest") - pglog.STATE_TTL_MICROS).drop("_newest")
+
+
 def run_statement_monitor(lines: DataFrame, root: str, checkpoint: str) -> None:
     """Stream of log lines to emitted statements, their deliveries per host viewer, and
     the bad lines (for dead letters).
 
     Each micro-batch is de-duplicated in one sorted pass, seeded with the per-key states
-    of the previous batch (kept only while they can still matter: within the state's
-    time-to-live of the newest time seen). Outputs and states are written per batch id,
-    so a replayed batch rewrites the same folders."""
+    of the previous batch (see :func:`live_states`). Outputs and states are written per
+    batch id, so a replayed batch rewrites the same folders."""
     spark = lines.sparkSession
 
     def prior(batch_id: int) -> DataFrame | None:
@@ -140,10 +148,7 @@ def run_statement_monitor(lines: DataFrame, root: str, checkpoint: str) -> None:
                 "overwrite"
             ).parquet(f"{root}/deliveries/batch={batch_id}")
             states = result.where(F.col("_kind") == "state").select(*_STATE_SCHEMA.names)
-            newest = states.agg(F.max("ts_us")).collect()[0][0]
-            if newest is not None:
-                states = states.where(F.col("ts_us") >= F.lit(newest - pglog.STATE_TTL_MICROS))
-            states.write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
+            live_states(states).write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
         finally:
             result.unpersist()
 

@@ -12,8 +12,9 @@ import hashlib
 import os
 import posixpath
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OUTPUT_SUBDIR = "parity-output"
 
@@ -47,6 +48,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), _OUTPUT_SUBDIR, *parts)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder and read back, for steps that read it several
+    times and must see the same rows in the same places each time."""
+    path = output_path(df.sparkSession, name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def data_tag(data_dir: str) -> str:
     """A short stable name for a data folder, so jobs over different folders keep their
     outputs apart and a rerun over the same folder replaces its own outputs."""

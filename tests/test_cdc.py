@@ -60,9 +60,40 @@ def test_apply_changes_is_idempotent(spark):
     rows = [(1, 1, "c", ("a",)), (1, 2, "u", ("b",)), (2, 3, "c", ("x",)), (2, 4, "d", None), (3, 5, "t", ("z",))]
     changes_df = spark.createDataFrame(rows, "key int, kafka_offset bigint, op string, row struct<v:string>")
     once = cdc.apply_changes(None, changes_df, "key")
-    assert sorted((r["key"], r["row"]["v"]) for r in once.collect()) == [(1, "b")]
+    assert [r["v"] for r in cdc.live_rows(once).collect()] == ["b"]
     twice = cdc.apply_changes(once, changes_df, "key")
-    assert sorted((r["key"], r["row"]["v"], r["_applied"]) for r in twice.collect()) == [(1, "b", 2)]
+    assert sorted((r["key"], r["_deleted"], r["_applied"]) for r in twice.collect()) == [(1, False, 2), (2, True, 4)]
+    # Any part of the log that was applied before changes nothing, also for deleted keys.
+    for part in ("kafka_offset = 3", "kafka_offset < 3", "kafka_offset in (1, 3)"):
+        again = cdc.apply_changes(once, changes_df.where(part), "key")
+        assert [r["v"] for r in cdc.live_rows(again).collect()] == ["b"]
+
+
+def test_versions_follow_source_time(spark):
+    from parity.operators.history import row_versions
+
+    # Made-up changes: key 1 is delivered out of order, deleted and added again at the same time.
+    rows = [(1, 30, 5, "d", "eve"), (1, 10, 9, "c", "ann"), (1, 20, 2, "u", "bob"), (1, 30, 6, "c", "ann"), (2, 5, 1, "d", "x"), (3, 7, 3, "r", None)]
+    changes_df = spark.createDataFrame(rows, "k int, at int, pos int, op string, actor string")
+    got = row_versions(changes_df, "k", "at", ["pos"])
+    cols = ["k", "version", "valid_from", "valid_to", "deleted", "deleted_by", "actor"]
+    assert sorted((tuple(r) for r in got.select(*cols).collect()), key=lambda r: r[:2]) == [
+        (1, 1, 10, 20, False, None, "ann"), (1, 2, 20, 30, True, "eve", "bob"), (1, 3, 30, None, False, None, "ann"), (3, 1, 7, None, False, None, None)]
+
+
+def test_item_history_covers_every_upsert(spark, sf001):
+    got = changes.item_history(spark, sf001).collect()
+    decoded = cdc.decoded_records(spark.read.parquet(f"{sf001}/change_events.parquet").where(F.col("topic") == changes.ORACLE_STOCK_TOPIC))
+    upserts = decoded.where(F.col("op").isin("c", "r", "u") & cdc.image_key(F.col("after_v"), "ID").isNotNull() & F.col("source_ts_ms").isNotNull())
+    assert len(got) == upserts.count() > 0
+    by_item = {}
+    for r in sorted(got, key=lambda r: (r["item_id"], r["version"])):
+        by_item.setdefault(r["item_id"], []).append(r)
+    for versions in by_item.values():
+        assert [v["version"] for v in versions] == list(range(1, len(versions) + 1))
+        for a, b in zip(versions, versions[1:]):
+            assert a["valid_from"] <= a["valid_to"] <= b["valid_from"]
+            assert a["deleted"] or a["valid_to"] == b["valid_from"]
 
 
 def test_route_and_latest(spark, sf001):

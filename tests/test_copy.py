@@ -33,6 +33,42 @@ def test_slices_are_disjoint_and_complete(spark, sf001):
     assert sum(src.where(p).count() for p in preds) == src.count()
 
 
+def test_slice_conditions_accept_every_text(spark):
+    # Made-up keys with quotes and backslashes.
+    keys = ["", "a'b", "a\\", "a\\'", "b", "c", "日本", "zz"]
+    df = spark.createDataFrame([(k,) for k in keys[1:-1]], "k string")
+    bounds = [(r["first_key"], r["last_key"]) for r in slices.balanced_slices(df, "k", 3).collect()]
+    reads = slices.read_slices(spark.createDataFrame([(k,) for k in keys], "k string"), slices.slice_predicates(bounds, "k", backslash_escapes=True))
+    assert sorted(r["k"] for r in reads.collect()) == sorted(keys)
+
+
+def test_slice_reads_equal_balanced_scan(spark, sf001):
+    reads = {r["slice_no"]: r["rows"] for r in stock.slice_reads(spark, sf001).collect()}
+    assert reads == {r["slice_no"]: r["rows"] for r in stock.scan_balanced(spark, sf001).collect()}
+
+
+def test_ranks_are_gapless_with_unused_columns(spark, scratch):
+    path = os.path.join(scratch, "wide")
+    spark.range(300_000).select(F.hash("id").alias("k"), "id", F.sha2(F.col("id").cast("string"), 256).alias("extra")).write.parquet(path)
+    ranked = slices.rank_by_order(spark.read.parquet(path), ["k", "id"], "n", partitions=16)
+    assert tuple(ranked.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first()) == (1, 300_000, 300_000)
+
+
+def test_times_print_alike_in_every_session_zone(spark):
+    from parity.functions.text import cut_to_second, ntz_to_micros, timestamp_text
+    from parity.operators.pglog import log_time_utc
+
+    # New York skips 02:30 on this day.
+    df = spark.sql("select timestamp_ntz'2026-03-08 02:30:00.120000' t, '2026-03-08 02:30:00.12 +00' s")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = df.select(timestamp_text(F.col("t"), T.TimestampNTZType()), cut_to_second(F.col("t")), log_time_utc(F.col("s")), ntz_to_micros(F.col("t"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got) == ("2026-03-08 02:30:00.120000", dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 3, 8, 2, 30, 0, 120000), 1_772_937_000_120_000)
+
+
 def test_key_ranges_keep_null_keys(spark):
     df = spark.createDataFrame([(v,) for v in [1, 2, 3, 10, 11, None, None]], "k bigint")
     got = [tuple(r) for r in slices.key_range_profile(df, "k", 3).orderBy(F.col("range_no").asc_nulls_last()).collect()]

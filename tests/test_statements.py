@@ -124,9 +124,13 @@ def test_polling_delivers_every_row_once(spark, scratch):
     spark.createDataFrame(late, AUDIT_COLS).write.mode("append").parquet(src)
     make().run()  # a new poller object resumes from the stored mark
     make().run()
+    # A truly new row at the mark's own SCN, which no later poll may report again.
+    t, scn, *rest = _audit_rows(15, 16)[0]
+    spark.createDataFrame([(t, scn, "OTHER", *rest[1:])], AUDIT_COLS).write.mode("append").parquet(src)
+    assert [make().poll() for _ in range(3)] == [1, 0, 0]
     got = make().all_rows()
     expected = audit.distinct_audit_rows(audit.filter_audit_rows(spark.read.parquet(src), ["SHOP"]))
-    assert got.count() == expected.count() == 16
+    assert got.count() == expected.count() == 17
     assert got.exceptAll(expected).count() == 0
 
 
@@ -297,3 +301,29 @@ def test_pg_monitor_equals_python(spark, sf001):
                     want.add((f, n, ts, host, r["user_name"], r["session_id"], ps, _py_bind(sql, r["detail"])))
     got = {tuple(r) for r in statements.pg_sql_monitor_batch(spark, sf001).collect()}
     assert got == want
+
+
+def test_statement_times_equal_python_replay(spark, sf001):
+    import re
+
+    rows = pglog.extract_statements(pglog.parse_log_lines(spark.read.parquet(f"{sf001}/pg_log_lines.parquet"))).collect()
+    times = {}
+    for r in rows:
+        m = re.match(r"\s*duration: ([0-9]+\.[0-9]+) ms\s+execute\s+(?:<unnamed>|S_[0-9]+):\s", r["message"] or "", re.I)
+        if m:
+            times.setdefault(r["sql"], []).append((float(m.group(1)), (r["remote_host"] or "").lower()))
+    want = {}
+    for sql, found in times.items():
+        ms = sorted(t for t, _ in found)
+        want[sql] = (len(ms), len({h for _, h in found if h}), round(sum(ms), 6), ms[-(-95 * len(ms) // 100) - 1], ms[-1])
+    got = {r["sql"]: (r["calls"], r["hosts"], round(r["total_ms"], 6), r["p95_ms"], r["max_ms"]) for r in statements.statement_times(spark, sf001).collect()}
+    assert got == want and want
+
+
+def test_slow_log_file_keeps_its_state(spark):
+    from parity.streaming.logs import _STATE_SCHEMA, live_states
+
+    second = 1_000_000
+    rows = [("s", "1", "h", "v", "SELECT", 5 * second, "slow"), ("t", "1", "h", "v", "SELECT", 90 * second, "fast"), ("u", "1", "h", "v", "SELECT", 50 * second, "fast")]
+    kept = live_states(spark.createDataFrame(rows, _STATE_SCHEMA))
+    assert {r["_k0"] for r in kept.collect()} == {"s", "t"}

@@ -1,7 +1,11 @@
+import os
+import tempfile
+
 from pyspark.sql import functions as F
 
 from parity.operators import translate
 from parity.plans import sheets
+from parity.workspace import written
 
 CELL_COLS = "file_name string, sheet_name string, row_idx int, col_idx int, cell_text string"
 
@@ -18,6 +22,16 @@ def test_language_gate(spark):
     assert got == [texts[0], texts[1], "PHIẾU", "đi"]
 
 
+def test_language_gate_ignores_the_unicode_form(spark):
+    import unicodedata
+
+    letters = [chr(c) for c in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)) if unicodedata.normalize("NFC", chr(c)) == chr(c)]
+    for form in ("NFC", "NFD"):
+        cells = _cells(spark, [unicodedata.normalize(form, c) for c in letters])
+        found = {letters[r["row_idx"]] for r in translate.filter_language(cells).collect()}
+        assert found == {c for c in letters if c.lower() in translate.VIETNAMESE_LETTERS}, form
+
+
 def test_clean_translations(spark):
     rows = [("a", " 「x」 "), ("「a", "「x」"), ("a", '""x""'), ('a"', '"x"'), ("a", ' 「"x"」 ')]
     df = spark.createDataFrame(rows, "s string, t string")
@@ -35,15 +49,18 @@ def test_cache_update_counts(spark):
 
 
 def test_provider_sees_each_value_once(spark):
-    seen = []
+    calls = tempfile.mkdtemp(prefix="parity-test-")
 
     def provider(text):
-        seen.append(text)
+        # Calls happen in worker processes, so each leaves a file.
+        tempfile.mkstemp(prefix=f"{text}-", dir=calls)
         return text.upper()
 
-    values = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string").coalesce(1)
-    got = {r["value"]: (r["answer"], r["ok"]) for r in translate.enrich_distinct(values, "v", provider).collect()}
-    assert got == {"a": ("A", True), "b": ("B", True)}
+    values = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string").repartition(3)
+    answers = written(translate.enrich_distinct(values, "v", provider), "answers")
+    assert answers.count() == 2
+    assert {r["value"]: (r["answer"], r["ok"]) for r in answers.collect()} == {"a": ("A", True), "b": ("B", True)}
+    assert sorted(name[0] for name in os.listdir(calls)) == ["a", "b"]
 
 
 def test_translate_from_cache_job(spark, sf001):
