@@ -50,13 +50,15 @@ POSTGRES_KEYS_SQL = """
 SELECT tc.table_name,
        CASE tc.constraint_type WHEN 'PRIMARY KEY' THEN 'primary_key' ELSE 'foreign_key' END AS constraint_type,
        tc.constraint_name, kcu.column_name, kcu.ordinal_position AS position,
-       ccu.table_name AS ref_table, ccu.column_name AS ref_column
+       ref.table_name AS ref_table, ref.column_name AS ref_column
 FROM information_schema.table_constraints tc
 JOIN information_schema.key_column_usage kcu
   ON kcu.constraint_schema = tc.constraint_schema AND kcu.constraint_name = tc.constraint_name
-LEFT JOIN information_schema.constraint_column_usage ccu
-  ON tc.constraint_type = 'FOREIGN KEY' AND ccu.constraint_schema = tc.constraint_schema
- AND ccu.constraint_name = tc.constraint_name
+LEFT JOIN information_schema.referential_constraints rc
+  ON rc.constraint_schema = tc.constraint_schema AND rc.constraint_name = tc.constraint_name
+LEFT JOIN information_schema.key_column_usage ref
+  ON ref.constraint_schema = rc.unique_constraint_schema AND ref.constraint_name = rc.unique_constraint_name
+ AND ref.ordinal_position = kcu.position_in_unique_constraint
 WHERE tc.table_schema = '{schema}' AND tc.constraint_type IN ('PRIMARY KEY', 'FOREIGN KEY')
   AND tc.table_name LIKE '{table_like}'
 UNION ALL
