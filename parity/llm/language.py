@@ -13,11 +13,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from parity.llm.encoder import in_chunks
+from parity.operators.ranking import top_k_per_group
 
 #: Languages by family (ISO 639-1). Any other label is a family of its own.
 FAMILIES = {
@@ -51,9 +52,9 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     language and predicts ``und``.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "id"))
     keys = rows.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("hash"), F.col(id_col).alias("id"))
-    keys = keys.withColumn("n", turn).where(F.col("n") <= per_language).select("id").distinct()  # bounded, so broadcast
+    keys = top_k_per_group(keys, ["lang"], [F.col("hash"), F.col("id")], per_language, salt_cols=["id"])
+    keys = keys.select("id").distinct()  # bounded, so broadcast
     texts = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(F.broadcast(keys), "id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
