@@ -26,6 +26,9 @@ from parity.llm.saved import saved
 
 _SMALL = 64
 _PARTS = 64
+_STRIDE = 4096
+#: Bytes of text hashed in one go; a task needs about 15 times as much memory.
+_CHUNK_BYTES = 1 << 20
 _M1, _M2, _M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 _M1_INVERSE = np.uint64(pow(int(_M1), -1, 1 << 64))
 
@@ -44,7 +47,7 @@ def similar_documents(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in in_chunks(batch, "text", 4 << 20):
+            for chunk in in_chunks(batch, "text", _CHUNK_BYTES):
                 rows = [_described(s, percent) for s in shingle_sets(chunk["text"], words)]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([chunk["doc_id"], *columns], names=["doc_id", "n", "key", "signs", "counts"])
@@ -91,9 +94,18 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     starts, ends = starts[word], ends[word]
     # A word's hash is a polynomial in its bytes, from running sums over the whole batch.
     lower = data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * _powers(_M1, len(data)))])
-    shift = _powers(_M1_INVERSE, len(data))[starts]  # makes it the same wherever the word stands
-    hashes = _mixed((sums[ends] - sums[starts]) * shift + (ends - starts).astype(np.uint64) * _M2)
+    low, high = _powers(_M1, len(data))
+    sums = np.zeros(len(low) * len(high) + 1, np.uint64)
+    terms = sums[1:]
+    np.multiply.outer(high, low, out=terms.reshape(len(high), len(low)))
+    terms[len(data) :] = 0
+    terms[: len(data)] *= lower + np.uint8(1)  # no byte of a text is 255
+    np.cumsum(terms, out=terms)
+    hashes = sums[ends] - sums[starts]
+    del sums, terms, lower
+    low, high = _powers(_M1_INVERSE, len(data))
+    hashes *= low[starts % _STRIDE] * high[starts // _STRIDE]  # makes it the same wherever the word stands
+    hashes = _mixed(hashes + (ends - starts).astype(np.uint64) * _M2)
     first = np.searchsorted(starts, bounds)
     for a, b in zip(first[:-1], first[1:]):
         run = min(words, b - a)
@@ -106,10 +118,11 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield np.unique(_mixed(total))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    powers = np.full(n, base)
-    powers[:1] = 1
-    return np.cumprod(powers)
+def _powers(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers 0 to n of ``base`` as products: of one below ``_STRIDE`` and a multiple of it."""
+    low = np.cumprod(np.concatenate([[np.uint64(1)], np.full(_STRIDE, base)]))
+    high = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n // _STRIDE, low[-1])]))
+    return low[:-1], high
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -193,7 +206,7 @@ def _linked(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iter
 
     def read(batches):
         for batch in batches:
-            for chunk in in_chunks(batch, "text", 4 << 20):
+            for chunk in in_chunks(batch, "text", _CHUNK_BYTES):
                 sets = [x.tobytes() for x in shingle_sets(chunk["text"], words)]
                 keys = [hashlib.blake2b(x, digest_size=16).digest() for x in sets]
                 mine = pa.array([a == b for a, b in zip(keys, chunk["key"].to_pylist())])  # not a namesake's text
@@ -209,16 +222,15 @@ def _linked(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iter
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first one it reaches over links of at least ``percent`` % similarity."""
     sizes = np.array([len(x) for x in sets])
-    members, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = n > 1  # others overlap with nothing
     place = np.cumsum(shared) - 1
     row, column = np.repeat(np.arange(len(sets)), sizes)[shared[column]], place[column[shared[column]]]
     # A bit for each set and shared member, in the order of hashes; a fragment is a stretch of words.
-    width = 8 * (int(shared.sum()) // 512 + 1)
-    bits = np.zeros((len(sets), width), np.uint64)
-    np.bitwise_or.at(bits, (row, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
-    step = width // 8
-    parts = [np.ascontiguousarray(bits[:, a : a + step]) for a in range(0, width, step)]
+    step = int(shared.sum()) // 512 + 1
+    parts = np.zeros((8, len(sets), step), np.uint64)
+    np.bitwise_or.at(parts, (column // 64 // step, row, column // 64 % step), np.uint64(1) << (column % 64).astype(np.uint64))
+    del row, column, place, shared
     left = np.array([np.bitwise_count(p).sum(axis=1, dtype=np.int64) for p in parts])
     left = left[::-1].cumsum(axis=0)[::-1] - left  # members in the fragments still to come
 
