@@ -150,7 +150,9 @@ def _gather(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     ends = np.cumsum(lengths)
     if not len(ends) or not ends[-1]:
         return np.empty(0, np.uint32)
-    return ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
+    place = np.repeat(starts - ends + lengths, lengths)
+    place += np.arange(ends[-1])
+    return ids[place]
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,8 @@ from parity.llm.saved import saved
 _BUCKETS = 256
 _DIMENSIONS = 3
 _BITS = 16
+#: Bytes of text encoded and placed in one go; Python workers keep the memory that this takes.
+_CHUNK_BYTES = 8 << 20
 
 
 def pack_documents(
@@ -40,7 +42,7 @@ def pack_documents(
         encoder = worker_encoder(shipped)
         wide = max(encoder.largest_id, end_id) >= 1 << 16
         for batch in batches:
-            for chunk in in_chunks(batch, "text"):
+            for chunk in in_chunks(batch, "text", _CHUNK_BYTES):
                 ids, bounds = with_end(*encoder.encode(chunk["text"]), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -119,9 +121,9 @@ def _binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def _points(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each document as a cell of the curve's grid, one column per dimension."""
     n = len(bounds) - 1
-    doc = np.repeat(np.arange(n), np.diff(bounds))
-    bucket = (ids * np.uint32(2654435761)) >> np.uint32(24)
-    vectors = np.log1p(np.bincount(doc * _BUCKETS + bucket, minlength=n * _BUCKETS).reshape(n, _BUCKETS))
+    bucket = np.repeat(np.arange(n) * _BUCKETS, np.diff(bounds))
+    bucket += (ids * np.uint32(2654435761)) >> np.uint32(24)
+    vectors = np.log1p(np.bincount(bucket, minlength=n * _BUCKETS).reshape(n, _BUCKETS))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     directions = np.random.default_rng(7).standard_normal((_BUCKETS, _DIMENSIONS))
     spread = 1 / (1 + np.exp(-1.7 * vectors @ directions))  # about even over 0 to 1
