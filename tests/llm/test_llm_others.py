@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from parity.llm import near_vectors as near_vectors_module
 from parity.llm.chats import PARTS, conversation_digests, format_turns, read_turns
 from parity.llm.components import components
 from parity.llm.near_vectors import near_vectors
@@ -73,6 +74,19 @@ def test_near_vectors_against_brute_force(spark, vectors):
     assert found[202].component_id == 0 and not found[202].kept and found[0].kept
 
 
+def test_dense_group_of_near_vectors_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors_module, "_LIST_ROWS", 1000, raising=False)
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((4000, 64))
+    x[200:] = x[0] + 0.11 * rng.standard_normal((3800, 64))
+    found = near_vectors(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    counts = np.array([r.n_links for r in sorted(found)])
+    assert (counts <= links).all() and counts.sum() >= 0.999 * links.sum()
+    assert sum(r.kept for r in found) == 200
+
+
 def test_top_k_is_exact(spark, vectors):
     whole = np.floor(4 * vectors).astype(int)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)] + [(999, None)], "vec_id long, vector array<bigint>")
