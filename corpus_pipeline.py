@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm.language import UNKNOWN, fit_languages, predict_languages
+from parity.llm.language import fit_languages, predict_languages
 from parity.llm.lines import drop_shared_lines
 from parity.llm.mixing import mix_sources, shuffled_shards
 from parity.llm.packing import pack_documents
@@ -20,8 +20,9 @@ from parity.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language; name the language of those that lack a label."""
-    found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a letter; name the language of those that lack a label (``und`` if
+    no document has one to learn from)."""
+    found = predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), fit_languages(docs))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

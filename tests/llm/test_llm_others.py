@@ -100,6 +100,12 @@ def test_top_k_is_exact(spark, vectors):
     assert top_k(table.limit(0), table).count() == 0
 
 
+def test_pipeline_keeps_documents_without_any_label(spark):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(50)] + [(60, 70), (70, 60), (80, 80)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
