@@ -5,18 +5,19 @@ document's set the same way. Two similar documents differ in so few n-grams that
 fragments must be equal: those find the candidates. Their overlap is then counted fragment by
 fragment and summed for each pair, which ends early once the rest can't make up for what is
 missing. Equal sets are one node throughout, and each task returns only links that join groups,
-so large groups of copies never turn into pairs.
+so large groups of copies never turn into pairs. No task holds more than two bounded blocks of a
+group.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,6 +30,11 @@ _PARTS = 64
 _STRIDE = 4096
 #: Bytes of text hashed in one go; a task needs about 15 times as much memory.
 _CHUNK_BYTES = 1 << 20
+#: In one block: documents that share a fragment, and shingles of a group of candidates (where a
+#: document counts as ``_LEAST_SHINGLES`` at least).
+_BLOCK_HOLDERS, _BLOCK_SHINGLES, _LEAST_SHINGLES = 16384, 1 << 19, 256
+#: Members of a list that all its blocks hold, to link the blocks with each other.
+_ANCHORS = 16
 _M1, _M2, _M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 _M1_INVERSE = np.uint64(pow(int(_M1), -1, 1 << 64))
 
@@ -60,16 +66,28 @@ def similar_documents(
 
     # Documents with an equal fragment meet; what their counts by fragment allow makes them candidates.
     signs = sets.select("node", F.explode("signs").alias("sign"))
-    met = signs.withColumn("many", F.count("*").over(Window.partitionBy("sign")) > 1).where("many").drop("many")
-    met = met.join(sets.select("node", "n", "counts"), "node").select("sign", "node", "n", "counts")
-    met = met.repartition("sign").sortWithinPartitions("sign", "n", "node")
-    candidates = components(met.mapInArrow(lambda b: _candidates(b, percent), "a long, b long"))
+    holders = signs.withColumn("total", F.count("*").over(Window.partitionBy("sign"))).where("total > 1")
+    holders = saved(holders.select(F.col("sign").alias("list"), "node", F.lit(1).alias("weight"), "total"), "holders")
 
-    # Each group of candidates meets once with its whole sets.
-    groups = sets.join(candidates, "node").select("node", "root", "key", F.col("first_doc").alias("doc"))
-    texts = texts.join(groups, F.col("doc_id").eqNullSafe(F.col("doc"))).select("root", "node", "key", "text")
-    texts = texts.repartition("root").sortWithinPartitions("root", "node")
-    linked = saved(texts.mapInArrow(lambda b: _linked(b, words, percent), "node long, first_node long"), "linked")
+    def close(placed: DataFrame) -> DataFrame:
+        met = placed.join(sets.select("node", "n", "counts"), "node").select("place", "node", "n", "counts")
+        met = met.repartition("place").sortWithinPartitions("place", "n", "node")
+        return met.mapInArrow(lambda b: _candidates(b, percent), "a long, b long")
+
+    candidates = saved(components(_links(holders, _BLOCK_HOLDERS, close)), "candidates")
+
+    # Each group of candidates meets with its whole sets.
+    groups = sets.join(candidates, "node").select(F.col("root").alias("list"), "node", F.greatest("n", F.lit(_LEAST_SHINGLES)).alias("weight"))
+    totals = groups.groupBy("list").agg(F.sum("weight").alias("total")).where(F.col("total") > _BLOCK_SHINGLES)
+    groups = groups.join(F.broadcast(totals), "list", "left").withColumn("total", F.coalesce("total", "weight"))
+
+    def similar(placed: DataFrame) -> DataFrame:
+        named = placed.join(sets.select("node", "key", F.col("first_doc").alias("doc")), "node")
+        met = texts.join(named, F.col("doc_id").eqNullSafe(F.col("doc"))).select("place", "node", "key", "text")
+        met = met.repartition("place").sortWithinPartitions("place", "node")
+        return met.mapInArrow(lambda b: _linked(b, words, percent), "a long, b long")
+
+    linked = components(_links(groups, _BLOCK_SHINGLES, similar)).withColumnRenamed("root", "first_node")
 
     nodes = sets.select("node", "key", "first_doc").join(linked, "node", "left").withColumn("first_node", F.coalesce("first_node", "node"))
     names = nodes.groupBy("first_node").agg(F.min("first_doc").alias("component_id"))
@@ -78,6 +96,48 @@ def similar_documents(
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _links(members: DataFrame, at_most: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that connect all members (list, node, weight, total) whose lists hold a chain
+    of links between them. ``compare`` finds the links among the nodes of each place.
+
+    Lists that weigh more than ``at_most`` are cut into blocks with some members in common, which
+    joins the blocks of a dense group. What is then outside a list's largest tree meets every
+    other block, so that no pair of separate trees is left out.
+    """
+    zero = F.lit(0).cast("long")
+
+    def blocks(total: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.col(total) / at_most)).cast("long")
+
+    def every(total: str) -> Column:
+        return F.sequence(zero, blocks(total) - 1)
+
+    anchor = F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("total") / F.col("weight") / _ANCHORS)) == 0
+    own = F.when(anchor, every("total")).otherwise(F.array(F.pmod(F.xxhash64("node"), blocks("total"))))
+    placed = members.select("list", "node", F.explode(own).alias("block"))
+    found = saved(compare(placed.select(F.xxhash64("list", "block").alias("place"), "node")), "block-links")
+    long = members.where(F.col("total") > at_most)
+    if long.isEmpty():
+        return found
+
+    long = saved(long.join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node")), "long-lists")
+    trees = long.groupBy("list", "root").agg(F.sum("weight").alias("tree"))
+    lists = trees.groupBy("list").agg(F.max_by("root", F.struct("tree", "root")).alias("main"), F.max("tree").alias("inside"), F.sum("tree").alias("all"))
+    lists = lists.where("all > inside").select("list", "main", "inside", (F.col("all") - F.col("inside")).alias("outside"))
+    long = long.join(F.broadcast(lists), "list").withColumn("out", F.col("root") != F.col("main"))
+    block = F.pmod(F.xxhash64("node"), F.when(F.col("out"), blocks("outside")).otherwise(blocks("inside")))
+    long = long.withColumn("block", block)
+
+    def pair(low: Column, high: Column, inside: bool) -> Column:
+        return F.xxhash64("list", low, high, F.lit(inside))
+
+    with_inside = F.transform(every("inside"), lambda other: pair(F.col("block"), other, True))
+    with_outside = F.transform(every("outside"), lambda other: pair(F.least("block", other), F.greatest("block", other), False))
+    from_inside = F.transform(every("outside"), lambda other: pair(other, F.col("block"), True))
+    places = F.when(F.col("out"), F.concat(with_inside, with_outside)).otherwise(from_inside)
+    return found.union(saved(compare(long.select(F.explode(places).alias("place"), "node")), "block-links"))
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's shingles."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -202,7 +262,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
 
 
 def _linked(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """For each candidate, the first document of its group that links reach."""
+    """Links from each candidate to the first document that links reach in the same place."""
 
     def read(batches):
         for batch in batches:
@@ -210,13 +270,13 @@ def _linked(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iter
                 sets = [x.tobytes() for x in shingle_sets(chunk["text"], words)]
                 keys = [hashlib.blake2b(x, digest_size=16).digest() for x in sets]
                 mine = pa.array([a == b for a, b in zip(keys, chunk["key"].to_pylist())])  # not a namesake's text
-                yield pa.RecordBatch.from_arrays([chunk["root"], chunk["node"], pa.array(sets, pa.large_binary())], names=["root", "node", "set"]).filter(mine)
+                yield pa.RecordBatch.from_arrays([chunk["place"], chunk["node"], pa.array(sets, pa.large_binary())], names=["place", "node", "set"]).filter(mine)
 
     for table in by_key(read(batches)):
         node, first = np.unique(table["node"].to_numpy(), return_index=True)
         sets = table["set"].take(pa.array(first)).to_pylist()
         group = linked_sets([np.frombuffer(x, np.uint64) for x in sets], percent)
-        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[group])], names=["node", "first_node"])
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[group])], names=["a", "b"])
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:

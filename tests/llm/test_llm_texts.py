@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from parity.llm import shingles
 from parity.llm.encoder import TextEncoder
 from parity.llm.language import fit_languages, predict_languages
 from parity.llm.lines import drop_shared_lines
@@ -114,6 +116,45 @@ def test_similar_documents_equal_brute_force(docs):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows if r.doc_id is not None} == {i: (len(s), first[i]) for i, s in sets.items()}
 
 
+def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_BLOCK_HOLDERS", 60, raising=False)
+    monkeypatch.setattr(shingles, "_BLOCK_SHINGLES", 60 * 256, raising=False)
+
+    def bounded(compare):
+        def checked(batches, *args):
+            sizes = Counter()
+
+            def counted():
+                for batch in batches:
+                    sizes.update(batch.column(0).to_pylist())
+                    yield batch
+
+            yield from compare(counted(), *args)
+            assert max(sizes.values(), default=0) <= 250
+
+        return checked
+
+    monkeypatch.setattr(shingles, "_candidates", bounded(shingles._candidates))
+    monkeypatch.setattr(shingles, "_linked", bounded(shingles._linked))
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(3000)]
+    base = list(rng.choice(words, 120))
+    texts = [[*base[:k], f"new{k}x{i}", *base[k + 1 :]] for i in range(400) for k in [int(rng.integers(120))]]
+    # A chain leads away from the group: each text is similar to the one before it only.
+    for step in range(1, 13):
+        texts.append([f"other{j}" if j < 6 * step else w for j, w in enumerate(base)])
+    texts += [list(rng.choice(words, 120)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(t[i : i + 3]) for i in range(len(t) - 2)} for t in texts]
+    first = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if first[a] != first[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((first[a], first[b]))
+            first = [low if f == high else f for f in first]
+    found = {r.doc_id: r.component_id for r in similar_documents(docs, words=3, percent=80).collect()}
+    assert found == dict(enumerate(first))
+
+
 def test_mix_meets_targets(docs):
     mixed = mix_sources(docs, weights=[5, 2, 1], budget=1.5, most=2, n_shards=5).collect()
     assert len(mixed) == docs.count()
