@@ -33,10 +33,16 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
-    groups = similar_documents(docs, words=5, percent=80)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated; those without
+    an id come last.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    groups = similar_documents(rows.select(key.alias("key"), "text"), words=5, percent=80, id_col="key")
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.__row")
+    return rows.join(others, "__row", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -106,6 +106,14 @@ def test_pipeline_keeps_documents_without_any_label(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()) == [1, 4]
 
 
+def test_pipeline_drops_copies_by_row(spark):
+    rng = np.random.default_rng(9)
+    a, b, c, d = (" ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(40)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, a), (3, d), (None, d)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (3, d)], key=str)
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(50)] + [(60, 70), (70, 60), (80, 80)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
