@@ -21,8 +21,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A run of 12 or more key characters with a digit, or of 16 or more capitals.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|[A-Z]{16})[A-Za-z0-9+/_-]{12,}={0,2}")
+#: A run of 12 or more key characters with a digit, or of 16 or more capitals or letters in mixed case.
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|[A-Z]{16}|(?=[A-Za-z+/_-]{16})[A-Z+/_-]*[a-z+/_-]+[A-Z])[A-Za-z0-9+/_-]{12,}={0,2}")
+#: Any value that is given to a name like password or token, in quotes or up to white space.
+_ASSIGNED = re.compile(
+    r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credential)[\w-]{0,32}[\\"'\]]{0,3}[ \t]{0,8}(?::=|=>|[=:])[ \t]{0,8}"""
+    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|(\S*[^\s,;]|\S+))"""
+)
+#: The password in scheme://user:password@host.
+_IN_URL = re.compile(r"://[^\s:/@]*:([^\s/]+)@")
 _WORD = re.compile(r"[^\W\d_]+|[=:]")
 _NEIGHBOUR_BUCKETS, _PATH_BUCKETS = 64, 8
 _CONTEXT = 48
@@ -47,7 +54,7 @@ def fit_secret_filter(labelled: DataFrame, text_col: str = "text", path_col: str
     rows = rows.select(F.col(text_col).alias("text"), F.col(path_col).cast("string").alias("path"), F.col(label_col).cast("double").alias("label"))
     rows = rows.orderBy(F.xxhash64("text"), "text").limit(at_most)
     found = rows.toPandas()  # bounded by at_most
-    seen = Counter(w for text in found["text"] for w in _WORD.findall(_CANDIDATE.sub(" ", text).lower()))
+    seen = Counter(w for text in found["text"] for w in _WORD.findall(_without_candidates(text).lower()))
     pairs = np.ones((27, 27))
     for word, n in seen.items():
         codes = _letters(word)
@@ -56,8 +63,8 @@ def fit_secret_filter(labelled: DataFrame, text_col: str = "text", path_col: str
     words = frozenset(w for w, n in seen.most_common(5000) if len(w) > 2)
     points = []
     for text, path, label in found.itertuples(index=False):
-        if match := _CANDIDATE.search(text):
-            points.append((_features(match, text, path, pairs, words), label))
+        if spans := candidates(text):
+            points.append((_features(*spans[0], text, path, pairs, words), label))
     frame = labelled.sparkSession.createDataFrame(points, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label")
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=1, featureSubsetStrategy="0.3").fit(frame)
     return SecretFilter(forest, pairs, words)
@@ -78,8 +85,8 @@ def scan_secrets(docs: DataFrame, learned: SecretFilter, id_col: str = "doc_id",
             rows = []
             for doc, text, path in zip(*batch.columns):
                 text = text.as_py() or ""
-                for m in _CANDIDATE.finditer(text):
-                    rows.append((doc.as_py(), m.start(), len(m[0]), m[0], _features(m, text, path.as_py(), pairs, words)))
+                for start, end in candidates(text):
+                    rows.append((doc.as_py(), start, end - start, text[start:end], _features(start, end, text, path.as_py(), pairs, words)))
             if rows:
                 kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["doc_id", "start", "length", "candidate", "x"])
@@ -92,13 +99,34 @@ def scan_secrets(docs: DataFrame, learned: SecretFilter, id_col: str = "doc_id",
     return learned.forest.transform(found).select("doc_id", "start", "length", "sha256", score.alias("score"), (score >= 0.5).alias("is_secret"))
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of all that could be a key or password, in order; of those that overlap,
+    the first and longest."""
+    spans = [m.span() for m in _KEY.finditer(text)]
+    spans += [m.span(m.lastindex) for pattern in (_ASSIGNED, _IN_URL) for m in pattern.finditer(text)]
+    found, last = [], 0
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if start >= last:
+            found.append((start, end))
+            last = end
+    return found
+
+
+def _without_candidates(text: str) -> str:
+    kept, last = [], 0
+    for start, end in candidates(text):
+        kept.append(text[last:start])
+        last = end
+    return " ".join([*kept, text[last:]])
+
+
 def _letters(text: str) -> np.ndarray:
     codes = np.frombuffer(text.lower().encode("latin-1", "replace"), np.uint8).astype(int) - 96
     return np.where((codes > 0) & (codes < 27), codes, 0)
 
 
-def _features(match: re.Match, text: str, path: str | None, pairs: np.ndarray, words: frozenset[str]) -> list[float]:
-    found = match[0]
+def _features(start: int, end: int, text: str, path: str | None, pairs: np.ndarray, words: frozenset[str]) -> list[float]:
+    found = text[start:end]
     codes = np.frombuffer(found.encode(), np.uint8)
     kind = np.select([(codes >= 48) & (codes < 58), (codes >= 65) & (codes < 91), (codes >= 97) & (codes < 123)], [0, 1, 2], 3)
     letters = _letters(found)
@@ -109,15 +137,15 @@ def _features(match: re.Match, text: str, path: str | None, pairs: np.ndarray, w
     own = [
         float(len(found)),
         *(float((kind == k).mean()) for k in range(4)),
-        float((kind[1:] != kind[:-1]).mean()),
+        float((kind[1:] != kind[:-1]).sum() / max(1, len(kind) - 1)),
         prose,
         covered,
         float(-(counts * np.log2(counts)).sum()),
         float(set(found.lower()) <= set("0123456789abcdef")),
     ]
     near = np.zeros(_NEIGHBOUR_BUCKETS)
-    before = _WORD.findall(text[max(0, match.start() - _CONTEXT) : match.start()].lower())[-3:]
-    after = _WORD.findall(text[match.end() : match.end() + _CONTEXT].lower())[:1]
+    before = _WORD.findall(text[max(0, start - _CONTEXT) : start].lower())[-3:]
+    after = _WORD.findall(text[end : end + _CONTEXT].lower())[:1]
     for word in before:
         near[zlib.crc32(word.encode()) % _NEIGHBOUR_BUCKETS] = 1
     where = np.zeros(_PATH_BUCKETS)

@@ -10,7 +10,7 @@ from parity.llm import near_vectors as near_vectors_module
 from parity.llm.chats import PARTS, conversation_digests, format_turns, read_turns
 from parity.llm.components import components
 from parity.llm.near_vectors import near_vectors
-from parity.llm.secrets import fit_secret_filter, scan_secrets
+from parity.llm.secrets import candidates, fit_secret_filter, scan_secrets
 from parity.llm.top_k import top_k
 
 
@@ -51,6 +51,21 @@ def test_secrets_on_held_out_findings(spark):
     assert hashlib.sha256(text[found[300].start :][: found[300].length].encode()).hexdigest() == found[300].sha256
 
 
+def test_every_kind_of_secret_is_a_candidate():
+    # Made-up credentials.
+    texts = {
+        "password=Tr0ub4dor&3": ["Tr0ub4dor&3"],
+        'PASSWORD: "two words", next': ["two words"],
+        "{'db_passwd': 'x'}": ["x"],
+        "api_key := häßlich, user=me": ["häßlich"],
+        "see postgres://me:p@ss:w0rd@host:5432/db": ["p@ss:w0rd"],
+        "plain qWeRtZuIoPaSdFgHj here": ["qWeRtZuIoPaSdFgHj"],
+        "token=0123456789abcdef!x and 0123456789abcdef": ["0123456789abcdef!x", "0123456789abcdef"],
+        "an ordinary sentence, without any of them": [],
+    }
+    assert {text: [text[a:b] for a, b in candidates(text)] for text in texts} == texts
+
+
 @pytest.fixture(scope="module")
 def vectors():
     rng = np.random.default_rng(3)
