@@ -43,12 +43,10 @@ def format_turns(turns: DataFrame, content_col: str = "text", conv_col: str = "c
     """
     content = F.col(content_col)
     if turns.schema[content_col].dataType.typeName() == "string":
-        text, attachments = escape(F.coalesce(content, F.lit(""))), F.lit(None)
-    else:
-        parts = F.filter(F.coalesce(content, F.array().cast(PARTS)), lambda p: p.isNotNull())
-        text = F.array_join(F.transform(parts, _visit), "")
-        attachments = F.transform(F.filter(parts, lambda p: p["type"] != "text"), _record)
-    attachments = F.coalesce(attachments, F.array()).cast("array<struct<type string, ref string, place int, n_tokens long>>")
+        content = F.array(F.struct(F.lit("text").alias("type"), content.alias("text"), F.lit(None).alias("ref"), F.lit(None).alias("units"))).cast(PARTS)
+    parts = F.filter(F.coalesce(content, F.array().cast(PARTS)), lambda p: p.isNotNull())
+    text = F.array_join(F.transform(parts, _visit), "")
+    attachments = F.transform(F.filter(parts, lambda p: p["type"] != "text"), _record).cast("array<struct<type string, ref string, place int, n_tokens long>>")
     role = F.coalesce(F.col(role_col), F.lit(""))
     line = F.replace(F.replace(escape(role), F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
     head = F.concat(F.lit("<s>"), line, F.lit("\n"))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from parity.llm import chats
 from parity.llm import near_vectors as near_vectors_module
 from parity.llm.chats import PARTS, conversation_digests, format_turns, read_turns
 from parity.llm.components import components
@@ -35,6 +36,13 @@ def test_attachments_leave_placeholders(spark):
     assert row.attachment_tokens == 1274
 
 
+def test_plain_text_goes_through_the_visitor_of_parts(spark, monkeypatch):
+    visited, visit = [], chats._visit
+    monkeypatch.setattr(chats, "_visit", lambda part: visited.append(part) or visit(part))
+    format_turns(spark.createDataFrame([(1, 0, "user", "hi")], "conv_id long, turn long, role string, text string"))  # made-up turn
+    assert visited
+
+
 def test_secrets_on_held_out_findings(spark):
     # Made-up credentials and look-alikes.
     def passage(i):
