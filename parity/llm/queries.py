@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parity.llm.byte_prefixes import decode_ids, encode_texts
 from parity.llm.language import fit_languages, predict_languages
 from parity.llm.lines import drop_shared_lines
 from parity.llm.mixing import mix_sources
@@ -16,8 +18,12 @@ from parity.llm.saved import saved
 from parity.llm.shingles import similar_documents
 from parity.llm.token_files import read_token_files, token_folder, write_token_files
 from parity.llm.top_k import top_k
+from parity.llm.vector_codes import compress_vectors
 from parity.tables import read_table
 
+#: How the texts for the byte-level rank files are split into pieces.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def tokenizer(name: str) -> str:
     """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -77,3 +83,22 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
     vectors = saved(rows.select("vec_id", whole.alias("vector")), "whole-vectors")
     return top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text as ids of a byte-level vocabulary for many languages and decoded again, as checksums."""
+    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks, SPLIT_PATTERN), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 codes of one byte, with its error and the summed error of its label."""
+    codes, books = compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    rows = saved(codes.select("row.vec_id", "row.label", code.alias("code"), "error"), "vector-codes")
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    found = rows.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
