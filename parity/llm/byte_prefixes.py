@@ -11,9 +11,9 @@ from __future__ import annotations
 import base64
 import itertools
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -26,8 +26,8 @@ from parity.llm.encoder import in_chunks
 #: Characters of pieces (each counts as so many more) and pairs of tokens that one worker
 #: remembers; only speed depends on it.
 _REMEMBERED, _OVERHEAD, _PAIRS = 80_000_000, 200, 1_000_000
-#: Characters from which a text's pieces are listed in stretches.
-_LONG = 1 << 20
+#: Bytes of text encoded in one go, and characters from which a text's pieces come in stretches.
+_LONG = 2 << 20
 #: How far behind its own end a match of a split pattern may look (``'re`` needs three characters).
 _LOOKAHEAD = 3
 _NONE = 1 << 62
@@ -61,10 +61,6 @@ class PrefixEncoder:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._longest = max(map(len, ranks))
-        self._finder = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self._finder.add_word(token.decode("latin-1"), (rank, len(token)))
-        self._finder.make_automaton()
         self._split = regex.compile(pattern)
         self._unlike = unlike
         self._odd = np.zeros(0x110000, bool)
@@ -76,13 +72,17 @@ class PrefixEncoder:
 
     def extend(self, last: list[int], data: bytes) -> list[int]:
         """Complete the table ``last`` of a prefix of ``data``; ``[-1]`` is that of no bytes."""
-        done = len(last) - 1
-        begin = max(0, done + 1 - self._longest)
-        last += [-1] * (len(data) - done)
-        for end, (token, size) in self._finder.iter(data[begin:].decode("latin-1")):
-            end += begin + 1
-            if end > done and last[end] < 0 and (end == size or last[end - size] >= 0) and self._follows(last[end - size], token):
-                last[end] = token
+        rank, valid = self._ranks.get, self._valid
+        for end in range(len(last), len(data) + 1):
+            for start in range(max(0, end - self._longest), end):
+                token = rank(data[start:end])
+                if token is not None:
+                    follows = valid.get((last[start], token))
+                    if follows or (follows is None and self._follows(last[start], token)):
+                        last.append(token)
+                        break
+            else:
+                raise ValueError("the vocabulary lacks a byte")
         return last
 
     def ids(self, last: list[int]) -> list[int]:
@@ -95,12 +95,9 @@ class PrefixEncoder:
 
     def _follows(self, before: int, token: int) -> bool:
         """Whether merging keeps ``token`` whole after the token ``before`` (-1: at the start)."""
-        pair = before, token
-        found = self._valid.get(pair)
-        if found is None:
-            if len(self._valid) >= _PAIRS:
-                self._valid.clear()
-            found = self._valid[pair] = self._stays(self._tokens[before] if before >= 0 else b"", self._tokens[token])
+        if len(self._valid) >= _PAIRS:
+            self._valid.clear()
+        found = self._valid[before, token] = self._stays(self._tokens[before] if before >= 0 else b"", self._tokens[token])
         return found
 
     def _stays(self, before: bytes, token: bytes) -> bool:
@@ -130,26 +127,52 @@ class PrefixEncoder:
             return (m.group() for m in self._split.finditer(text, start))
         return iter(self._split.findall(text, start))
 
-    def piece_ids(self, piece: str, last: list[int] | None = None) -> list[int]:
-        """The ids of one piece; a piece that is a token is never split."""
-        data = piece.encode()
-        rank = self._ranks.get(data)
-        return [rank] if rank is not None else self.ids(last or self.extend([-1], data))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text as little-endian 32-bit integers."""
-        return b"".join(map(self._joined, itertools.batched(self.pieces(text), 8192)))
-
-    def _joined(self, pieces: tuple[str, ...]) -> bytes:
+    def piece_ids(self, piece: str, last: list[int]) -> list[int]:
+        """The ids of one piece with its table; a piece that is a token is never split."""
+        rank = self._ranks.get(piece.encode())
+        return [rank] if rank is not None else self.ids(last)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts as little-endian 32-bit integers."""
+        found: list[bytes] = []
+        for text in texts:
+            if len(text) > _LONG:
+                found.append(b"".join(self._joined([some])[0] for some in itertools.batched(self.pieces(text), _LONG >> 3)))
+        long = iter(found)
+        short = iter(self._joined([list(self.pieces(text)) for text in texts if len(text) <= _LONG]))
+        return [next(long if len(text) > _LONG else short) for text in texts]
+
+    def _joined(self, texts: list[Sequence[str]]) -> list[bytes]:
         known = self._known
-        for piece in set(pieces).difference(known):
-            known[piece] = self._older.get(piece) or np.array(self.piece_ids(piece), "<i4").tobytes()
-            self._room -= len(piece) + _OVERHEAD
-        found = b"".join(map(known.__getitem__, pieces))
+        self._learn(set().union(*texts).difference(known))
+        found = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
         if self._room < 0:  # pieces that have been of use since stay
             self._known, self._older, self._room = {}, known, _REMEMBERED
         return found
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces in order, so that each goes on from the prefix it shares with the last."""
+        before, table = b"", [-1]
+        for piece in sorted(pieces):
+            ids = self._older.get(piece)
+            if ids is None:
+                data = piece.encode()
+                table = self.extend(table[: _shared(before, data) + 1], data)
+                ids = array("i", self.piece_ids(piece, table)).tobytes()
+                before = data
+            self._known[piece] = ids
+            self._room -= len(piece) + _OVERHEAD
+
+
+def _shared(a: bytes, b: bytes) -> int:
+    """The length of the common prefix."""
+    n = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        n += 1
+    return n
+
 
 class LiveText:
     """A text under edit with its exact ids: a change encodes only the pieces it touches, and of
@@ -187,8 +210,7 @@ class LiveText:
             data, table = piece.encode(), [-1]
             if old:
                 before, known = old.pop()
-                same = next((i for i, (a, b) in enumerate(zip(before, data)) if a != b), min(len(before), len(data)))
-                table = known[: same + 1]
+                table = known[: _shared(before, data) + 1]
             tables.append(self._encoder.extend(table, data))
         self._pieces[first:rest] = pieces
         self._tables[first:rest] = tables
@@ -216,8 +238,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str, id_col: str = "
             _encoders[run] = PrefixEncoder(ranks, pattern, unlike)
         encoder = _encoders[run]
         for batch in batches:
-            for chunk in in_chunks(batch, "text", 4 << 20):
-                found = [encoder.encode(text or "") for text in chunk["text"].to_pylist()]
+            for chunk in in_chunks(batch, "text", _LONG):
+                found = encoder.encode([text or "" for text in chunk["text"].to_pylist()])
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
                 yield pa.RecordBatch.from_arrays([chunk["doc_id"], ids], names=["doc_id", "ids"])
