@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Unicode white space at either end of a string, tabs and ideographic space included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# A run inside the text is passed over once: the end only matches from the start of a run.
+_EDGE_SPACE = r"(?U)^\s++|(?<!\s)\s++$"
 
 
 def trim_ws(c: Column) -> Column:

@@ -64,10 +64,8 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
         *records.columns, "_v", F.inline(F.array(F.struct(payload.alias("_p"))))
     )
     p = F.col("_p")
-    has_payload = p.isNotNull() & ~F.is_variant_null(p)
-    env = F.when(has_payload, p).otherwise(v)
-    # A payload or document that is not an object has no op field, so the op test
-    # also rejects it.
+    # A document that is not an object has no op field, so the op test also rejects it.
+    env = F.when(F.schema_of_variant(p).startswith("OBJECT"), p).otherwise(v)
     op = F.try_variant_get(env, "$.op", "variant")
     good = (
         v.isNotNull()
@@ -272,6 +270,8 @@ def _decimal_from_hex(scale: Column, h: Column) -> Column:
 
 
 def _with_scale(mag_text: Column, scale: Column, negative: Column) -> Column:
+    # Zeros for a negative scale; numbers of over 38 digits are none of Spark's decimals anyway.
+    zeros = F.when((scale < 0) & (mag_text != "0"), F.repeat(F.lit("0"), F.least(-scale, F.lit(40)))).otherwise(F.lit(""))
     digits = F.when(F.length(mag_text) < scale + 1, F.lpad(mag_text, scale + 1, "0")).otherwise(mag_text)
     body = F.when(
         scale > 0,
@@ -280,7 +280,7 @@ def _with_scale(mag_text: Column, scale: Column, negative: Column) -> Column:
             F.lit("."),
             F.substring(digits, F.length(digits) - scale + 1, 1000),
         ),
-    ).otherwise(digits)
+    ).otherwise(F.concat(digits, zeros))
     return F.when(mag_text.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
     )

@@ -158,7 +158,7 @@ def bind_pg(sql: Column, detail: Column) -> Column:
         items,
         lambda x: F.struct(
             F.regexp_extract(x, r"^\$([0-9]+)", 1).alias("n"),
-            F.regexp_extract(x, r"^\$[0-9]+ = (.*)$", 1).alias("v"),
+            F.regexp_extract(x, r"(?s)^\$[0-9]+ = (.*)$", 1).alias("v"),
         ),
     )
     tokens = F.regexp_extract_all(sql, F.lit(_PG_TOKENS), 1)

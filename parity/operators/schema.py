@@ -303,9 +303,7 @@ def diff_primary_keys(keys: DataFrame, tables: DataFrame | None = None) -> DataF
 
 def compare_schemas(columns: DataFrame, keys: DataFrame) -> DataFrame:
     """All findings: one-sided tables, then column, NOT NULL, index, foreign and primary key
-    drift of tables on both sides, in one shape. Key findings are those of the key
-    comparisons (which judge sides by the key catalog), kept for tables that exist in
-    both column catalogs."""
+    drift of tables on both sides of the column catalog, in one shape."""
     both = tables_on_both_sides(distinct_columns(columns))
     null = F.lit(None).cast("string")
     tables = one_sided_tables(columns).select(
@@ -321,7 +319,7 @@ def compare_schemas(columns: DataFrame, keys: DataFrame) -> DataFrame:
         "finding", F.col("source_nullable").cast("string").alias("source_value"),
         F.col("target_nullable").cast("string").alias("target_value"),
     )
-    idx = diff_indexes(keys).select(
+    idx = diff_indexes(keys, tables=both).select(
         "table_name", F.lit("index").alias("kind"), F.col("index_name").alias("object_name"), "finding",
         F.array_join("source_columns", ",").alias("source_value"),
         F.array_join("target_columns", ",").alias("target_value"),
@@ -330,7 +328,7 @@ def compare_schemas(columns: DataFrame, keys: DataFrame) -> DataFrame:
         "table_name", F.lit("foreign_key").alias("kind"), F.col("constraint_name").alias("object_name"),
         "finding", "source_value", "target_value",
     )
-    pks = diff_primary_keys(keys).select(
+    pks = diff_primary_keys(keys, both).select(
         "table_name", F.lit("primary_key").alias("kind"), null.alias("object_name"), "finding",
         F.array_join("source_columns", ",").alias("source_value"),
         F.array_join("target_columns", ",").alias("target_value"),

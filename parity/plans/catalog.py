@@ -17,6 +17,11 @@ def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "db_key_columns")
 
 
+def _tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that both column catalogs know, with or without keys."""
+    return schema.tables_on_both_sides(schema.distinct_columns(_columns(spark, data_dir)))
+
+
 def map_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.map_types(_columns(spark, data_dir))
 
@@ -30,7 +35,7 @@ def diff_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema.diff_indexes(_keys(spark, data_dir))
+    return schema.diff_indexes(_keys(spark, data_dir), tables=_tables(spark, data_dir))
 
 
 def diff_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +43,7 @@ def diff_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema.diff_primary_keys(_keys(spark, data_dir))
+    return schema.diff_primary_keys(_keys(spark, data_dir), _tables(spark, data_dir))
 
 
 def group_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:

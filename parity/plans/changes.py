@@ -32,7 +32,10 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.decode_changes(_events(spark, data_dir))
+    """Decoded records; those that can't be decoded are written to dead letters."""
+    events = _events(spark, data_dir)
+    cdc.undecodable_records(events).write.mode("overwrite").parquet(job_path(spark, data_dir, "decode_changes", "dead_letters"))
+    return cdc.decode_changes(events)
 
 
 def filter_cdc_tables(spark: SparkSession, data_dir: str) -> DataFrame:

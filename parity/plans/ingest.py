@@ -23,7 +23,10 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_typed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csvlines.read_typed_csv(_lines(spark, data_dir))
+    """Typed rows; lines of the wrong width are written to dead letters."""
+    lines = _lines(spark, data_dir)
+    csvlines.bad_width_lines(lines).write.mode("overwrite").parquet(job_path(spark, data_dir, "read_typed_csv", "dead_letters"))
+    return csvlines.read_typed_csv(lines)
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

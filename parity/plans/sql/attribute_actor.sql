@@ -5,7 +5,7 @@ WITH first_seen AS (
 ), enveloped AS (
     SELECT topic, f.p AS kafka_partition, f.o AS kafka_offset,
            CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN
-                CASE WHEN json_type(msg_value, '$.payload') IS NOT NULL AND json_type(msg_value, '$.payload') <> 'NULL'
+                CASE WHEN json_type(msg_value, '$.payload') = 'OBJECT'
                      THEN json_extract(msg_value, '$.payload') ELSE msg_value::JSON END
            END AS env
     FROM first_seen

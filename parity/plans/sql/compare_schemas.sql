@@ -61,7 +61,7 @@ SELECT table_name, 'index', index_name, finding, array_to_string(source_columns,
 -- Oracle indexes matched to PostgreSQL indexes named like them plus _IDX, compared as sets.
 WITH k AS (SELECT DISTINCT ON (db_side, table_name, constraint_name, position) * FROM db_key_columns),
 both_sides AS (
-    SELECT upper(table_name) AS t FROM k GROUP BY 1 HAVING count(DISTINCT db_side) = 2
+    SELECT upper(table_name) AS t FROM db_columns GROUP BY 1 HAVING count(DISTINCT db_side) = 2
 ), ix AS (
     SELECT db_side, upper(table_name) AS t, upper(constraint_name) AS name,
            list(upper(column_name) ORDER BY position) AS cols
@@ -117,7 +117,7 @@ SELECT table_name, 'primary_key', NULL, finding, array_to_string(source_columns,
 -- Primary key lists compared in order for tables with keys on both sides.
 WITH k AS (SELECT DISTINCT ON (db_side, table_name, constraint_name, position) * FROM db_key_columns),
 both_sides AS (
-    SELECT upper(table_name) AS t FROM k GROUP BY 1 HAVING count(DISTINCT db_side) = 2
+    SELECT upper(table_name) AS t FROM db_columns GROUP BY 1 HAVING count(DISTINCT db_side) = 2
 ), pk AS (
     SELECT db_side, upper(table_name) AS t, list(upper(column_name) ORDER BY position) AS cols
     FROM k WHERE constraint_type = 'primary_key' GROUP BY db_side, table_name, constraint_name

@@ -1,7 +1,7 @@
--- Primary key lists compared in order for tables with keys on both sides.
+-- Primary key lists compared in order for tables that both column catalogs know.
 WITH k AS (SELECT DISTINCT ON (db_side, table_name, constraint_name, position) * FROM db_key_columns),
 both_sides AS (
-    SELECT upper(table_name) AS t FROM k GROUP BY 1 HAVING count(DISTINCT db_side) = 2
+    SELECT upper(table_name) AS t FROM db_columns GROUP BY 1 HAVING count(DISTINCT db_side) = 2
 ), pk AS (
     SELECT db_side, upper(table_name) AS t, list(upper(column_name) ORDER BY position) AS cols
     FROM k WHERE constraint_type = 'primary_key' GROUP BY db_side, table_name, constraint_name

@@ -12,6 +12,7 @@ from parity.operators.feeds import merge_feeds
 from parity.operators.slices import rank_by_order
 from parity.streaming.logs import dedupe_with_carried_state, emitted_statements
 from parity.tables import read_table
+from parity.workspace import job_path
 
 AUDIT_OWNERS = ["SHOP"]
 AUDIT_ZONE_HOURS = 7
@@ -58,7 +59,10 @@ def bind_pg_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pglog.parse_log_times(_parsed(spark, data_dir)).select("file_name", "line_no", "ts_utc", "ok")
+    """Log times in UTC; rows without a readable time are written to dead letters."""
+    timed = pglog.parse_log_times(_parsed(spark, data_dir))
+    timed.where(~F.col("ok")).write.mode("overwrite").parquet(job_path(spark, data_dir, "parse_log_times", "dead_letters"))
+    return timed.select("file_name", "line_no", "ts_utc", "ok")
 
 
 def fingerprint_statements(spark: SparkSession, data_dir: str) -> DataFrame:

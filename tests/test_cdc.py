@@ -18,9 +18,9 @@ def _events(spark, values):
 
 
 def test_decimals(spark):
-    df = spark.createDataFrame([(0, "MDk="), (2, "MDk="), (0, "/w=="), (3, "AA=="), (0, "AIAAAAAAAAAAAAA=")], "s int, v string")
+    df = spark.createDataFrame([(0, "MDk="), (2, "MDk="), (0, "/w=="), (3, "AA=="), (0, "AIAAAAAAAAAAAAA="), (-2, "BQ=="), (-2, "AA=="), (-1, "+w==")], "s int, v string")
     got = [r[0] for r in df.select(cdc.decimal_text(F.col("s"), F.col("v"))).collect()]
-    assert got == ["12345", "123.45", "-1", "0.000", str(2**79)]
+    assert got == ["12345", "123.45", "-1", "0.000", str(2**79), "500", "0", "-50"]
 
 
 def test_times_and_labels(spark):
@@ -28,9 +28,11 @@ def test_times_and_labels(spark):
                                                 "sale_date": "1749040065379123", "qty": 5},
            "source": {"connector": "oracle", "schema": "S", "table": "T"}, "ts_ms": 1}
     wrapped = {"schema": {}, "payload": dict(env, op="x")}
-    # Made up for the test: a wrapped envelope, a numeric op, truncated JSON and a tombstone.
-    decoded = cdc.decoded_records(_events(spark, [json.dumps(env), json.dumps(wrapped), '{"op": 1}', "{bad", None]))
-    assert decoded.count() == 2
+    # Made up for the test: a wrapped envelope, a payload that is none, a numeric op, truncated JSON and a tombstone.
+    events = _events(spark, [json.dumps(env), json.dumps(wrapped), '{"op": "u", "payload": 5}', '{"op": 1}', "{bad", None])
+    assert [r["op"] for r in cdc.decoded_records(events).orderBy("kafka_offset").collect()] == ["c", "x", "u"]
+    assert cdc.undecodable_records(events).count() == 2
+    decoded = cdc.decoded_records(events.where("kafka_offset < 2"))
     times = {r["field"]: r["value_text"] for r in cdc.decode_cdc_times(decoded, offset_hours=0).collect()}
     assert times == {"order_date": "2025-06-04 12:27:45.379.123", "x_date": ""}
     labels = sorted(r["operation"] for r in cdc.label_changes(decoded).collect())

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import duckdb
 import pytest
@@ -58,6 +59,14 @@ def test_trim_removes_unicode_space(spark):
     assert df.select(trim_ws(F.col("s"))).first()[0] == "x y"
 
 
+def test_trim_takes_linear_time(spark):
+    inner = "x" + " " * 1_000_000 + "y"
+    df = spark.createDataFrame([(f"  {inner} \n",), ("   ",), ("a\n",), ("a\n\u0085",), ("",)], "s string")
+    start = time.monotonic()
+    assert [r[0] for r in df.select(trim_ws(F.col("s"))).collect()] == [inner, "", "a", "a", ""]
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("v", [0.0002, 1e7, 12345678.9, 1e-5, 1.5e-10, 123.0, 0.520322, -0.0003, 1e16, 0.1, 1e-4])
 def test_shortest_float_text_matches_repr(spark, v):
     df = spark.createDataFrame([(v,)], "d double")

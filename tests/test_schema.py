@@ -81,3 +81,13 @@ def test_catalog_jobs_find_every_kind(spark, sf001):
     assert {"table", "column", "not_null", "primary_key"} <= kinds
     statuses = {r["status"] for r in catalog.schema_verdict(spark, sf001).collect()}
     assert statuses == {"OK", "ERROR"}
+
+
+def test_keys_that_one_side_lacks_altogether_are_findings(spark):
+    cols, keys = _catalogs(spark)
+    both = schema.tables_on_both_sides(schema.distinct_columns(cols))
+    one_sided = keys.where("NOT (db_side = 'postgres' AND table_name = 't1')")
+    assert [tuple(r) for r in schema.diff_indexes(one_sided, tables=both).collect()] == [("T1", "IX_A", "missing_in_target", ["A", "B"], None)]
+    assert [tuple(r) for r in schema.diff_primary_keys(one_sided, both).collect()] == [("T1", "missing_in_target", None, ["A", "B"], None)]
+    found = schema.compare_schemas(cols, one_sided).where("kind IN ('index', 'primary_key')")
+    assert sorted(tuple(r)[:4] for r in found.collect()) == [("T1", "index", "IX_A", "missing_in_target"), ("T1", "primary_key", None, "missing_in_target")]

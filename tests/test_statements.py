@@ -30,6 +30,7 @@ def test_extract_statements(spark):
         ("a=$1", "", "a=$1"),
         ("a=$1", None, "a=$1"),
         ("a=$2", "parameters: $1 = '1', $2 = NULL", "a=NULL"),
+        ("SELECT $1, $2", "parameters: $1 = 'a\nb', $2 = 'x'", "SELECT 'a\nb', 'x'"),
     ],
 )
 def test_bind_pg(spark, sql, detail, expected):
