@@ -25,8 +25,9 @@ _SPACES = "[\\s\\x0b\\x1c-\\x1f\u0085   -     　] "
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
 #: A word of plain letters, which no tokenizer cuts further before it merges characters.
 _PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-#: Pieces remembered by one Python worker; only speed depends on it.
-_REMEMBERED = 1_200_000
+#: Pieces that one Python worker takes up before it forgets those not seen since as many others;
+#: only speed depends on it.
+_REMEMBERED = 600_000
 #: Bytes of text encoded in one go.
 _CHUNK_BYTES = 16 << 20
 
@@ -48,6 +49,7 @@ class TextEncoder:
         ids = {t: self._tokenizer.encode(t, add_special_tokens=False).ids for t in ("A", "a", " a")}
         self._lowers, self._drops_space = ids["A"] == ids["a"], ids[" a"] == ids["a"]
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +100,7 @@ class TextEncoder:
     def _ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         known = self._known
         found = list(map(known.get, pieces))
-        missing = [k for k, ids in enumerate(found) if ids is None]
+        missing = [k for k, ids in enumerate(found) if ids is None and not self._recalled(pieces[k])]
         # A stop or comma after a letter and all from a line break on are encoded on their
         # own, so that a word is encoded once whatever follows it.
         plain, parts = [], {}
@@ -107,22 +109,30 @@ class TextEncoder:
                 plain.append(pieces[k])
             else:
                 parts[k] = _parts(pieces[k])
-        self._learn(plain, {p for ps in parts.values() for p in ps if p not in known})
-        for k in missing:
-            found[k] = b"".join([known[p] for p in parts[k]]) if k in parts else known[pieces[k]]
+        self._learn(plain, {p for ps in parts.values() for p in ps if p not in known and not self._recalled(p)})
+        for k, ids in enumerate(found):
+            if ids is None:
+                found[k] = b"".join([known[p] for p in parts[k]]) if k in parts else known[pieces[k]]
         if len(known) > _REMEMBERED:
-            known.clear()
+            self._known, self._older = {}, known
         starts = np.zeros(len(found) + 1, np.int64)
         np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4, out=starts[1:])
         return np.frombuffer(b"".join(found), "<u4"), starts
 
+    def _recalled(self, piece: str) -> bool:
+        """Whether the piece was of use some time ago; it then counts as recent again."""
+        ids = self._older.get(piece)
+        if ids is not None:
+            self._known[piece] = ids
+        return ids is not None
+
     def _learn(self, plain: list[str], others: set[str]) -> None:
         """Remember pieces that are new: words of plain letters, and others (which may be such)."""
         more = set(filter(_PLAIN.fullmatch, others))
         plain = plain + list(more.difference(plain))
         words = [p.lower() for p in plain] if self._lowers else plain
         words = [p.lstrip(" ") for p in words] if self._drops_space else words
-        self._run(self._plain, list({w for w in words if w not in self._known}))
+        self._run(self._plain, list({w for w in words if w not in self._known and not self._recalled(w)}))
         if words is not plain:
             self._known.update(zip(plain, map(self._known.__getitem__, words)))
         self._run(self._tokenizer, list(others - more))

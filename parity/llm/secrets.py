@@ -21,6 +21,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parity.llm.saved import run_folder
+
 #: A run of 12 or more key characters with a digit, or of 16 or more capitals or letters in mixed case.
 _KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|[A-Z]{16}|(?=[A-Za-z+/_-]{16})[A-Z+/_-]*[a-z+/_-]+[A-Z])[A-Za-z0-9+/_-]{12,}={0,2}")
 #: Any value that is given to a name like password or token, in quotes or up to white space.
@@ -52,7 +54,9 @@ def fit_secret_filter(labelled: DataFrame, text_col: str = "text", path_col: str
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(text_col).alias("text"), F.col(path_col).cast("string").alias("path"), F.col(label_col).cast("double").alias("label"))
-    rows = rows.orderBy(F.xxhash64("text"), "text").limit(at_most)
+    # Each task offers what it has for the sample, so most rows are left out before.
+    share = min(1.0, 2 * at_most / max(1, rows.count()))
+    rows = rows.where(F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(1 << 20)) < share * (1 << 20)).orderBy(F.xxhash64("text"), "text").limit(at_most)
     found = rows.toPandas()  # bounded by at_most
     seen = Counter(w for text in found["text"] for w in _WORD.findall(_without_candidates(text).lower()))
     pairs = np.ones((27, 27))
@@ -67,7 +71,10 @@ def fit_secret_filter(labelled: DataFrame, text_col: str = "text", path_col: str
             points.append((_features(*spans[0], text, path, pairs, words), label))
     frame = labelled.sparkSession.createDataFrame(points, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label")
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=1, featureSubsetStrategy="0.3").fit(frame)
-    return SecretFilter(forest, pairs, words)
+    # A fitted forest holds on to its training run and with it the session, which tasks can't take along.
+    folder = run_folder(labelled.sparkSession, "forest")
+    forest.save(folder)
+    return SecretFilter(RandomForestClassificationModel.load(folder), pairs, words)
 
 
 def scan_secrets(docs: DataFrame, learned: SecretFilter, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:

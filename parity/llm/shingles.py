@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from parity.llm.components import Forest, components, linked_to
 from parity.llm.encoder import in_chunks
-from parity.llm.saved import saved
+from parity.llm.saved import concluded, discard, saved
 
 _SMALL = 64
 _PARTS = 64
@@ -74,7 +74,8 @@ def similar_documents(
         met = met.repartition("place").sortWithinPartitions("place", "n", "node")
         return met.mapInArrow(lambda b: _candidates(b, percent), "a long, b long")
 
-    candidates = saved(components(_links(holders, _BLOCK_HOLDERS, close)), "candidates")
+    candidates = concluded(lambda: components(_links(holders, _BLOCK_HOLDERS, close)), "candidates")
+    discard(holders)
 
     # Each group of candidates meets with its whole sets.
     groups = sets.join(candidates, "node").select(F.col("root").alias("list"), "node", F.greatest("n", F.lit(_LEAST_SHINGLES)).alias("weight"))
@@ -87,7 +88,7 @@ def similar_documents(
         met = met.repartition("place").sortWithinPartitions("place", "node")
         return met.mapInArrow(lambda b: _linked(b, words, percent), "a long, b long")
 
-    linked = components(_links(groups, _BLOCK_SHINGLES, similar)).withColumnRenamed("root", "first_node")
+    linked = concluded(lambda: components(_links(groups, _BLOCK_SHINGLES, similar)), "linked").withColumnRenamed("root", "first_node")
 
     nodes = sets.select("node", "key", "first_doc").join(linked, "node", "left").withColumn("first_node", F.coalesce("first_node", "node"))
     names = nodes.groupBy("first_node").agg(F.min("first_doc").alias("component_id"))

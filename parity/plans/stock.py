@@ -18,6 +18,7 @@ from parity.operators import copy as copy_ops
 from parity.operators import diff, slices
 from parity.operators.paging import page_rows as page_op
 from parity.sinks import csv as csv_sink
+from parity.sources.csv_records import read_copy_csv, read_records
 from parity.tables import read_table
 from parity.workspace import job_path, output_path, written
 
@@ -233,3 +234,24 @@ def export_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the FOOD rows of stock_dst as all-text CSV with a lower-case header."""
     dst = read_table(spark, data_dir, "stock_dst").where(F.col("category") == "FOOD")
     return csv_sink.export_result_csv(dst, job_path(spark, data_dir, "export", "stock_dst_food"))
+
+
+def copy_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """stock_src as read back from its bulk-load CSV files; rows that the files lose or change
+    are written as findings."""
+    src = read_table(spark, data_dir, "stock_src")
+    home = job_path(spark, data_dir, "copy_round_trip")
+    csv_sink.write_copy_files(src, f"{home}/csv")
+    reloaded = read_copy_csv(spark, f"{home}/csv", src.schema)
+    diff.diff_results(src, reloaded).write.mode("overwrite").parquet(f"{home}/findings")
+    return reloaded
+
+
+def write_csv_shards(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """stock_dst in ``n`` headerless CSV files of equal size, with the records found in each."""
+    path = job_path(spark, data_dir, "csv_shards", str(n))
+    csv_sink.write_copy_files(read_table(spark, data_dir, "stock_dst"), path, files=n, header=False)
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("int")
+    found = read_records(spark, path, header=False).groupBy(number.alias("file_no")).agg(F.count(F.lit(1)).alias("rows"))
+    every = spark.range(n).select(F.col("id").cast("int").alias("file_no"))  # Spark writes no file without rows
+    return every.join(found, "file_no", "left").select("file_no", F.coalesce("rows", F.lit(0)).alias("rows"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.text import shortest_float_text, timestamp_text
+from parity.operators.slices import rank_by_order
 
 COPY_NULL = "\\N"
 
@@ -37,8 +38,10 @@ def copy_field_text(c: Column, data_type: T.DataType) -> Column:
     return c.cast("string")
 
 
-def _quoted(text: Column) -> Column:
+def _quoted(text: Column, null_text: str | None = None) -> Column:
     needs = text.rlike('[,"\r\n]')
+    if null_text is not None:
+        needs |= text == null_text
     return F.when(needs, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
 
 
@@ -49,11 +52,11 @@ def copy_text_frame(df: DataFrame) -> DataFrame:
     )
 
 
-def copy_line(df: DataFrame) -> Column:
+def copy_line(df: DataFrame, null_text: str | None = None) -> Column:
     """The CSV line of each row: fields in column order, quoted when they hold a comma,
-    quote or line break, quotes doubled, NULL as an unquoted ``\\N``."""
+    quote or line break (or read ``null_text``), quotes doubled, NULL as an unquoted ``\\N``."""
     parts = [
-        F.coalesce(_quoted(copy_field_text(F.col(f"`{f.name}`"), f.dataType)), F.lit(COPY_NULL))
+        F.coalesce(_quoted(copy_field_text(F.col(f"`{f.name}`"), f.dataType), null_text), F.lit(COPY_NULL))
         for f in df.schema.fields
     ]
     return F.concat_ws(",", *parts)
@@ -69,6 +72,24 @@ def write_copy_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+def write_copy_files(df: DataFrame, path: str, files: int | None = None, header: bool = True) -> None:
+    """Bulk-load CSV that reads back to the same rows (:mod:`parity.sources.csv_records`): as
+    :func:`write_copy_csv`, with texts that read ``\\N`` in quotes.
+
+    With ``files``, the rows are dealt out to so many files, numbered from 0, whose sizes differ
+    by one row at most; each row's turn is its place in the table as it was written once.
+    """
+    lines = df.select(copy_line(df, COPY_NULL).alias("line"))
+    if files:
+        turn = rank_by_order(lines.withColumn("spread", F.xxhash64("line")), ["spread", "line"], "turn")
+        lines = turn.repartitionById(files, ((F.col("turn") - 1) % files).cast("int")).select("line")
+    if header:
+        names = ",".join(f'"{f.name.replace(chr(34), chr(34) * 2)}"' if set(f.name) & set(',"\r\n') else f.name for f in df.schema)
+        first = F.monotonically_increasing_id() % (1 << 33) == 0  # of a partition, and so of its file
+        lines = lines.select(F.when(first, F.concat(F.lit(f"{names}\n"), "line")).otherwise(F.col("line")).alias("line"))
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
 def trimmed_time_text(c: Column, data_type: T.DataType) -> Column:
     """``yyyy-MM-dd HH:mm:ss.ffffff`` with trailing zero digits (and a bare dot) dropped."""
     full = timestamp_text(c, data_type)
