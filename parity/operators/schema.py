@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parity.workspace import written
+
 SOURCE_SIDE = "oracle"
 TARGET_SIDE = "postgres"
 INDEX_SUFFIX = "_IDX"
@@ -346,3 +348,34 @@ def schema_verdict(columns: DataFrame, found: DataFrame) -> DataFrame:
         F.coalesce("findings", F.lit(0)).cast("bigint").alias("findings"),
         F.when(F.coalesce("findings", F.lit(0)) == 0, F.lit("OK")).otherwise(F.lit("ERROR")).alias("status"),
     )
+
+
+def copy_order(columns: DataFrame, keys: DataFrame, side: str = TARGET_SIDE) -> DataFrame:
+    """In which step each table of ``side`` can be copied while its foreign keys are in force.
+
+    ``copy_step`` is 1 for a table that refers to no other, else 1 more than that of the last
+    table it refers to; it is null for tables on a cycle of references or that lead to one.
+    ``refers_to`` lists the tables a table refers to itself.
+
+    The longest way between every two tables is found by joining ways end to end, so their length
+    doubles with each join. Only ways through a cycle get as long as there are tables.
+    """
+    tables = _side(columns, side).select(F.upper("table_name").alias("table_name")).distinct()
+    n = tables.count()
+    links = _side(keys, side).where("constraint_type = 'foreign_key'")
+    links = links.select(F.upper("table_name").alias("table_name"), F.upper("ref_table").alias("to")).distinct()
+    links = links.where("table_name <> to").join(tables, "table_name", "left_semi").join(tables.withColumnRenamed("table_name", "to"), "to", "left_semi")
+    links = written(links.select("table_name", "to", F.lit(1).cast("long").alias("length")), "copy_order")
+    ways, before = links, None
+    while before != (before := tuple(ways.agg(F.count(F.lit(1)), F.sum("length")).first())):
+        further = ways.select(F.col("table_name").alias("to"), F.col("to").alias("end"), F.col("length").alias("more"))
+        joined = ways.join(further, "to").select("table_name", F.col("end").alias("to"), F.least(F.col("length") + F.col("more"), F.lit(n)).alias("length"))
+        ways = written(ways.unionByName(joined).groupBy("table_name", "to").agg(F.max("length").alias("length")), "copy_order")
+    steps = ways.groupBy("table_name").agg(F.max("length").alias("length"))
+    own = links.groupBy("table_name").agg(F.array_sort(F.collect_list("to")).alias("refers_to"))
+    length = F.coalesce("length", F.lit(0))
+    return tables.join(steps, "table_name", "left").join(own, "table_name", "left").select(
+        "table_name",
+        F.when(length < n, length + 1).cast("int").alias("copy_step"),
+        F.coalesce("refers_to", F.array().cast("array<string>")).alias("refers_to"),
+    )

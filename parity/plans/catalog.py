@@ -64,3 +64,8 @@ def compare_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.parquet(f"{base}/findings")
     schema.schema_verdict(cols, written).write.mode("overwrite").parquet(f"{base}/verdicts")
     return written
+
+
+def copy_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The step in which each PostgreSQL table can be copied with foreign keys switched on."""
+    return schema.copy_order(_columns(spark, data_dir), _keys(spark, data_dir))
