@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parity.functions.text import utc_wall_clock
 from parity.operators import cdc, pglog
 from parity.plans.changes import STAND_IN_VIEWERS, subscribers_of
 from parity.plans.statements import AUDIT_OWNERS, audit_statements
 from parity.streaming import changes as change_streams
 from parity.streaming import logs as log_streams
 from parity.streaming.audit import AuditPoller
+from parity.streaming.catch_up import KeyedStore, catch_up, unseen
 from parity.streaming.landing import read_landed
 from parity.streaming.sources import CHANGE_RECORD_SCHEMA, parquet_stream
 from parity.tables import is_folder, read_table, table_path
@@ -81,6 +83,33 @@ def cdc_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.live_rows(spark.read.parquet(f"{home}/stock_item"))
 
 
+def stock_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copied stock table, with times in UTC."""
+    src = read_table(spark, data_dir, "stock_src")
+    return src.select(
+        "item_id", "jan_code", "item_name", "maker", "category", "price", F.col("qty").cast("bigint").alias("qty"),
+        utc_wall_clock(F.col("updated_at"), src.schema["updated_at"].dataType).alias("updated_at"), "note",
+    )
+
+
+def cdc_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copied stock table, brought up to date from the Oracle change stream. Each batch rewrites
+    only the buckets it touches; records that can't be decoded are written to dead letters."""
+    home = _home(spark, data_dir, "catch_up")
+    store = KeyedStore(spark, f"{home}/stock_item", "item_id")
+    store.start(stock_table(spark, data_dir))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(store, batch.where(F.col("topic").rlike(f"^(?:{ORACLE_STOCK_TOPIC})$")), batch_id)
+        cdc.undecodable_records(fresh).write.mode("overwrite").parquet(f"{home}/dead_letters/batch={batch_id}")
+        catch_up(store, change_streams.replicated_rows(cdc.decoded_records(fresh)), batch_id)
+
+    stream = _table_stream(spark, data_dir, "change_events", CHANGE_RECORD_SCHEMA)
+    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{home}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return store.table()
+
+
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_stream(spark, data_dir, "pg_log_lines", log_streams.LOG_LINE_SCHEMA)
 

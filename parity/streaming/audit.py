@@ -17,11 +17,11 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import audit
+from parity.tables import path_exists
 
 
 @dataclass
@@ -35,10 +35,9 @@ class AuditPoller:
     def load_mark(self) -> tuple[int | None, int]:
         """The stored high-water mark (the greatest SCN in the mark table) and the number of
         polls that have delivered rows."""
-        try:
-            marks = self.spark.read.parquet(f"{self.root}/marks")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/marks"):
             return None, 0
+        marks = self.spark.read.parquet(f"{self.root}/marks")
         top, polls = marks.agg(F.max("scn"), F.count(F.lit(1))).first()
         return top, polls
 
@@ -49,10 +48,9 @@ class AuditPoller:
 
     def delivered(self, exclude: str | None = None) -> DataFrame | None:
         """Rows delivered by earlier polls (all poll folders but ``exclude``)."""
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/rows")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/rows"):
             return None
+        rows = self.spark.read.parquet(f"{self.root}/rows")
         if exclude is not None:
             rows = rows.where(F.col("poll") != F.lit(exclude))
         return rows.drop("poll")

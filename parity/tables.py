@@ -20,6 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on any file system that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, on any file system that Spark reads, is a folder."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
