@@ -86,7 +86,8 @@ def shortest_float_text(c: Column) -> Column:
         F.when(rest == "", F.lit("")).otherwise(F.concat(F.lit("."), rest)),
         F.lit("e"),
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")),
+        F.abs(exp).cast("string"),
     )
     rewritten = F.concat(
         sign,

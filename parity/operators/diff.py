@@ -323,11 +323,11 @@ def diff_results(left: DataFrame, right: DataFrame) -> DataFrame:
     tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    counts = tagged.groupBy(*cols).agg(F.sum("_l").alias("a"), F.sum("_r").alias("b"))
-    return counts.where(F.col("a") != F.col("b")).select(
-        F.when(F.col("a") > F.col("b"), F.lit("left_only")).otherwise(F.lit("right_only")).alias(
+    counts = tagged.groupBy(*cols).agg(F.sum("_l").alias("_left_rows"), F.sum("_r").alias("_right_rows"))
+    return counts.where(F.col("_left_rows") != F.col("_right_rows")).select(
+        F.when(F.col("_left_rows") > F.col("_right_rows"), F.lit("left_only")).otherwise(F.lit("right_only")).alias(
             "side"
         ),
         *cols,
-        F.abs(F.col("a") - F.col("b")).cast("bigint").alias("n"),
+        F.abs(F.col("_left_rows") - F.col("_right_rows")).cast("bigint").alias("n"),
     )

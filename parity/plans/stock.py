@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from parity.functions.encoding import repair_text
 from parity.functions.fingerprint import key_hex, row_hash
 from parity.operators import copy as copy_ops
-from parity.operators import diff, slices
+from parity.operators import diff, repair, slices
+from parity.operators.digests import diff_by_digests as digest_diff
 from parity.operators.paging import page_rows as page_op
 from parity.sinks import csv as csv_sink
 from parity.sources.csv_records import read_copy_csv, read_records
@@ -255,3 +256,29 @@ def write_csv_shards(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
     found = read_records(spark, path, header=False).groupBy(number.alias("file_no")).agg(F.count(F.lit(1)).alias("rows"))
     every = spark.range(n).select(F.col("id").cast("int").alias("file_no"))  # Spark writes no file without rows
     return every.join(found, "file_no", "left").select("file_no", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+def diff_by_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of diff_tables, without shuffling rows that are equal on both sides."""
+    return digest_diff(*_sides(spark, data_dir), [KEY])
+
+
+def repair_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target with only its faulty rows replaced. The actions, the removed rows and what still
+    differs after the repair are written beside it."""
+    src, dst = _sides(spark, data_dir)
+    home = job_path(spark, data_dir, "repair", "stock_dst")
+    repair.repair_actions(src, dst, KEY).write.mode("overwrite").parquet(f"{home}/actions")
+    repaired, removed = repair.apply_repair(src, dst, KEY, spark.read.parquet(f"{home}/actions"))
+    removed.write.mode("overwrite").parquet(f"{home}/removed")
+    repaired.write.mode("overwrite").parquet(f"{home}/repaired")
+    table = spark.read.parquet(f"{home}/repaired")
+    repair.repair_actions(src, table.drop("action"), KEY).write.mode("overwrite").parquet(f"{home}/left")
+    return table.select(KEY, "action", *(c for c in src.columns if c != KEY))
+
+
+def recopy_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest key ranges of stock_src that must be copied again."""
+    src, dst = _sides(spark, data_dir)
+    actions = written(repair.repair_actions(src, dst, KEY), "recopy_ranges")
+    return repair.recopy_ranges(src, actions, KEY)

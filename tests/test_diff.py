@@ -67,7 +67,7 @@ def test_trim_takes_linear_time(spark):
     assert time.monotonic() - start < 20
 
 
-@pytest.mark.parametrize("v", [0.0002, 1e7, 12345678.9, 1e-5, 1.5e-10, 123.0, 0.520322, -0.0003, 1e16, 0.1, 1e-4])
+@pytest.mark.parametrize("v", [0.0002, 1e7, 12345678.9, 1e-5, 1.5e-10, 123.0, 0.520322, -0.0003, 1e16, 0.1, 1e-4, 1e300, -2.5e-120])
 def test_shortest_float_text_matches_repr(spark, v):
     df = spark.createDataFrame([(v,)], "d double")
     assert df.select(shortest_float_text(F.col("d"))).first()[0] == repr(v)

@@ -91,3 +91,15 @@ def test_keys_that_one_side_lacks_altogether_are_findings(spark):
     assert [tuple(r) for r in schema.diff_primary_keys(one_sided, both).collect()] == [("T1", "missing_in_target", None, ["A", "B"], None)]
     found = schema.compare_schemas(cols, one_sided).where("kind IN ('index', 'primary_key')")
     assert sorted(tuple(r)[:4] for r in found.collect()) == [("T1", "index", "IX_A", "missing_in_target"), ("T1", "primary_key", None, "missing_in_target")]
+
+
+def test_copy_order_follows_chains_and_finds_cycles(spark):
+    names = [f"c{i}" for i in range(50)] + ["x", "y", "z", "own", "Free"]
+    links = [(f"C{i}", f"c{i + 1}") for i in range(49)] + [("c0", "c30"), ("x", "y"), ("y", "X"), ("z", "x"), ("own", "own"), ("own", "gone"), ("own", None), ("y", "free")]
+    cols = spark.createDataFrame([("postgres", "s", t, "id", 1, "bigint", None, None, None, False) for t in names] + [("oracle", "S", "GONE", "ID", 1, "NUMBER", 22, 9, 0, False)], COLS)
+    keys = spark.createDataFrame([("postgres", a, "foreign_key", f"fk{i}", "c", 1, b, "id") for i, (a, b) in enumerate(links)], KEYS)
+    found = {r["table_name"]: (r["copy_step"], r["refers_to"]) for r in schema.copy_order(cols, keys).collect()}
+    assert len(found) == len(names) and [found[f"C{i}"][0] for i in range(50)] == list(range(50, 0, -1))
+    assert found["C0"][1] == ["C1", "C30"] and found["Y"] == (None, ["FREE", "X"])
+    assert (found["X"][0], found["Z"][0], found["OWN"], found["FREE"]) == (None, None, (1, []), (1, []))
+    assert schema.copy_order(cols.limit(0), keys).count() == 0
