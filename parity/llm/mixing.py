@@ -110,7 +110,9 @@ def mix_sources(
     kept = [c for c in docs.columns if c not in new]
     rows = docs.select(*kept, n_words(F.col(text_col)).alias("size"), order.alias("__order"))
     rows = with_block(rows, source_col, F.col("__order"))
-    rows = rows.join(shards, F.col(source_col).eqNullSafe(F.col("__of")) & (F.col("__block") == F.col("__of_block")), "left").join(chosen, "__order", "left")
+    rows = rows.join(shards, F.col(source_col).eqNullSafe(F.col("__of")) & (F.col("__block") == F.col("__of_block")), "left")
+    mine = F.col(source_col).eqNullSafe(F.col("__chosen_of")) & (F.col("__order") == F.col("__chosen"))  # sources may share a document
+    rows = rows.join(chosen, mine, "left")
     fitted = F.when(F.col("__taken"), F.array("__fitted")).otherwise(F.array().cast("array<int>"))
     none = F.array().cast("array<int>")
     return rows.select(*kept, "size", "source_size", "target", F.concat(F.coalesce("__whole", none), fitted).alias("shards"))
@@ -132,12 +134,12 @@ def _fit_documents(sized: DataFrame, partial: DataFrame) -> DataFrame:
         for size in rows["size"]:
             taken.append(size <= room)
             room -= size * taken[-1]
-        return pd.DataFrame({"__order": rows["order"], "__taken": taken})
+        return pd.DataFrame({"__chosen_of": rows["source"], "__chosen": rows["order"], "__taken": taken})
 
     one = partial.withColumnsRenamed({"source": "of", "__block": "of_block"})
     rows = sized.join(one, F.col("source").eqNullSafe(F.col("of")) & (F.col("__block") == F.col("of_block")))
     rows = rows.groupBy("source", "order", "room").agg(F.sum("size").alias("size"))  # equal rows are taken alike
-    return rows.groupBy("source").applyInPandas(fit, "__order long, __taken boolean").where("__taken").distinct()
+    return rows.groupBy("source").applyInPandas(fit, "__chosen_of string, __chosen long, __taken boolean").where("__taken").distinct()
 
 
 def _shard_draws(draws: DataFrame, n_shards: int, seed: int) -> DataFrame:

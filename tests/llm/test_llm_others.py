@@ -10,6 +10,7 @@ from parity.llm import chats
 from parity.llm import near_vectors as near_vectors_module
 from parity.llm.chats import PARTS, conversation_digests, format_turns, read_turns
 from parity.llm.components import components
+from parity.llm.mixing import mix_sources
 from parity.llm.near_vectors import near_vectors
 from parity.llm.secrets import candidates, fit_secret_filter, scan_secrets
 from parity.llm.top_k import top_k
@@ -152,3 +153,24 @@ def test_pipeline_keeps_clean_documents(spark):
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, "")
     assert sorted(r.doc_id for r in docs.collect()) == list(range(12))
+
+
+def test_pipeline_leaves_other_columns_alone(spark):
+    names = ["lang_pred", "score", "n_lines", "n_dropped", "size", "shard", "target", "keep"]
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(50)), "en", "s", 1, *[f"{n}{i}" for n in names]) for i in range(6)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, lang string, source string, n_chars long", *[f"{n} string" for n in names]]))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        columns, docs = docs.columns, stage(spark, docs, "")
+        assert docs.columns == columns
+        found = docs.collect()
+        assert found and all(r[n] == f"{n}{r.doc_id}" for r in found for n in names)
+
+
+def test_mix_tells_sources_with_equal_documents_apart(spark):
+    texts = [" ".join([f"w{k}"] * (5 + k % 7)) for k in range(60)]
+    docs = spark.createDataFrame([(None, t, s) for s in "abc" for t in texts], "doc_id long, text string, source string")
+    mixed = mix_sources(docs, weights=[5, 2, 1], budget=1.5, most=2).collect()
+    for source in "abc":
+        own = [r for r in mixed if r.source == source]
+        assert len(own) == 60 and all(s is not None for r in own for s in r.shards)
+        assert abs(sum(r["size"] * len(r.shards) for r in own) - own[0].target) < 0.05 * own[0].target
