@@ -6,6 +6,8 @@ read again as the next stage's documents. All but the last return the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +21,34 @@ from parity.llm.shingles import similar_documents
 from parity.tables import read_table
 
 
+def _apart(docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to ``docs``, whose columns besides ``used`` have other names meanwhile, as
+    operators add columns of their own."""
+    names = {c: c if c in used else f"__column{i}" for i, c in enumerate(docs.columns)}
+    result = step(docs.withColumnsRenamed({c: n for c, n in names.items() if c != n}))
+    return result.select(*(F.col(n).alias(c) for c, n in names.items()))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter; name the language of those that lack a label (``und`` if
     no document has one to learn from)."""
-    found = predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), fit_languages(docs))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+    def identify(docs: DataFrame) -> DataFrame:
+        found = predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), fit_languages(docs))
+        return found.withColumn("lang", F.coalesce("lang", "lang_pred"))
+
+    return _apart(docs, ["doc_id", "text", "lang"], identify)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave lines that three documents share only in the first; drop documents left empty."""
-    kept = drop_shared_lines(docs, min_chars=20, min_docs=3, keep="first").where("n_dropped < n_lines")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    count_type = docs.schema["n_chars"].dataType
+
+    def remove(docs: DataFrame) -> DataFrame:
+        kept = drop_shared_lines(docs, min_chars=20, min_docs=3, keep="first").where("n_dropped < n_lines")
+        return kept.withColumn("n_chars", F.length("text").cast(count_type))
+
+    return _apart(docs, ["doc_id", "text", "n_chars"], remove)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +66,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights."""
-    mixed = saved(mix_sources(docs, weights=[5, 2, 1], budget=1.5, most=2), "mixed")
-    return shuffled_shards(mixed).select(docs.columns)
+
+    def mix(docs: DataFrame) -> DataFrame:
+        return shuffled_shards(saved(mix_sources(docs, weights=[5, 2, 1], budget=1.5, most=2), "mixed"))
+
+    return _apart(docs, ["doc_id", "text", "source"], mix)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

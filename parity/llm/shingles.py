@@ -83,7 +83,8 @@ def similar_documents(
     groups = groups.join(F.broadcast(totals), "list", "left").withColumn("total", F.coalesce("total", "weight"))
 
     def similar(placed: DataFrame) -> DataFrame:
-        named = placed.join(sets.select("node", "key", F.col("first_doc").alias("doc")), "node")
+        # Written first, so that Spark knows its size: next to few candidates, the texts stay where they are.
+        named = saved(placed.join(sets.select("node", "key", F.col("first_doc").alias("doc")), "node"), "candidate-places")
         met = texts.join(named, F.col("doc_id").eqNullSafe(F.col("doc"))).select("place", "node", "key", "text")
         met = met.repartition("place").sortWithinPartitions("place", "node")
         return met.mapInArrow(lambda b: _linked(b, words, percent), "a long, b long")
