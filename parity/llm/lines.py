@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.saved import saved
+from parity.llm.saved import concluded, saved
 
 _SPACE = " \t\n\x0b\f\r"
 _WORD = 64
@@ -71,7 +71,7 @@ def drop_shared_lines(
 ) -> DataFrame:
     """``docs`` with shared lines removed from the text, and two more columns: ``n_lines``
     before and ``n_dropped``. See :func:`line_bitmaps`; no row is lost."""
-    bitmaps = line_bitmaps(docs, min_chars, min_docs, keep, id_col, text_col)
+    bitmaps = concluded(lambda: line_bitmaps(docs, min_chars, min_docs, keep, id_col, text_col), "line-bitmaps")
     bitmaps = bitmaps.select(*(F.col(c).alias(f"__{c}") for c in bitmaps.columns))
     same = (F.col(id_col) == F.col("__doc_id")) & (F.xxhash64(text_col) == F.col("__text_hash"))
     joined = docs.join(bitmaps, same, "left")
