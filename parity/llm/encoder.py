@@ -27,7 +27,7 @@ _BOUNDARY = re.compile(r"(?<=\S)(?= )")
 _PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Pieces that one Python worker takes up before it forgets those not seen since as many others;
 #: only speed depends on it.
-_REMEMBERED = 600_000
+_REMEMBERED = 350_000
 #: Bytes of text encoded in one go.
 _CHUNK_BYTES = 16 << 20
 
