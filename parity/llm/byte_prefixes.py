@@ -16,12 +16,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.encoder import in_chunks
+from parity.llm.encoder import gather, in_chunks
 
 #: Characters of pieces (each counts as so many more) and pairs of tokens that one worker
 #: remembers; only speed depends on it.
@@ -31,6 +32,8 @@ _LONG = 2 << 20
 #: How far behind its own end a match of a split pattern may look (``'re`` needs three characters).
 _LOOKAHEAD = 3
 _NONE = 1 << 62
+#: Ids decoded in one go.
+_STRETCH = 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -250,15 +253,21 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str, id_col: str = "
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``data``, the bytes that the ids stand for."""
-    by_id = sorted((rank, token) for token, rank in read_ranks(ranks_path).items())
-    shipped = encoded.sparkSession.sparkContext.broadcast(by_id)
+    by_id = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    shipped = encoded.sparkSession.sparkContext.broadcast([by_id.get(i, b"") for i in range(max(by_id) + 1)])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = [b""] * (shipped.value[-1][0] + 1)
-        for rank, token in shipped.value:
-            tokens[rank] = token
+        tokens = np.frombuffer(b"".join(shipped.value), np.uint8)
+        sizes = np.array([len(token) for token in shipped.value])
+        starts = np.cumsum(sizes) - sizes
+
+        def text(ids: np.ndarray) -> bytes:
+            stretches = (ids[a : a + _STRETCH] for a in range(0, len(ids), _STRETCH))
+            return b"".join(gather(tokens, starts[some], sizes[some]).tobytes() for some in stretches)
+
         for batch in batches:
-            data = [b"".join(map(tokens.__getitem__, ids or [])) for ids in batch["ids"].to_pylist()]
+            flat, ends = batch["ids"].flatten().to_numpy(), np.cumsum([0, *pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_pylist()])
+            data = [text(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(data, pa.binary())], names=["doc_id", "ids", "data"])
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()

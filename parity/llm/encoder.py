@@ -75,7 +75,7 @@ class TextEncoder:
         if len(odd):
             return self._with_odd(texts, odd, ids, starts, codes, lengths, bounds)
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return _gather(ids, starts[codes], lengths), ends[bounds]
+        return gather(ids, starts[codes], lengths), ends[bounds]
 
     def _with_odd(self, texts, odd, ids, starts, codes, lengths, bounds):
         """Texts with runs of white space are cut only where a space follows another character."""
@@ -87,12 +87,12 @@ class TextEncoder:
         odd_lengths = np.diff(odd_starts)
         for i, ps in zip([*odd.tolist(), len(texts)], [*cut, []]):
             span = slice(bounds[last], bounds[i])
-            out.append(_gather(ids, starts[codes[span]], lengths[span]))
+            out.append(gather(ids, starts[codes[span]], lengths[span]))
             sums = np.concatenate([[0], np.cumsum(lengths[span])])
             at += (at[-1] + sums[bounds[last + 1 : i + 1] - bounds[last]]).tolist()
             if i < len(texts):
                 k = np.array([place[p] for p in ps], np.int64)
-                out.append(_gather(odd_ids, odd_starts[k], odd_lengths[k]))
+                out.append(gather(odd_ids, odd_starts[k], odd_lengths[k]))
                 at.append(at[-1] + len(out[-1]))
             last = i + 1
         return np.concatenate(out), np.array(at, np.int64)
@@ -155,7 +155,7 @@ def _parts(piece: str) -> list[str]:
     return [head, *tail]
 
 
-def _gather(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def gather(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs of ``ids`` that begin at ``starts``, one after another."""
     ends = np.cumsum(lengths)
     if not len(ends) or not ends[-1]:
