@@ -78,8 +78,9 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
 
 
 def decoded_records(events: DataFrame) -> DataFrame:
-    """Decodable records with op, connector, source_table, ts_ms, source_ts_ms and typed images
-    ``before_v`` / ``after_v`` (``map<string, variant>``)."""
+    """Decodable records with op, connector, source_table, ts_ms, source_ts_ms, log_position (the
+    change's place in its database's log) and typed images ``before_v`` / ``after_v``
+    (``map<string, variant>``)."""
     parsed = parse_envelopes(distinct_records(events)).where(F.col("_env").isNotNull())
     env = F.col("_env")
     fields = F.struct(
@@ -92,6 +93,9 @@ def decoded_records(events: DataFrame) -> DataFrame:
         ).alias("source_table"),
         F.try_variant_get(env, "$.ts_ms", "bigint").alias("ts_ms"),
         F.try_variant_get(env, "$.source.ts_ms", "bigint").alias("source_ts_ms"),
+        F.coalesce(
+            F.try_variant_get(env, "$.source.scn", "bigint"), F.try_variant_get(env, "$.source.lsn", "bigint")
+        ).alias("log_position"),
         F.try_variant_get(env, "$.before", _IMAGE_TYPE).alias("before_v"),
         F.try_variant_get(env, "$.after", _IMAGE_TYPE).alias("after_v"),
     )

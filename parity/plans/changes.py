@@ -12,14 +12,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.functions.text import micros_to_utc_ntz
-from parity.operators import cdc, diff
+from parity.functions.text import micros_to_utc_ntz, ntz_to_micros
+from parity.operators import cdc, diff, log_checks
 from parity.operators.history import row_versions
 from parity.streaming.changes import replicated_rows, stock_row
 from parity.tables import read_table
 from parity.workspace import job_path
 
 ORACLE_STOCK_TOPIC = "ora.SHOP.STOCK_ITEM"
+POSTGRES_STOCK_TOPIC = "pg.shop.stock_item"
 STAND_IN_VIEWERS = ["viewer_a", "viewer_b"]
 
 
@@ -151,3 +152,28 @@ def item_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_versions(kept, "item_id", "at", ["kafka_offset", "kafka_partition"]).select(
         "item_id", "version", "valid_from", "valid_to", "deleted", "deleted_by", "operation", "actor", "item_name", "price", "qty"
     )
+
+
+def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late change records arrive behind newer ones of their topic, by day of arrival: the
+    delay that streaming jobs must allow."""
+    records = _decoded(spark, data_dir).where(F.col("source_ts_ms").isNotNull())
+    records = records.select("topic", ntz_to_micros(F.col("kafka_ts")).alias("arrived_us"), "source_ts_ms")
+    records = _written(spark, records, data_dir, "event_lateness")
+    late = log_checks.with_lateness(records, "topic", "arrived_us", "source_ts_ms")
+    by_day = late.select("topic", F.to_date(micros_to_utc_ntz(F.col("arrived_us"))).alias("day"), "late_ms")
+    return log_checks.lateness_profile(by_day, ["topic", "day"]).select(
+        "topic", "day", "records", "late_records", "p99_late_ms", "max_late_ms"
+    )
+
+
+def find_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the captured log of either database must lack a change to a stock item. Records that
+    don't decode or lack a log position are written as dead letters."""
+    events = _events(spark, data_dir).where(F.col("topic").isin(ORACLE_STOCK_TOPIC, POSTGRES_STOCK_TOPIC))
+    decoded = _written(spark, cdc.decoded_records(events), data_dir, "find_lost_changes")
+    dead = cdc.undecodable_records(events).select(*cdc.COORDS, F.lit("undecodable").alias("reason")).unionByName(
+        decoded.where(F.col("log_position").isNull()).select(*cdc.COORDS, F.lit("no log position").alias("reason"))
+    )
+    dead.write.mode("overwrite").parquet(job_path(spark, data_dir, "find_lost_changes_dead_letters"))
+    return log_checks.lost_changes(decoded)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from parity.operators import audit, pglog
 from parity.operators.feeds import merge_feeds
 from parity.operators.slices import rank_by_order
-from parity.streaming.logs import dedupe_with_carried_state, emitted_statements
+from parity.operators.workloads import compare_workloads as workloads_by_day
+from parity.streaming.logs import application_statements, dedupe_with_carried_state, emitted_statements
 from parity.tables import read_table
 from parity.workspace import job_path
 
@@ -74,14 +75,17 @@ def dedupe_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return pglog.dedupe_statements(pglog.strict_statements(_parsed(spark, data_dir)))
 
 
-def pg_statements(parsed: DataFrame) -> DataFrame:
-    """Strict profile: JDBC statements, de-duplicated, without ``pg_`` text, starting with
-    a verb, with parameters bound."""
+def _deduped(parsed: DataFrame) -> DataFrame:
     stmts = pglog.strict_statements(parsed).select(
         "*", F.col("ts_utc").alias("ts"), F.lower("remote_host").alias("host")
     )
-    deduped = dedupe_with_carried_state(stmts, None)
-    return emitted_statements(deduped.where(F.col("_kind") == "emit"))
+    return dedupe_with_carried_state(stmts, None).where(F.col("_kind") == "emit")
+
+
+def pg_statements(parsed: DataFrame) -> DataFrame:
+    """Strict profile: JDBC statements, de-duplicated, without ``pg_`` text, starting with
+    a verb, with parameters bound."""
+    return emitted_statements(_deduped(parsed))
 
 
 def pg_sql_monitor_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +147,12 @@ def audit_statements(distinct_rows: DataFrame) -> DataFrame:
 def audit_sql_monitor_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = audit.filter_audit_rows(_audit(spark, data_dir), AUDIT_OWNERS)
     return audit_statements(audit.distinct_audit_rows(rows))
+
+
+def compare_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables the applications still use on each database, by day: to follow a switch from
+    Oracle to PostgreSQL."""
+    audited = audit.distinct_audit_rows(audit.filter_audit_rows(_audit(spark, data_dir), AUDIT_OWNERS))
+    oracle = audited.select(F.timestamp_add("HOUR", F.lit(-AUDIT_ZONE_HOURS), F.col("ts")).alias("ts"), F.col("sql_text").alias("sql"))
+    postgres = application_statements(_deduped(_parsed(spark, data_dir))).select("ts", "sql")
+    return workloads_by_day(merge_feeds({"oracle": oracle, "postgresql": postgres}))

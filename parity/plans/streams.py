@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parity.functions.text import utc_wall_clock
-from parity.operators import cdc, pglog
+from parity.functions.text import micros_to_utc_ntz, utc_wall_clock
+from parity.operators import audit, cdc, pglog
+from parity.operators.log_checks import orphans
 from parity.plans.changes import STAND_IN_VIEWERS, subscribers_of
-from parity.plans.statements import AUDIT_OWNERS, audit_statements
+from parity.plans.statements import AUDIT_OWNERS, AUDIT_ZONE_HOURS, audit_statements
 from parity.streaming import changes as change_streams
 from parity.streaming import logs as log_streams
 from parity.streaming.audit import AuditPoller
 from parity.streaming.catch_up import KeyedStore, catch_up, unseen
 from parity.streaming.landing import read_landed
 from parity.streaming.sources import CHANGE_RECORD_SCHEMA, parquet_stream
+from parity.streaming.timelines import extend_timelines
 from parity.tables import is_folder, read_table, table_path
-from parity.workspace import job_path
+from parity.workspace import job_path, written
 
 CHANGE_TOPICS = r"ora\..*|pg\.shop\..*"
 ALL_TOPICS = r".*"
@@ -110,6 +112,26 @@ def cdc_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table()
 
 
+def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price history rows whose stock item is missing from the caught-up stock table, with the
+    time of the item's deletion if there was one."""
+    stock = cdc_catch_up(spark, data_dir).select("item_id")
+    events = read_table(spark, data_dir, "change_events").where(F.col("topic").isin("ora.SHOP.PRICE_HISTORY", "ora.SHOP.STOCK_ITEM"))
+    image = F.when(F.col("op") == "d", F.col("before_v")).otherwise(F.col("after_v"))
+    records = written(cdc.decoded_records(events).select(
+        "topic", "kafka_offset", "op", "source_ts_ms",
+        cdc.image_key(image, "HIST_ID").alias("hist_id"),
+        F.when(F.col("topic").endswith("STOCK_ITEM"), cdc.image_key(image, "ID")).otherwise(cdc.image_key(image, "ITEM_ID")).alias("item_id"),
+    ), "orphans")
+    history = records.where("topic LIKE '%PRICE_HISTORY' AND hist_id IS NOT NULL")
+    changes = history.select("hist_id", "kafka_offset", "op", F.struct("hist_id", "item_id").alias("row"))
+    deleted = records.where("topic LIKE '%STOCK_ITEM' AND op = 'd'").groupBy("item_id").agg(
+        micros_to_utc_ntz(F.max_by("source_ts_ms", "kafka_offset") * 1000).alias("deleted_at")
+    )
+    rows = cdc.live_rows(cdc.apply_changes(None, changes, "hist_id"))
+    return orphans(rows, stock, deleted, "item_id").select("hist_id", "item_id", "deleted_at")
+
+
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_stream(spark, data_dir, "pg_log_lines", log_streams.LOG_LINE_SCHEMA)
 
@@ -158,3 +180,30 @@ def audit_sql_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{home}/deliveries"
     )
     return written
+
+
+def client_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 100 statements of each client on each database, side by side. Both logs are
+    followed as streams, and each batch updates only the timelines that it touches."""
+    home = _home(spark, data_dir, "client_timelines")
+    postgres = KeyedStore(spark, f"{home}/postgresql", "client")
+    oracle = KeyedStore(spark, f"{home}/oracle", "client")
+
+    def extend_postgres(statements: DataFrame, batch_id: int) -> None:
+        rows = statements.select(F.col("host").alias("client"), "ts", "file_name", "line_no", "sql_text")
+        extend_timelines(postgres, rows.where("client <> '' AND sql_text <> ''"), batch_id, ["ts", "file_name", "line_no"])
+
+    def extend_oracle(batch: DataFrame, batch_id: int) -> None:
+        rows = audit.distinct_audit_rows(audit.filter_audit_rows(batch, AUDIT_OWNERS)).withColumn("client", F.lower("userhost"))
+        order = ["scn", "ts", "userhost", "username", "action_name", "sql_text", "sql_bind"]
+        extend_timelines(oracle, rows.where("client <> '' AND sql_text <> ''"), batch_id, order)
+
+    log_streams.run_statement_monitor(_log_stream(spark, data_dir), f"{home}/out", f"{home}/checkpoint", extend_postgres)
+    trail = _table_stream(spark, data_dir, "audit_trail", read_table(spark, data_dir, "audit_trail").schema)
+    query = trail.writeStream.foreachBatch(extend_oracle).option("checkpointLocation", f"{home}/audit_checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    on_oracle = oracle.read().select(
+        F.lit("oracle").alias("source"), "client", "rank", F.timestamp_add("HOUR", F.lit(-AUDIT_ZONE_HOURS), F.col("ts")).alias("ts"),
+        audit.bind_oracle(F.col("sql_text"), F.col("sql_bind")).alias("sql_text"),
+    )
+    return postgres.read().select(F.lit("postgresql").alias("source"), "client", "rank", "ts", "sql_text").unionByName(on_oracle)

@@ -37,8 +37,11 @@ class KeyedStore:
 
     def start(self, table: DataFrame) -> None:
         """Begin with a copy of ``table``, unless the store has begun already."""
+        self.begin(table.withColumns({"applied": F.lit(None).cast("long"), "deleted": F.lit(False)}))
+
+    def begin(self, rows: DataFrame) -> None:
+        """Begin with ``rows`` as they are, unless the store has begun already."""
         if not path_exists(self.spark, f"{self.root}/schema"):
-            rows = table.withColumns({"applied": F.lit(None).cast("long"), "deleted": F.lit(False)})
             self.write(rows, _FIRST)
             rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/schema")
 

@@ -10,6 +10,8 @@ across micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,15 +80,18 @@ _STATE_SCHEMA = T.StructType(
 )
 
 
-def emitted_statements(deduped: DataFrame) -> DataFrame:
-    """Strict-profile output of de-duplicated rows: no ``pg_`` text, a leading verb,
-    parameters bound."""
+def application_statements(deduped: DataFrame) -> DataFrame:
+    """De-duplicated rows without ``pg_`` text that start with a verb."""
     up = F.upper("sql")
     verb = F.lit(False)
     for v in pglog.STATEMENT_PS[1:]:
         verb = verb | up.startswith(v)
-    good = deduped.where(~F.lower("sql").contains("pg_") & verb)
-    return good.select(
+    return deduped.where(~F.lower("sql").contains("pg_") & verb)
+
+
+def emitted_statements(deduped: DataFrame) -> DataFrame:
+    """Strict-profile output of de-duplicated rows, with parameters bound."""
+    return application_statements(deduped).select(
         "file_name", "line_no", "ts", "host", "user_name", "session_id", "ps",
         pglog.bind_pg(F.col("sql"), F.col("detail")).alias("sql_text"),
     )
@@ -116,9 +121,12 @@ def live_states(states: DataFrame) -> DataFrame:
     return states.join(newest, "file_name").where(F.col("ts_us") >= F.col("_newest") - pglog.STATE_TTL_MICROS).drop("_newest")
 
 
-def run_statement_monitor(lines: DataFrame, root: str, checkpoint: str) -> None:
+def run_statement_monitor(
+    lines: DataFrame, root: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None
+) -> None:
     """Stream of log lines to emitted statements, their deliveries per host viewer, and
-    the bad lines (for dead letters).
+    the bad lines (for dead letters). ``then`` gets the written statements of each batch and
+    its id; it runs again if the batch is replayed.
 
     Each micro-batch is de-duplicated in one sorted pass, seeded with the per-key states
     of the previous batch (see :func:`live_states`). Outputs and states are written per
@@ -149,6 +157,8 @@ def run_statement_monitor(lines: DataFrame, root: str, checkpoint: str) -> None:
             ).parquet(f"{root}/deliveries/batch={batch_id}")
             states = result.where(F.col("_kind") == "state").select(*_STATE_SCHEMA.names)
             live_states(states).write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
+            if then:
+                then(spark.read.schema(MONITOR_SCHEMA).parquet(f"{root}/statements/batch={batch_id}"), batch_id)
         finally:
             result.unpersist()
 
