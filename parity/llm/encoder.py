@@ -8,6 +8,7 @@ whole text at once.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import json
 import os
@@ -186,10 +187,20 @@ def worker_encoder(shipped: Broadcast) -> TextEncoder:
 
 def in_chunks(batch: pa.RecordBatch, column: str, size: int = _CHUNK_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``size`` bytes of text and at most about ``rows`` rows
-    each; a longer text is never cut."""
+    each; a longer text is never cut. Afterwards the worker gives back the memory that they took."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     groups = np.maximum(np.cumsum(sizes) // size * len(sizes), 0) + np.arange(len(sizes)) // rows
     cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+    return_memory()
+
+
+def return_memory() -> None:
+    """Hand freed memory back to the system: Python workers live on from one task to the next, and
+    share an executor's memory with the JVM."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)

@@ -21,8 +21,8 @@ from parity.llm.saved import saved
 _BUCKETS = 256
 _DIMENSIONS = 3
 _BITS = 16
-#: Bytes of text encoded and placed in one go; Python workers keep the memory that this takes.
-_CHUNK_BYTES = 8 << 20
+#: Bytes of text encoded and placed in one go.
+_CHUNK_BYTES = 4 << 20
 
 
 def pack_documents(
