@@ -16,7 +16,7 @@ from parity.llm.lines import drop_shared_lines
 from parity.llm.mixing import mix_sources, shuffled_shards
 from parity.llm.packing import pack_documents
 from parity.llm.queries import tokenizer
-from parity.llm.saved import saved
+from parity.llm.saved import grown, saved
 from parity.llm.shingles import similar_documents
 from parity.tables import read_table
 
@@ -61,7 +61,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
     groups = similar_documents(rows.select(key.alias("key"), "text"), words=5, percent=80, id_col="key")
     others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.__row")
-    return rows.join(others, "__row", "left_anti").select(docs.columns)
+    return rows.join(grown(others), "__row", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

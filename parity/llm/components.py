@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.saved import discard, saved
+from parity.llm.saved import discard, grown, saved
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def components(links: DataFrame) -> DataFrame:
     while state != (state := _checksum(stars)):
         both = stars.union(stars.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.join(grown(lowest), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = large.join(grown(lowest), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         before, stars = stars, saved(small.union(lowest).distinct(), "links")
         discard(before)
     return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(stars.select("b", "b").distinct())

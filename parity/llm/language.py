@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from parity.llm.encoder import in_chunks
+from parity.llm.encoder import in_chunks, return_memory
 from parity.operators.ranking import top_k_per_group
 
 #: Languages by family (ISO 639-1). Any other label is a family of its own.
@@ -74,6 +74,8 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     for pair in (pair for f in families for pair in combinations(languages[f], 2)):
         rows = np.isin(labels, pair)
         pair_weights[pair] = _fit_svm(x[rows], labels[rows] == pair[1])
+    del points, x
+    return_memory()
     return LanguageModel(families, family_weights, languages, pair_weights)
 
 

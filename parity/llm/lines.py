@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.saved import concluded, saved
+from parity.llm.saved import concluded, grown, saved
 
 _SPACE = " \t\n\x0b\f\r"
 _WORD = 64
@@ -45,7 +45,7 @@ def line_bitmaps(
     lines = saved(lines.repartitionByRange(*order).sortWithinPartitions(*order), "line-order")
     keeper = F.min("doc_id") if keep == "first" else F.max("doc_id")
     shared = lines.groupBy("hash", "hash2").agg(keeper.alias("keeper"), F.count_distinct("doc_id").alias("n")).where(F.col("n") >= min_docs)
-    dropped = lines.join(shared.drop("n"), ["hash", "hash2"]).where(F.col("doc_id") != F.col("keeper"))
+    dropped = lines.join(grown(shared.drop("n")), ["hash", "hash2"]).where(F.col("doc_id") != F.col("keeper"))
     bit = F.expr(f"shiftleft(1L, CAST(position % {_WORD} AS INT))")
     blocks = dropped.groupBy("doc_id", "text_hash", F.expr(f"CAST(position DIV {_WORD} AS INT)").alias("block")).agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
     return blocks.groupBy("doc_id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("keep"))
@@ -74,7 +74,7 @@ def drop_shared_lines(
     bitmaps = concluded(lambda: line_bitmaps(docs, min_chars, min_docs, keep, id_col, text_col), "line-bitmaps")
     bitmaps = bitmaps.select(*(F.col(c).alias(f"__{c}") for c in bitmaps.columns))
     same = (F.col(id_col) == F.col("__doc_id")) & (F.xxhash64(text_col) == F.col("__text_hash"))
-    joined = docs.join(bitmaps, same, "left")
+    joined = docs.join(grown(bitmaps), same, "left")
     lines = F.coalesce(F.length(text_col) - F.length(F.replace(text_col, F.lit("\n"), F.lit(""))), F.lit(0)) + 1
     columns = [kept_lines(F.col(c), F.col("__keep")).alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return joined.select(*columns, lines.cast("long").alias("n_lines"), n_dropped(F.col("__keep")).alias("n_dropped"))

@@ -23,10 +23,12 @@ from pyspark.sql.window import Window
 
 from parity.llm.components import Forest, components, linked_to
 from parity.llm.encoder import in_chunks
-from parity.llm.saved import concluded, discard, saved
+from parity.llm.saved import concluded, discard, grown, saved
 
 _SMALL = 64
-_PARTS = 64
+#: Fewest and most fragments whose members are counted, and the members that one holds at most on
+#: average. With more in each, the counts of unlike sets look alike.
+_PARTS, _MOST_PARTS, _PER_PART = 64, 4096, 4
 _STRIDE = 4096
 #: Bytes of text hashed in one go; a task needs about 15 times as much memory.
 _CHUNK_BYTES = 1 << 20
@@ -62,39 +64,43 @@ def similar_documents(
     id_type = texts.schema["doc_id"].dataType.simpleString()
     described = saved(texts.mapInArrow(describe, f"doc_id {id_type}, n long, key binary, signs array<long>, counts binary"), "shingles")
     sets = described.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in ("n", "signs", "counts")])
-    sets = saved(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+    profiles = saved(sets.withColumn("node", F.monotonically_increasing_id()), "profiles")
+    # What later steps need is small; signs and counts go as soon as candidates are known.
+    sizes = saved(described.select("doc_id", "n", "key"), "sizes")
+    discard(described)
+    sets = saved(profiles.select("node", "n", "key", "first_doc"), "sets")
 
     # Documents with an equal fragment meet; what their counts by fragment allow makes them candidates.
-    signs = sets.select("node", F.explode("signs").alias("sign"))
+    signs = profiles.select("node", F.explode("signs").alias("sign"))
     holders = signs.withColumn("total", F.count("*").over(Window.partitionBy("sign"))).where("total > 1")
     holders = saved(holders.select(F.col("sign").alias("list"), "node", F.lit(1).alias("weight"), "total"), "holders")
 
     def close(placed: DataFrame) -> DataFrame:
-        met = placed.join(sets.select("node", "n", "counts"), "node").select("place", "node", "n", "counts")
+        met = placed.join(grown(profiles.select("node", "n", "counts")), "node").select("place", "node", "n", "counts")
         met = met.repartition("place").sortWithinPartitions("place", "n", "node")
         return met.mapInArrow(lambda b: _candidates(b, percent), "a long, b long")
 
     candidates = concluded(lambda: components(_links(holders, _BLOCK_HOLDERS, close)), "candidates")
     discard(holders)
+    discard(profiles)
 
     # Each group of candidates meets with its whole sets.
-    groups = sets.join(candidates, "node").select(F.col("root").alias("list"), "node", F.greatest("n", F.lit(_LEAST_SHINGLES)).alias("weight"))
+    groups = sets.join(grown(candidates), "node").select(F.col("root").alias("list"), "node", F.greatest("n", F.lit(_LEAST_SHINGLES)).alias("weight"))
     totals = groups.groupBy("list").agg(F.sum("weight").alias("total")).where(F.col("total") > _BLOCK_SHINGLES)
-    groups = groups.join(F.broadcast(totals), "list", "left").withColumn("total", F.coalesce("total", "weight"))
+    groups = saved(groups.join(F.broadcast(totals), "list", "left").withColumn("total", F.coalesce("total", "weight")), "groups")
 
     def similar(placed: DataFrame) -> DataFrame:
-        # Written first, so that Spark knows its size: next to few candidates, the texts stay where they are.
-        named = saved(placed.join(sets.select("node", "key", F.col("first_doc").alias("doc")), "node"), "candidate-places")
-        met = texts.join(named, F.col("doc_id").eqNullSafe(F.col("doc"))).select("place", "node", "key", "text")
+        named = placed.join(grown(sets.select("node", "key", F.col("first_doc").alias("doc"))), "node")
+        met = texts.join(grown(named), F.col("doc_id").eqNullSafe(F.col("doc"))).select("place", "node", "key", "text")
         met = met.repartition("place").sortWithinPartitions("place", "node")
         return met.mapInArrow(lambda b: _linked(b, words, percent), "a long, b long")
 
     linked = concluded(lambda: components(_links(groups, _BLOCK_SHINGLES, similar)), "linked").withColumnRenamed("root", "first_node")
 
-    nodes = sets.select("node", "key", "first_doc").join(linked, "node", "left").withColumn("first_node", F.coalesce("first_node", "node"))
+    nodes = sets.select("node", "key", "first_doc").join(grown(linked), "node", "left").withColumn("first_node", F.coalesce("first_node", "node"))
     names = nodes.groupBy("first_node").agg(F.min("first_doc").alias("component_id"))
-    named = nodes.join(names, "first_node").select("key", "component_id")
-    found = described.select("doc_id", "n", F.when(F.col("n") > 0, F.col("key")).alias("key")).join(named, "key", "left")
+    named = nodes.join(grown(names), "first_node").select("key", "component_id")
+    found = sizes.select("doc_id", "n", F.when(F.col("n") > 0, F.col("key")).alias("key")).join(grown(named), "key", "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -122,7 +128,7 @@ def _links(members: DataFrame, at_most: int, compare: Callable[[DataFrame], Data
     if long.isEmpty():
         return found
 
-    long = saved(long.join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node")), "long-lists")
+    long = saved(long.join(grown(components(found)), "node", "left").withColumn("root", F.coalesce("root", "node")), "long-lists")
     trees = long.groupBy("list", "root").agg(F.sum("weight").alias("tree"))
     lists = trees.groupBy("list").agg(F.max_by("root", F.struct("tree", "root")).alias("main"), F.max("tree").alias("inside"), F.sum("tree").alias("all"))
     lists = lists.where("all > inside").select("list", "main", "inside", (F.col("all") - F.col("inside")).alias("outside"))
@@ -221,10 +227,16 @@ def _described(x: np.ndarray, percent: int) -> tuple[int, bytes, list[int], byte
             starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             found = np.add.reduceat(x * _M3, starts)
         signs.append(np.sort(_mixed(found + np.uint64(grid + 2)))[: d + 1])
-    counts = np.bincount(_fragment(x, _PARTS).astype(np.int64), minlength=_PARTS).astype("<u4")
+    parts = _parts(n)
+    counts = np.bincount(_fragment(x, parts).astype(np.int64), minlength=parts).astype("<u2")
     return n, hashlib.blake2b(x.tobytes(), digest_size=16).digest(), np.concatenate(signs).view(np.int64).tolist(), counts.tobytes()
 
 
+def _parts(n: int) -> int:
+    """A power of two, so that neighbouring fragments add up to those of a smaller set."""
+    return min(_MOST_PARTS, max(_PARTS, 1 << (-(-n // _PER_PART) - 1).bit_length()))
+
+
 def _grid(n: int) -> int:
     return (n // _SMALL).bit_length() - 1
 
@@ -246,18 +258,38 @@ def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _may_link(n: np.ndarray, counts: list[bytes], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Whether the counts by fragment of set ``i`` and of others, in order of size, allow enough overlap."""
+    parts = np.array([len(c) // 2 for c in counts])
+    # For each number of fragments, the sets with as many or more, added up to that number.
+    first, folded = {}, {}
+    for size in np.unique(parts)[::-1].tolist():
+        start = int(np.searchsorted(parts, size))
+        end = int(np.searchsorted(parts, size, "right"))
+        own = np.frombuffer(b"".join(counts[start:end]), "<u2").reshape(-1, size)
+        larger = [x.reshape(len(x), size, -1).sum(axis=2, dtype=np.uint16) for x in list(folded.values())[-1:]]
+        first[size], folded[size] = start, np.concatenate([own, *larger])
+
+    def may_link(i: int, rest: np.ndarray) -> np.ndarray:
+        need = percent * (n[rest] + n[i])
+        found = np.minimum(n[rest], n[i]) * (100 + percent) >= need
+        shared = np.minimum(parts[rest], parts[i])
+        for size in np.unique(shared[found]).tolist():
+            some = np.flatnonzero(found & (shared == size))
+            table, start = folded[size], first[size]
+            most = np.minimum(table[rest[some] - start], table[i - start]).sum(axis=1, dtype=np.int64)
+            found[some] = most * (100 + percent) >= need[some]
+        return found
+
+    return may_link
+
+
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links between documents with an equal fragment whose other fragments may overlap enough."""
     forest = Forest()
     for table in by_key(batches):
         node, n = table["node"].to_numpy(), table["n"].to_numpy()
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").reshape(-1, _PARTS).astype(np.int32)
-
-        def close(i: int, rest: np.ndarray) -> np.ndarray:
-            most = np.minimum(counts[rest], counts[i]).sum(axis=1)
-            return most * (100 + percent) >= percent * (n[rest] + n[i])
-
-        group = linked_to(len(node), close)
+        group = linked_to(len(node), _may_link(n, table["counts"].to_pylist(), percent))
         links = [(a, b) for a, b in zip(node.tolist(), node[group].tolist()) if a != b and forest.join(a, b)]
         if links:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])

@@ -194,3 +194,18 @@ def test_empty_tables(spark, docs):
     assert pack_documents(none, tokenizer("byte_bpe_50k.json")).count() == 0
     assert drop_shared_lines(none).count() == similar_documents(none).count() == mix_sources(none, [1.0]).count() == 0
 
+
+def test_tables_that_grow_are_never_broadcast(spark):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([(i, f"the same long line in every text\nand one of its own {i}") for i in range(6)], "doc_id long, text string")
+    for found in (drop_shared_lines(docs), similar_documents(docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_counts_by_fragment_rule_out_unlike_long_sets():
+    rng = np.random.default_rng(3)
+    sets = sorted((np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64)) for n in (2000, 2050, 2100)), key=len)
+    sets.append(np.unique(np.concatenate([sets[2], rng.integers(0, 1 << 63, 90).astype(np.uint64)])))
+    may_link = shingles._may_link(np.array([len(x) for x in sets]), [shingles._described(x, 80)[3] for x in sets], 80)
+    assert [may_link(i, np.arange(4)).tolist() for i in (0, 2, 3)] == [[True, False, False, False], [False, False, True, True], [False, False, True, True]]
