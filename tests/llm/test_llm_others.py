@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -13,7 +14,7 @@ from parity.llm.components import components
 from parity.llm.mixing import mix_sources
 from parity.llm.near_vectors import near_vectors
 from parity.llm.secrets import candidates, fit_secret_filter, scan_secrets
-from parity.llm.top_k import top_k
+from parity.llm.top_k import _search, top_k
 
 
 def test_chats_read_back_exactly(spark):
@@ -174,3 +175,16 @@ def test_mix_tells_sources_with_equal_documents_apart(spark):
         own = [r for r in mixed if r.source == source]
         assert len(own) == 60 and all(s is not None for r in own for s in r.shards)
         assert abs(sum(r["size"] * len(r.shards) for r in own) - own[0].target) < 0.05 * own[0].target
+
+
+def test_queries_keep_only_their_best_over_all_stretches():
+    x = np.random.default_rng(4).integers(-9, 9, (90, 4))
+
+    def row(searched, ids):
+        return {"searched": searched, "n": len(ids), "ids": ids.astype("<i8").tobytes(), "x": x[ids].astype("<i8").tobytes()}
+
+    ids = np.arange(90)
+    rows = [row(False, ids[:5]), row(False, ids[5:9]), row(True, ids[:30]), row(True, ids[60:]), row(True, ids[30:60])]
+    found = [r for b in _search(iter(pa.RecordBatch.from_pylist([r]) for r in rows), 3) for r in b.to_pylist()]
+    expected = [(q, v, int(x[q] @ x[v])) for q in range(9) for v in sorted(set(range(90)) - {q}, key=lambda v: (-(x[q] @ x[v]), v))[:3]]
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in found) == sorted(expected)
