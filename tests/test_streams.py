@@ -7,7 +7,7 @@ from parity.operators import cdc
 from parity.streaming import changes as change_streams
 from parity.streaming import logs as log_streams
 from parity.streaming.sources import CHANGE_RECORD_SCHEMA, parquet_stream
-from parity.plans import statements
+from parity.plans import statements, streams
 
 
 def _split(spark, df, folder, parts, order):
@@ -84,3 +84,15 @@ def test_registered_monitor_stream_equals_batch(spark, sf001):
     streamed = {tuple(r) for r in streams.pg_sql_monitor(spark, sf001).collect()}
     batch = {tuple(r) for r in statements.pg_sql_monitor_batch(spark, sf001).collect()}
     assert streamed == batch
+
+
+def test_timeline_looks_for_repeats_once(spark, scratch, monkeypatch):
+    # Records made up for the test: a change, the same value sent again, and one that can't be decoded.
+    value = '{"op": "c", "source": {"connector": "oracle"}, "after": {"ID": 1}}'
+    rows = [("ora.A.B", 0, 1, None, "k", value), ("ora.A.B", 0, 2, None, "k", value), ("ora.A.B", 0, 3, None, "k", "broken")]
+    spark.createDataFrame(rows, CHANGE_RECORD_SCHEMA).write.parquet(f"{scratch}/change_events.parquet")
+    calls = []
+    find = cdc.distinct_records
+    monkeypatch.setattr(cdc, "distinct_records", lambda events: calls.append(1) or find(events))
+    assert [r.kafka_offset for r in streams.cdc_timeline(spark, scratch).collect()] == [1]
+    assert len(calls) == 1
