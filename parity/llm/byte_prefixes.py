@@ -248,7 +248,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str, id_col: str = "
                 yield pa.RecordBatch.from_arrays([chunk["doc_id"], ids], names=["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    # A file's row groups are never split, so texts are dealt out: encoding costs far more than that.
+    return texts.hint("rebalance").mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

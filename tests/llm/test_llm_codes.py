@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from parity.llm.byte_prefixes import LiveText, PrefixEncoder, decode_ids, encode_texts, read_ranks, stand_ins
 from parity.llm.conversation_trie import conversation_trie
@@ -138,3 +139,13 @@ def test_trie_equals_its_definition(spark, capacity):
     found = conversation_trie(table, spark.createDataFrame([(c,) for c in extra], "conv_id long"), capacity)
     assert Counter(map(tuple, found.collect())) == Counter(trie_by_definition(turns, extra))
     assert conversation_trie(table.limit(0), capacity=capacity).count() == 0
+
+
+def test_texts_of_one_row_group_are_encoded_by_many_tasks(spark, scratch):
+    # Words made up for the test, in a file that one task reads.
+    rng = np.random.default_rng(6)
+    words = ["".join(w) for w in rng.choice(list("abcdefgh"), (2000, 7))]
+    spark.createDataFrame([(i, " ".join(rng.choice(words, 2500))) for i in range(400)], "doc_id long, text string").coalesce(1).write.parquet(f"{scratch}/texts")
+    docs = spark.read.parquet(f"{scratch}/texts")
+    encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), r"\S+|\s+")
+    assert encoded.select("doc_id", F.spark_partition_id().alias("task")).agg(F.count_distinct("task")).first()[0] > 1
