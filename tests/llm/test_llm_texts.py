@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from parity.llm import shingles
-from parity.llm.encoder import TextEncoder
+from parity.llm.encoder import TextEncoder, cut_words
 from parity.llm.language import fit_languages, predict_languages
 from parity.llm.lines import drop_shared_lines
 from parity.llm.mixing import mix_sources, shard_quota, shuffled_shards
@@ -52,6 +52,20 @@ def test_pieces_encode_like_whole_texts(name, docs):
             assert ids[bounds[i] : bounds[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_word_is_encoded_once_whatever_follows_it(name):
+    with open(tokenizer(name)) as f:
+        text_encoder = TextEncoder(f.read())
+    # Made-up text: one word before marks, stops and line breaks.
+    texts = pa.array([None, "É ä wordé### wordé*** wordé, wordé. wordé.\nwordé!! wordé", "", "İ.Σ a  b\n\nc 　 d—. e"]).slice(1)
+    words, bounds = cut_words(texts)
+    assert "".join(words.to_pylist()) == "".join(texts.to_pylist())
+    assert set(words[: bounds[1]].to_pylist()) == {"É", " ä", " wordé", "wordé", "###", "***", ",", ".", "\n", "!!"}
+    plain = Tokenizer.from_file(tokenizer(name))
+    ids, starts = text_encoder.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+
+
 def expected_ids(docs, name):
     plain = Tokenizer.from_file(tokenizer(name))
     return {(r.doc_id, r.text): plain.encode(r.text or "", add_special_tokens=False).ids + [1] for r in docs.collect()}
