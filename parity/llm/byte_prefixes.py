@@ -22,11 +22,14 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.encoder import gather, in_chunks
-
-#: Characters of pieces (each counts as so many more) and pairs of tokens that one worker
-#: remembers; only speed depends on it.
-_REMEMBERED, _OVERHEAD, _PAIRS = 80_000_000, 200, 1_000_000
+from parity.llm.encoder import PLAIN_WORD, gather, in_chunks, join_words
+
+#: How texts are split for the vocabularies of GPT-2 and its kin.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of pieces (each counts as so many more), pairs of tokens and steps from byte to byte
+#: that one worker remembers, and characters of the longest word that is remembered whole; only
+#: speed depends on it.
+_REMEMBERED, _OVERHEAD, _PAIRS, _STEPS, _WORD = 80_000_000, 200, 1_000_000, 250_000, 64
 #: Bytes of text encoded in one go, and characters from which a text's pieces come in stretches.
 _LONG = 2 << 20
 #: How far behind its own end a match of a split pattern may look (``'re`` needs three characters).
@@ -64,7 +67,10 @@ class PrefixEncoder:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._longest = max(map(len, ranks))
+        self._beginnings = {token[:n] for token in ranks for n in range(len(token) + 1)}
+        self._steps: dict[bytes, tuple[bytes, list[tuple[int, int]]]] = {}
         self._split = regex.compile(pattern)
+        self._by_words = pattern == SPLIT_PATTERN
         self._unlike = unlike
         self._odd = np.zeros(0x110000, bool)
         self._odd[list(unlike)] = True
@@ -75,19 +81,33 @@ class PrefixEncoder:
 
     def extend(self, last: list[int], data: bytes) -> list[int]:
         """Complete the table ``last`` of a prefix of ``data``; ``[-1]`` is that of no bytes."""
-        rank, valid = self._ranks.get, self._valid
+        step, valid = self._steps.get, self._valid.get
+        begun = self._begun(data[max(0, len(last) - 1 - self._longest) : len(last) - 1])
         for end in range(len(last), len(data) + 1):
-            for start in range(max(0, end - self._longest), end):
-                token = rank(data[start:end])
-                if token is not None:
-                    follows = valid.get((last[start], token))
-                    if follows or (follows is None and self._follows(last[start], token)):
-                        last.append(token)
-                        break
+            seen = begun + data[end - 1 : end]
+            begun, tokens = step(seen) or self._step(seen)
+            for size, token in tokens:
+                before = last[end - size]
+                follows = valid((before, token))
+                if follows or (follows is None and self._follows(before, token)):
+                    last.append(token)
+                    break
             else:
                 raise ValueError("the vocabulary lacks a byte")
         return last
 
+    def _begun(self, data: bytes) -> bytes:
+        """The longest end of ``data`` that a token begins with."""
+        return next(data[i:] for i in range(len(data) + 1) if data[i:] in self._beginnings)
+
+    def _step(self, seen: bytes) -> tuple[bytes, list[tuple[int, int]]]:
+        """What may go on after ``seen``, and the tokens that end there with their sizes, longest first."""
+        if len(self._steps) >= _STEPS:
+            self._steps.clear()
+        ends = ((len(seen) - i, self._ranks.get(seen[i:])) for i in range(len(seen)))
+        found = self._steps[seen] = self._begun(seen), [(size, token) for size, token in ends if token is not None]
+        return found
+
     def ids(self, last: list[int]) -> list[int]:
         """The ids of the whole piece that a table describes."""
         found, at = [], len(last) - 1
@@ -135,7 +155,26 @@ class PrefixEncoder:
         rank = self._ranks.get(piece.encode())
         return [rank] if rank is not None else self.ids(last)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids (uint32) of all texts one after another, and where each text's ids begin
+        (one more entry than texts). A null text has no ids."""
+        if self._by_words:
+            return join_words(texts, self._words)
+        found = self._split_up([text or "" for text in texts.to_pylist()])
+        return np.frombuffer(b"".join(found), "<u4"), np.cumsum([0, *map(len, found)]) // 4
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; one of plain letters is a single piece."""
+        self._learn({w for w in words if w not in self._known and (w in self._older or PLAIN_WORD.fullmatch(w))})
+        found = list(map(self._known.get, words))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(new, self._split_up([words[k] for k in new])):
+            found[k] = ids
+            if len(words[k]) <= _WORD and words[k] not in self._known:
+                self._remember(words[k], ids)
+        return found
+
+    def _split_up(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts as little-endian 32-bit integers."""
         found: list[bytes] = []
         for text in texts:
@@ -155,16 +194,18 @@ class PrefixEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces in order, so that each goes on from the prefix it shares with the last."""
+        for piece in pieces.intersection(self._older):
+            self._remember(piece, self._older[piece])
         before, table = b"", [-1]
-        for piece in sorted(pieces):
-            ids = self._older.get(piece)
-            if ids is None:
-                data = piece.encode()
-                table = self.extend(table[: _shared(before, data) + 1], data)
-                ids = array("i", self.piece_ids(piece, table)).tobytes()
-                before = data
-            self._known[piece] = ids
-            self._room -= len(piece) + _OVERHEAD
+        for piece in sorted(pieces.difference(self._older)):
+            data = piece.encode()
+            table = self.extend(table[: _shared(before, data) + 1], data)
+            self._remember(piece, array("i", self.piece_ids(piece, table)).tobytes())
+            before = data
+
+    def _remember(self, piece: str, ids: bytes) -> None:
+        self._known[piece] = ids
+        self._room -= len(piece) + _OVERHEAD
 
 
 def _shared(a: bytes, b: bytes) -> int:
@@ -242,9 +283,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str, id_col: str = "
         encoder = _encoders[run]
         for batch in batches:
             for chunk in in_chunks(batch, "text", _LONG):
-                found = encoder.encode([text or "" for text in chunk["text"].to_pylist()])
-                ends = np.cumsum([0, *map(len, found)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
+                flat, bounds = encoder.encode(chunk["text"])
+                ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([chunk["doc_id"], ids], names=["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm.byte_prefixes import decode_ids, encode_texts
+from parity.llm.byte_prefixes import SPLIT_PATTERN, decode_ids, encode_texts
 from parity.llm.language import fit_languages, predict_languages
 from parity.llm.lines import drop_shared_lines
 from parity.llm.mixing import mix_sources
@@ -21,9 +21,6 @@ from parity.llm.top_k import top_k
 from parity.llm.vector_codes import compress_vectors
 from parity.tables import read_table
 
-#: How the texts for the byte-level rank files are split into pieces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 def tokenizer(name: str) -> str:
     """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -69,6 +70,17 @@ def test_an_append_computes_only_new_entries(ranks_path):
     assert sum(seen) == 1
 
 
+def test_plain_words_are_never_split_and_others_once(ranks_path, library):
+    encoder = PrefixEncoder(read_ranks(ranks_path), SPLIT_PATTERN, stand_ins(SPLIT_PATTERN))
+    split, pieces = [], encoder.pieces
+    encoder.pieces = lambda text, start=0: split.append(text) or pieces(text, start)
+    texts = [f"Made-up words it's{mark} made up" for mark in (".", ",", "###", "  ")] * 3
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(library.encode_ordinary, texts))
+    assert sorted(split) == sorted(["Made-up", " it's", ".", ",", "###", "   made"])
+
+
 def test_products_are_exact_beyond_floats():
     rng = np.random.default_rng(1)
     for high, inner in itertools.product((5, 1 << 20, 1 << 29), (1, 4, 100)):
