@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from parity.llm.encoder import in_chunks, return_memory
+from parity.llm.encoder import in_chunks
 from parity.operators.ranking import top_k_per_group
 
 #: Languages by family (ISO 639-1). Any other label is a family of its own.
@@ -49,7 +49,8 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Train on at most ``per_language`` documents of each language, chosen by a hash of the id.
 
     Rows without text or label are left out. With no labelled row at all, the model knows no
-    language and predicts ``und``.
+    language and predicts ``und``. The classifiers are trained by tasks; only their weights reach
+    the driver.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     keys = rows.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("hash"), F.col(id_col).alias("id"))
@@ -61,22 +62,48 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             for chunk in in_chunks(batch, "text", 4 << 20, 1000):
                 rows = [x.tobytes() for x in text_features(chunk["text"])]
-                yield pa.RecordBatch.from_arrays([chunk["lang"], pa.array(rows, pa.binary())], names=["lang", "x"])
-
-    points = texts.select("lang", "text").mapInArrow(features, "lang string, x binary").toArrow()
-    labels = np.array(points["lang"].to_pylist(), object)
-    x = np.frombuffer(b"".join(points["x"].to_pylist()), np.float32).reshape(-1, _FEATURES)
+                family = pa.array([_FAMILY_OF.get(c, c) for c in chunk["lang"].to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([chunk["lang"], family, pa.array(rows, pa.binary())], names=["lang", "family", "x"])
+
+    # One group tells families apart; each family's own tells its languages apart.
+    points = texts.select("lang", "text").mapInArrow(features, "lang string, family string, x binary").withColumn("row", F.monotonically_increasing_id())
+    points = points.select("row", "lang", F.explode(F.array(F.lit(None).cast("string"), "family")).alias("family"), "x")
+    fitted = points.groupBy("family").applyInArrow(_train, "family string, languages array<string>, weights binary").collect()
+    weights = [np.frombuffer(f["weights"], np.float32) for f in fitted]
+    of_family = {f["family"]: (f["languages"], w) for f, w in zip(fitted, weights) if f["family"] is not None}
+    families = sorted(of_family)
+    return LanguageModel(
+        families,
+        np.array([of_family[f][1] for f in families]),
+        {f: of_family[f][0] for f in families},
+        {tuple(f["languages"]): w for f, w in zip(fitted, weights) if f["family"] is None},
+    )
+
+
+def _train(key: tuple[pa.Scalar], points: pa.Table) -> pa.Table:
+    """The classifiers of one group: one for each family if the group has no name, else one for
+    each pair of the family's languages. Rows are taken in order, so that reruns agree."""
+    place = np.argsort(np.argsort(points["row"].to_numpy()))
+    labels, x, done = np.empty(len(place), object), np.empty((len(place), _FEATURES), np.float32), 0
+    for batch in points.to_batches():
+        rows = place[done : done + len(batch)]
+        labels[rows] = batch["lang"].to_pylist()
+        for row, point in zip(rows, batch["x"]):
+            x[row] = np.frombuffer(point.as_buffer(), np.float32)
+        done += len(batch)
     codes = sorted(set(labels))
-    families = sorted({_FAMILY_OF.get(c, c) for c in codes})
-    languages = {f: [c for c in codes if _FAMILY_OF.get(c, c) == f] for f in families}
-    family_weights = np.array([_fit_svm(x, np.isin(labels, languages[f])) for f in families])
-    pair_weights = {}
-    for pair in (pair for f in families for pair in combinations(languages[f], 2)):
-        rows = np.isin(labels, pair)
-        pair_weights[pair] = _fit_svm(x[rows], labels[rows] == pair[1])
-    del points, x
-    return_memory()
-    return LanguageModel(families, family_weights, languages, pair_weights)
+    if key[0].as_py() is None:
+        names = sorted({_FAMILY_OF.get(c, c) for c in codes})
+        members = [[c for c in codes if _FAMILY_OF.get(c, c) == f] for f in names]
+        weights = [_fit_svm(x, np.isin(labels, m)) for m in members]
+    else:
+        members = [list(pair) for pair in combinations(codes, 2)]
+        names, weights = [None] * len(members), []
+        for pair in members:
+            rows = np.isin(labels, pair)
+            weights.append(_fit_svm(x[rows], labels[rows] == pair[1]))
+    columns = [pa.array(names, pa.string()), pa.array(members, pa.list_(pa.string())), pa.array([w.tobytes() for w in weights], pa.binary())]
+    return pa.Table.from_arrays(columns, names=["family", "languages", "weights"])
 
 
 def _fit_svm(x: np.ndarray, second: np.ndarray, penalty: float = 1e-4, steps: int = 250) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -201,6 +202,20 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in predict_languages(docs, fit_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_language_samples_stay_off_the_driver(spark):
+    rows = [(i, ("der wald und das haus " if i % 2 else "the wood and the house ") + str(i), "de" if i % 2 else "en") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    fit_languages(docs)  # what is imported or cached on first use doesn't count
+    tracemalloc.start()
+    try:
+        model = fit_languages(docs)
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert most < 2_000_000  # the features of 1,000 texts take 8 MB
+    assert model.languages == {"germanic": ["de", "en"]} and list(model.pair_weights) == [("de", "en")]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     folder = token_folder(spark)
